@@ -29,6 +29,7 @@ from tablelog.functions.transactions import (
     time_text,
     transaction_reject_reason,
 )
+from tablelog.functions.sql import CUTOFF_SQL, duckdb_instant_text
 from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, running_aggregate, time_bucket
 from tablelog.sources.records import distinct_records, read_topic
 
@@ -227,3 +228,102 @@ def run_bank_balance_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_bank_balance_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return bank_balance_upsert(_records(spark, base_dir))
+
+
+# Reference SQL (DuckDB) stating what each balance query returns.
+def _ingest_sql(where: str = "TRUE") -> str:
+    shaped = r"regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z')"
+    secs = "epoch_ms(try_cast(substr(t, 1, 19) || 'Z' AS TIMESTAMPTZ))"
+    frac = "coalesce(try_cast(rpad(substr(t, 21, 3), 3, '0') AS BIGINT), 0)"
+    return f"""
+    SELECT "partition", "offset", ts, key, value, name, amount_raw, time_ms,
+      CASE WHEN key IS NULL THEN 'null key'
+           WHEN value IS NULL THEN 'null value'
+           WHEN j IS NULL THEN 'not a JSON object'
+           WHEN json_extract(j, '$.amount') IS NULL THEN 'missing amount'
+           WHEN json_extract(j, '$.time') IS NULL THEN 'missing time'
+           WHEN time_ms IS NULL THEN 'bad time' END AS reason
+    FROM (
+      SELECT *,
+        CASE WHEN json_type(j, '$.time') = 'VARCHAR' AND {shaped}
+                  AND try_cast(substr(t, 1, 19) || 'Z' AS TIMESTAMPTZ) IS NOT NULL
+             THEN {secs} + CASE WHEN length(t) > 20 THEN {frac} ELSE 0 END END AS time_ms,
+        CASE json_type(j, '$.amount')
+          WHEN 'BIGINT' THEN try_cast(json_extract(j, '$.amount') AS BIGINT)
+          WHEN 'UBIGINT' THEN try_cast(json_extract(j, '$.amount') AS BIGINT)
+          WHEN 'DOUBLE' THEN try_cast(trunc(json_extract(j, '$.amount')::DOUBLE) AS BIGINT)
+          WHEN 'VARCHAR' THEN try_cast(trunc(try_cast(json_extract_string(j, '$.amount')
+                                                     AS DOUBLE)) AS BIGINT)
+          WHEN 'BOOLEAN' THEN CASE WHEN json_extract(j, '$.amount')::BOOLEAN THEN 1 ELSE 0 END
+        END AS amount_raw,
+        CASE WHEN json_type(j, '$.name') = 'VARCHAR'
+             THEN json_extract_string(j, '$.name') END AS name
+      FROM (SELECT *, json_extract_string(j, '$.time') AS t
+            FROM (SELECT DISTINCT "partition", "offset", ts, key, value,
+                         CASE WHEN json_valid(value) THEN
+                           CASE WHEN json_type(CASE WHEN json_valid(value) THEN value END)
+                                     = 'OBJECT' THEN value END END AS j
+                  FROM bank_transactions WHERE {where})))
+    """
+
+
+def _valid_sql(where: str = "TRUE") -> str:
+    return f"""
+    SELECT "partition", "offset", ts, key, name, coalesce(amount_raw, 0)::BIGINT AS amount, time_ms
+    FROM ({_ingest_sql(where)}) WHERE reason IS NULL
+    """
+
+
+def _balance_sql(counts: str, balance: str, max_ms: str, source: str, extra: str = "") -> str:
+    ms = f"greatest({max_ms}, 0)"
+    text = duckdb_instant_text(ms)
+    return f"""
+    SELECT {extra} key, {counts}::BIGINT AS count, {balance}::BIGINT AS balance, {text} AS time,
+           '{{"count":' || {counts}::BIGINT || ',"balance":' || {balance}::BIGINT
+             || ',"time":"' || {text} || '"}}' AS value
+    FROM {source}
+    """
+
+
+BANK_TRANSACTIONS_TYPED_SQL = f"""
+SELECT "partition", "offset", ts, key, name, amount, make_timestamp(time_ms * 1000) AS time
+FROM ({_valid_sql()})
+"""
+
+BANK_TRANSACTION_REJECTS_SQL = f"""
+SELECT "partition", "offset", ts, key, value, reason FROM ({_ingest_sql()}) WHERE reason IS NOT NULL
+"""
+
+
+def _state_sql(where: str = "TRUE") -> str:
+    return f"""
+    SELECT key, count(*) AS c, sum(amount) AS b, max(time_ms) AS m
+    FROM ({_valid_sql(where)}) GROUP BY key
+    """
+
+
+BANK_BALANCE_SQL = _balance_sql("c", "b", "m", f"({_state_sql()})")
+
+BANK_BALANCE_AS_OF_SQL = _balance_sql("c", "b", "m", f"({_state_sql(f'ts < {CUTOFF_SQL}')})")
+
+BANK_BALANCE_UPSERT_SQL = _balance_sql(
+    "c",
+    "b",
+    "m",
+    f"""(SELECT key, sum(c) AS c, sum(b) AS b, max(m) AS m
+        FROM ({_state_sql(f'ts < {CUTOFF_SQL}')}
+              UNION ALL {_state_sql(f'ts >= {CUTOFF_SQL}')})
+        GROUP BY key)""",
+)
+
+BANK_BALANCE_HISTORY_SQL = _balance_sql(
+    "c",
+    "b",
+    "m",
+    f"""(SELECT "partition", "offset", key,
+          count(*) OVER w AS c, sum(amount) OVER w AS b, max(time_ms) OVER w AS m
+        FROM ({_valid_sql()})
+        WINDOW w AS (PARTITION BY key ORDER BY ts, "partition", "offset"
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))""",
+    extra='"partition", "offset",',
+)

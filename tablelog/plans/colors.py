@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelog.functions.sql import CUTOFF_SQL, duckdb_lower
 from tablelog.functions.votes import DEFAULT_COLORS, vote_color, vote_reject_reason, vote_user
 from tablelog.operators.aggregates import (
     count_table_groups,
@@ -224,3 +225,92 @@ def run_favorite_color_counts_as_of(spark: SparkSession, base_dir: str) -> DataF
 
 def run_favorite_color_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return favorite_color_upsert(_records(spark, base_dir))
+
+
+# Reference SQL (DuckDB) stating what each color query returns.
+def _parsed_sql(where: str = "TRUE") -> str:
+    user = duckdb_lower("split_part(value, ',', 1)")
+    color = duckdb_lower("split_part(value, ',', 2)")
+    return f"""
+    SELECT "partition", "offset", ts, value, {user} AS "user", {color} AS color,
+      CASE WHEN value IS NULL THEN 'null value'
+           WHEN strpos(value, ',') = 0 THEN 'no comma'
+           WHEN {color} = '' THEN 'empty color'
+           WHEN {color} NOT IN ('red', 'blue', 'green') THEN 'color not allowed' END AS reason
+    FROM (SELECT DISTINCT * FROM color_votes WHERE {where})
+    """
+
+
+def _votes_sql(where: str = "TRUE") -> str:
+    return f"""SELECT "partition", "offset", ts, "user", color FROM ({_parsed_sql(where)})
+    WHERE reason IS NULL"""
+
+
+def _current_sql(where: str = "TRUE") -> str:
+    return f"""
+    SELECT "user", color, "partition", "offset", ts FROM ({_votes_sql(where)})
+    QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY ts DESC, "partition" DESC,
+                               "offset" DESC) = 1
+    """
+
+
+def _counts_sql(where: str = "TRUE") -> str:
+    return f"""
+    SELECT g.color, coalesce(c.n, 0)::BIGINT AS count
+    FROM (SELECT DISTINCT color FROM ({_votes_sql(where)})) g
+    LEFT JOIN (SELECT color, count(*) AS n FROM ({_current_sql(where)}) GROUP BY color) c
+      ON g.color = c.color
+    """
+
+
+def _deltas_sql() -> str:
+    return f"""
+    SELECT "partition", "offset", ts, color, 1 AS delta FROM v
+    UNION ALL
+    SELECT "partition", "offset", ts, prev AS color, -1 AS delta FROM v WHERE prev IS NOT NULL
+    """
+
+
+_WITH_PREV = f"""
+WITH v AS (SELECT *, lag(color) OVER (PARTITION BY "user" ORDER BY ts, "partition", "offset")
+                     AS prev
+           FROM ({_votes_sql()}))
+"""
+
+USER_COLOR_STAGE_SQL = _votes_sql()
+
+COLOR_VOTE_REJECTS_SQL = f"""
+SELECT "partition", "offset", ts, value, reason FROM ({_parsed_sql()}) WHERE reason IS NOT NULL
+"""
+
+CURRENT_USER_COLORS_SQL = _current_sql()
+
+FAVORITE_COLOR_COUNTS_SQL = _counts_sql()
+
+FAVORITE_COLOR_COUNTS_AS_OF_SQL = _counts_sql(f"ts < {CUTOFF_SQL}")
+
+FAVORITE_COLOR_UPSERT_SQL = f"""
+WITH before AS ({_current_sql(f"ts < {CUTOFF_SQL}")}),
+     batch AS ({_current_sql(f"ts >= {CUTOFF_SQL}")}),
+     merged AS (SELECT * FROM batch
+                UNION ALL SELECT * FROM before WHERE "user" NOT IN (SELECT "user" FROM batch)),
+     colors AS (SELECT color FROM ({_counts_sql(f"ts < {CUTOFF_SQL}")})
+                UNION SELECT color FROM ({_votes_sql(f"ts >= {CUTOFF_SQL}")}))
+SELECT g.color, coalesce(c.n, 0)::BIGINT AS count
+FROM colors g LEFT JOIN (SELECT color, count(*) AS n FROM merged GROUP BY color) c
+  ON g.color = c.color
+"""
+
+COLOR_VOTE_DELTAS_SQL = f"""
+{_WITH_PREV}
+SELECT "partition", "offset", delta::INTEGER AS delta, color FROM ({_deltas_sql()})
+"""
+
+FAVORITE_COLOR_CHANGELOG_SQL = f"""
+{_WITH_PREV}
+SELECT "partition", "offset", color,
+       sum(net) OVER (PARTITION BY color ORDER BY ts, "partition", "offset"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS count
+FROM (SELECT "partition", "offset", ts, color, sum(delta) AS net
+      FROM ({_deltas_sql()}) GROUP BY ALL)
+"""

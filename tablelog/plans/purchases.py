@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelog.functions.enrich import enriched_value
+from tablelog.functions.sql import CUTOFF_SQL
 from tablelog.operators.aggregates import count_by_key
 from tablelog.operators.joins import asof_left_join
 from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS
@@ -181,3 +182,79 @@ def run_purchase_enrichment_snapshot_inner(spark: SparkSession, base_dir: str) -
 
 def run_purchase_count_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchase_count_by_user(read_topic(spark, base_dir, PURCHASES))
+
+
+# Reference SQL (DuckDB) stating what each profile and enrichment query returns.
+def _current_profiles_sql(where: str = "TRUE") -> str:
+    return f"""
+    SELECT key, value, "partition", "offset", ts FROM (
+      SELECT * FROM user_profiles WHERE key IS NOT NULL AND {where}
+      QUALIFY row_number() OVER (PARTITION BY key ORDER BY ts DESC, "partition" DESC,
+                                 "offset" DESC) = 1)
+    WHERE value IS NOT NULL
+    """
+
+
+_LIVE_PURCHASES_SQL = """
+SELECT DISTINCT "partition", "offset", ts, key, value FROM user_purchases
+WHERE key IS NOT NULL AND value IS NOT NULL
+"""
+
+_ENRICHED = """CASE WHEN matched THEN 'Purchase=' || value || ',UserInfo=[' || profile || ']'
+                ELSE 'Purchase=' || value || ',UserInfo=null' END"""
+
+def _asof_sql(inner: bool) -> str:
+    hit = "AND rec_at.v IS NOT NULL" if inner else ""
+    enriched = _ENRICHED.replace("matched", "rec_at.v IS NOT NULL").replace(
+        "profile", "rec_at.v"
+    )
+    return f"""
+    WITH m AS (
+      SELECT "partition", "offset", ts, key, NULL::VARCHAR AS value, 0 AS side,
+             {{'v': value}}::STRUCT(v VARCHAR) AS rec
+      FROM (SELECT DISTINCT * FROM user_profiles WHERE key IS NOT NULL)
+      UNION ALL
+      SELECT "partition", "offset", ts, key, value, 1 AS side, NULL::STRUCT(v VARCHAR) AS rec
+      FROM ({_LIVE_PURCHASES_SQL})),
+    s AS (
+      SELECT *, last_value(rec IGNORE NULLS) OVER (
+                  PARTITION BY key ORDER BY ts, side, "partition", "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rec_at
+      FROM m)
+    SELECT "partition", "offset", key, {enriched} AS value FROM s WHERE side = 1 {hit}
+    """
+
+
+CURRENT_PROFILES_SQL = _current_profiles_sql()
+
+CURRENT_PROFILES_AS_OF_SQL = _current_profiles_sql(f"ts < {CUTOFF_SQL}")
+
+CURRENT_PROFILES_UPSERT_SQL = f"""
+WITH batch AS (
+  SELECT * FROM user_profiles WHERE key IS NOT NULL AND ts >= {CUTOFF_SQL}
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY ts DESC, "partition" DESC,
+                             "offset" DESC) = 1)
+SELECT key, value, "partition", "offset", ts FROM batch WHERE value IS NOT NULL
+UNION ALL
+SELECT * FROM ({_current_profiles_sql(f"ts < {CUTOFF_SQL}")})
+WHERE key NOT IN (SELECT key FROM batch)
+"""
+
+PURCHASE_COUNT_BY_USER_SQL = f"""
+SELECT key, count(*)::BIGINT AS purchases FROM ({_LIVE_PURCHASES_SQL}) GROUP BY key
+"""
+
+
+def _snapshot_sql(join: str) -> str:
+    return f"""
+    SELECT "partition", "offset", key, {_ENRICHED} AS value FROM (
+      SELECT p."partition", p."offset", p.key, p.value, c.value AS profile,
+             c.value IS NOT NULL AS matched
+      FROM ({_LIVE_PURCHASES_SQL}) p {join} JOIN ({_current_profiles_sql()}) c ON p.key = c.key)
+    """
+
+
+PURCHASE_ENRICHMENT_SNAPSHOT_LEFT_SQL = _snapshot_sql("LEFT")
+PURCHASE_ENRICHMENT_SNAPSHOT_INNER_SQL = _snapshot_sql("INNER")
+PURCHASE_ENRICHMENT_ASOF_LEFT_SQL = _asof_sql(inner=False)
+PURCHASE_ENRICHMENT_ASOF_INNER_SQL = _asof_sql(inner=True)

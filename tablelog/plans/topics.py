@@ -106,3 +106,26 @@ def run_topic_offset_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_records_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return records_per_key(all_records(spark, base_dir))
+
+
+# Reference SQL (DuckDB) stating what each topic query returns.
+_ALL_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS topic, \"partition\", \"offset\", ts, key, value FROM {t}" for t in TOPICS
+)
+
+TOPIC_RECORDS_SQL = f"SELECT DISTINCT * FROM ({_ALL_SQL})"
+
+TOPIC_OFFSET_AUDIT_SQL = f"""
+SELECT topic, "partition", count(DISTINCT "offset")::BIGINT AS records,
+       (count(*) - count(DISTINCT "offset"))::BIGINT AS repeated_rows,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS missing_offsets
+FROM ({_ALL_SQL}) GROUP BY topic, "partition"
+"""
+
+RECORDS_PER_KEY_SQL = f"""
+SELECT topic, key, count(*)::BIGINT AS records
+FROM (SELECT DISTINCT topic, "partition", "offset", key FROM ({_ALL_SQL})
+      WHERE key IS NOT NULL AND value IS NOT NULL)
+GROUP BY topic, key
+"""

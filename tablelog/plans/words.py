@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelog.functions.sql import CUTOFF_SQL, duckdb_lower
 from tablelog.functions.text import line_tokens as tokenize
 from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, running_aggregate, time_bucket
 from tablelog.sources.records import distinct_records, read_topic
@@ -138,3 +139,55 @@ def run_word_count_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_word_count_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count_upsert(_lines(spark, base_dir))
+
+
+# Reference SQL (DuckDB) stating what each word query returns.
+def _tokens_sql(where: str = "TRUE") -> str:
+    lowered = duckdb_lower("value")
+    return f"""
+    SELECT "partition", "offset", ts,
+           CASE WHEN rtrim(lv, ' ') = '' AND lv <> '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(lv, ' '), ' ') END AS toks
+    FROM (SELECT DISTINCT "partition", "offset", ts, {lowered} AS lv
+          FROM text_lines WHERE value IS NOT NULL AND {where})
+    """
+
+
+def _word_count_sql(where: str = "TRUE") -> str:
+    return f"""
+    SELECT word, count(*)::BIGINT AS count
+    FROM (SELECT unnest(toks) AS word FROM ({_tokens_sql(where)}))
+    GROUP BY word
+    """
+
+
+WORD_COUNT_SQL = _word_count_sql()
+
+LINE_TOKENS_SQL = f"""
+SELECT "partition", "offset", (generate_subscripts(toks, 1) - 1)::INTEGER AS position,
+       unnest(toks) AS token
+FROM ({_tokens_sql()})
+"""
+
+TEXT_LINE_REJECTS_SQL = """
+SELECT DISTINCT "partition", "offset", ts, 'null value' AS reason
+FROM text_lines WHERE value IS NULL
+"""
+
+WORD_COUNT_HISTORY_SQL = f"""
+SELECT "partition", "offset", position::INTEGER AS position, word,
+       count(*) OVER (PARTITION BY word ORDER BY ts, "partition", "offset", position
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS count
+FROM (SELECT "partition", "offset", ts, generate_subscripts(toks, 1) - 1 AS position,
+             unnest(toks) AS word
+      FROM ({_tokens_sql()}))
+"""
+
+WORD_COUNT_AS_OF_SQL = _word_count_sql(f"ts < {CUTOFF_SQL}")
+
+WORD_COUNT_UPSERT_SQL = f"""
+SELECT word, sum(count)::BIGINT AS count
+FROM ({_word_count_sql(f"ts < {CUTOFF_SQL}")}
+      UNION ALL {_word_count_sql(f"ts >= {CUTOFF_SQL}")})
+GROUP BY word
+"""
