@@ -111,7 +111,9 @@ def running_aggregate(
     for name, (kind, _) in aggs.items():
         inner, carry = F.col(f"_in_{name}"), F.col(f"_c_{name}")
         if kind in ("count", "sum"):
-            out.append((inner + F.coalesce(carry, F.lit(0))).alias(name))
+            # A sum over only nulls is null, like the window it replaces.
+            total = F.coalesce(inner, F.lit(0)) + F.coalesce(carry, F.lit(0))
+            out.append(F.when(inner.isNull() & carry.isNull(), None).otherwise(total).alias(name))
         elif kind == "max":
             out.append(F.greatest(inner, carry).alias(name))
         else:
