@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelog.sources.records import TOPICS, distinct_records, read_records, topic_path
+from tablelog.sources.records import TOPICS, distinct_records, read_topic
 
 LANDING_COLUMNS = ["topic", "partition", "offset", "ts", "key", "value"]
 
@@ -21,7 +21,7 @@ LANDING_COLUMNS = ["topic", "partition", "offset", "ts", "key", "value"]
 def all_records(spark: SparkSession, base_dir: str, streaming: bool = False) -> DataFrame:
     """The five dumps as one DataFrame with a ``topic`` column (no dedup)."""
     parts = [
-        read_records(spark, topic_path(base_dir, t), streaming=streaming).select(
+        read_topic(spark, base_dir, t, streaming=streaming).select(
             F.lit(t).alias("topic"), "partition", "offset", "ts", "key", "value"
         )
         for t in TOPICS

@@ -57,7 +57,18 @@ def read_records(
 
 
 def read_topic(spark: SparkSession, base_dir: str, topic: str, streaming: bool = False) -> DataFrame:
-    return read_records(spark, topic_path(base_dir, topic), streaming=streaming)
+    """One topic from a folder of dumps named ``<topic>.parquet``.
+
+    A streaming file source watches a folder, so the streaming form watches
+    ``base_dir`` and keeps only the topic's files by name.
+    """
+    if not streaming:
+        return read_records(spark, topic_path(base_dir, topic))
+    return (
+        spark.readStream.schema(RECORD_SCHEMA)
+        .option("pathGlobFilter", f"{topic}.parquet")
+        .parquet(base_dir)
+    )
 
 
 def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID) -> DataFrame:

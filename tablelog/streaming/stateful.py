@@ -1,0 +1,167 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function receives one key's new rows of a micro-batch (possibly in several
+Arrow chunks), restores the key's state, applies the rows in log order and
+emits one output row per input record - the per-record output stream that a
+merged ``update`` aggregate cannot give.  State is one small row per key and
+lives in the state store (RocksDB), so it survives restarts with the
+checkpoint.  Records of a key are expected to arrive in log order across
+micro-batches; within a batch they are sorted here.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+WORD_HISTORY_SCHEMA = "partition int, offset bigint, position int, word string, count bigint"
+WORD_STATE_SCHEMA = "count bigint"
+
+BALANCE_HISTORY_SCHEMA = (
+    "partition int, offset bigint, key string, count bigint, balance bigint, max_time timestamp"
+)
+BALANCE_STATE_SCHEMA = "count bigint, balance bigint, max_time timestamp"
+
+VOTE_DELTA_SCHEMA = "partition int, offset bigint, ts timestamp, color string, delta int"
+USER_STATE_SCHEMA = "color string"
+
+COLOR_HISTORY_SCHEMA = "partition int, offset bigint, color string, count bigint"
+COLOR_STATE_SCHEMA = "count bigint"
+
+ENRICHED_SCHEMA = "output string, partition int, offset bigint, key string, value string"
+PROFILE_STATE_SCHEMA = "profile string"
+
+
+def _rows(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
+
+
+def word_history(key, pdfs, state):
+    """Running count of one word: the count after each of its tokens."""
+    rows = _rows(pdfs, ["ts", "partition", "offset", "position"])
+    if rows.empty:
+        return
+    start = state.get[0] if state.exists else 0
+    counts = start + np.arange(1, len(rows) + 1, dtype="int64")
+    state.update((int(counts[-1]),))
+    yield pd.DataFrame(
+        {
+            "partition": rows["partition"].to_numpy(),
+            "offset": rows["offset"].to_numpy(),
+            "position": rows["position"].to_numpy(),
+            "word": rows["word"].to_numpy(),
+            "count": counts,
+        }
+    )
+
+
+def balance_history(key, pdfs, state):
+    """Running count, balance and latest time of one account."""
+    rows = _rows(pdfs, ["ts", "partition", "offset"])
+    if rows.empty:
+        return
+    count, balance, max_time = state.get if state.exists else (0, 0, None)
+    counts = count + np.arange(1, len(rows) + 1, dtype="int64")
+    balances = balance + rows["amount"].astype("int64").cumsum().to_numpy()
+    times = rows["time"].cummax()
+    if max_time is not None:
+        times = times.where(times > pd.Timestamp(max_time), pd.Timestamp(max_time))
+    state.update((int(counts[-1]), int(balances[-1]), times.iloc[-1].to_pydatetime()))
+    yield pd.DataFrame(
+        {
+            "partition": rows["partition"].to_numpy(),
+            "offset": rows["offset"].to_numpy(),
+            "key": rows["key"].to_numpy(),
+            "count": counts,
+            "balance": balances,
+            "max_time": times.to_numpy(),
+        }
+    )
+
+
+def _vote_changes(rows: pd.DataFrame, previous: str | None, net: bool):
+    out = []
+    for p, o, ts, color in zip(rows["partition"], rows["offset"], rows["ts"], rows["color"]):
+        if previous is None:
+            out.append((p, o, ts, color, 1))
+        elif net and previous == color:
+            out.append((p, o, ts, color, 0))
+        else:
+            out.append((p, o, ts, previous, -1))
+            out.append((p, o, ts, color, 1))
+        previous = color
+    return out, previous
+
+
+def _user_votes(key, pdfs, state, net: bool):
+    rows = _rows(pdfs, ["ts", "partition", "offset"])
+    if rows.empty:
+        return
+    previous = state.get[0] if state.exists else None
+    out, last = _vote_changes(rows, previous, net)
+    state.update((last,))
+    yield pd.DataFrame(out, columns=["partition", "offset", "ts", "color", "delta"])
+
+
+def user_vote_deltas(key, pdfs, state):
+    """Signed color changes of one user: +1 new color, -1 the color left."""
+    yield from _user_votes(key, pdfs, state, net=False)
+
+
+def user_vote_net_changes(key, pdfs, state):
+    """Like :func:`user_vote_deltas`, netted per vote: a repeat is one 0 row."""
+    yield from _user_votes(key, pdfs, state, net=True)
+
+
+def color_history(key, pdfs, state):
+    """Running user count of one color after each vote that changed it."""
+    rows = _rows(pdfs, ["ts", "partition", "offset"])
+    if rows.empty:
+        return
+    start = state.get[0] if state.exists else 0
+    counts = start + rows["delta"].astype("int64").cumsum().to_numpy()
+    state.update((int(counts[-1]),))
+    yield pd.DataFrame(
+        {
+            "partition": rows["partition"].to_numpy(),
+            "offset": rows["offset"].to_numpy(),
+            "color": rows["color"].to_numpy(),
+            "count": counts,
+        }
+    )
+
+
+def profile_lookup(key, pdfs, state):
+    """Apply profile changes and enrich purchases of one user in merged order.
+
+    Rows with ``side`` 0 are profile records (null value deletes the user),
+    rows with ``side`` 1 are purchases.  Each purchase gives a ``left`` row and,
+    when the user has a live profile, an ``inner`` row.
+    """
+    rows = _rows(pdfs, ["ts", "side", "partition", "offset"])
+    if rows.empty:
+        return
+    profile = state.get[0] if state.exists else None
+    user = key[0]
+    out = []
+    for side, p, o, value in zip(rows["side"], rows["partition"], rows["offset"], rows["value"]):
+        if side == 0:
+            profile = None if value is None or pd.isna(value) else value
+            continue
+        if profile is None:
+            out.append(("left", p, o, user, f"Purchase={value},UserInfo=null"))
+        else:
+            text = f"Purchase={value},UserInfo=[{profile}]"
+            out.append(("left", p, o, user, text))
+            out.append(("inner", p, o, user, text))
+    if profile is None:
+        state.remove()
+    else:
+        state.update((profile,))
+    if out:
+        yield pd.DataFrame(out, columns=["output", "partition", "offset", "key", "value"])
