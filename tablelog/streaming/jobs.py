@@ -216,17 +216,16 @@ def start_user_color_stage(spark, source, out_dir, checkpoint_dir, available_now
     ]
 
 
-def _stage_stream(spark, out_dir, max_files=None) -> DataFrame:
-    reader = spark.readStream.schema(STAGE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(f"{out_dir}/stage")
+def _stage_stream(spark, out_dir) -> DataFrame:
+    """The staged log as a stream.  It always takes whole committed batches of
+    the stage query (no file cap), which keeps each user's votes in order."""
+    return spark.readStream.schema(STAGE_SCHEMA).parquet(f"{out_dir}/stage")
 
 
-def start_color_counts(spark, out_dir, checkpoint_dir, available_now=False, max_files=None):
+def start_color_counts(spark, out_dir, checkpoint_dir, available_now=False):
     """Second stage: per-user state turns votes into signed deltas (append),
     summed per color in ``update`` mode - decrements included."""
-    deltas = _stage_stream(spark, out_dir, max_files).groupBy("user").applyInPandasWithState(
+    deltas = _stage_stream(spark, out_dir).groupBy("user").applyInPandasWithState(
         stateful.user_vote_deltas, stateful.VOTE_DELTA_SCHEMA, stateful.USER_STATE_SCHEMA,
         "append", NO_TIMEOUT,
     )
@@ -242,9 +241,9 @@ def read_color_counts(spark, out_dir) -> DataFrame:
     return read_upserted(spark, f"{out_dir}/color_counts", COLOR_COUNT_SCHEMA, ["color"])
 
 
-def start_color_changes(spark, out_dir, checkpoint_dir, available_now=False, max_files=None):
+def start_color_changes(spark, out_dir, checkpoint_dir, available_now=False):
     """Second stage of the history: each vote's net color changes, keyed by color."""
-    changes = _stage_stream(spark, out_dir, max_files).groupBy("user").applyInPandasWithState(
+    changes = _stage_stream(spark, out_dir).groupBy("user").applyInPandasWithState(
         stateful.user_vote_net_changes, stateful.VOTE_DELTA_SCHEMA, stateful.USER_STATE_SCHEMA,
         "append", NO_TIMEOUT,
     )
@@ -252,11 +251,12 @@ def start_color_changes(spark, out_dir, checkpoint_dir, available_now=False, max
                     "color_changes")]
 
 
-def start_color_history(spark, out_dir, checkpoint_dir, available_now=False, max_files=None):
-    """Third stage: per-color running count after every change (append)."""
+def start_color_history(spark, out_dir, checkpoint_dir, available_now=False):
+    """Third stage: per-color running count after every change (append).
+
+    Reads whole committed batches of the changes log, so a color's changes
+    are applied in log order."""
     reader = spark.readStream.schema(stateful.VOTE_DELTA_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
     history = reader.parquet(f"{out_dir}/changes").groupBy("color").applyInPandasWithState(
         stateful.color_history, stateful.COLOR_HISTORY_SCHEMA, stateful.COLOR_STATE_SCHEMA,
         "append", NO_TIMEOUT,

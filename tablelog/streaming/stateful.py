@@ -25,7 +25,7 @@ BALANCE_HISTORY_SCHEMA = (
 BALANCE_STATE_SCHEMA = "count bigint, balance bigint, max_time timestamp"
 
 VOTE_DELTA_SCHEMA = "partition int, offset bigint, ts timestamp, color string, delta int"
-USER_STATE_SCHEMA = "color string"
+USER_STATE_SCHEMA = "color string, ts_us bigint, partition int, offset bigint"
 
 COLOR_HISTORY_SCHEMA = "partition int, offset bigint, color string, count bigint"
 COLOR_STATE_SCHEMA = "count bigint"
@@ -84,27 +84,44 @@ def balance_history(key, pdfs, state):
     )
 
 
-def _vote_changes(rows: pd.DataFrame, previous: str | None, net: bool):
+def _position(ts, partition, offset) -> tuple[int, int, int]:
+    return (int(pd.Timestamp(ts).value // 1000), int(partition), int(offset))
+
+
+def _vote_changes(rows: pd.DataFrame, current, net: bool):
+    """Changes of one user's votes; ``current`` is ``(color, position)`` or None.
+
+    A vote older in log order than the user's current vote cannot change the
+    current color; it only registers its color (a 0 change), so the color
+    still appears in the counts.
+    """
     out = []
     for p, o, ts, color in zip(rows["partition"], rows["offset"], rows["ts"], rows["color"]):
-        if previous is None:
+        position = _position(ts, p, o)
+        if current is None:
             out.append((p, o, ts, color, 1))
-        elif net and previous == color:
+        elif position <= current[1]:
+            out.append((p, o, ts, color, 0))
+            continue
+        elif net and current[0] == color:
             out.append((p, o, ts, color, 0))
         else:
-            out.append((p, o, ts, previous, -1))
+            out.append((p, o, ts, current[0], -1))
             out.append((p, o, ts, color, 1))
-        previous = color
-    return out, previous
+        current = (color, position)
+    return out, current
 
 
 def _user_votes(key, pdfs, state, net: bool):
     rows = _rows(pdfs, ["ts", "partition", "offset"])
     if rows.empty:
         return
-    previous = state.get[0] if state.exists else None
-    out, last = _vote_changes(rows, previous, net)
-    state.update((last,))
+    current = None
+    if state.exists:
+        color, ts_us, partition, offset = state.get
+        current = (color, (ts_us, partition, offset))
+    out, last = _vote_changes(rows, current, net)
+    state.update((last[0], *last[1]))
     yield pd.DataFrame(out, columns=["partition", "offset", "ts", "color", "delta"])
 
 
