@@ -7,7 +7,13 @@ from tablelog.operators.aggregates import (
     regroup_deltas,
     table_count_changelog,
 )
-from tablelog.operators.joins import asof_join, asof_left_join, lookup_join, lookup_left_join
+from tablelog.operators.joins import (
+    asof_join,
+    asof_left_join,
+    lookup_join,
+    lookup_left_join,
+    lookup_table,
+)
 from tablelog.operators.records import filter_records, flat_map_values, map_values, select_key
 from tablelog.operators.scans import carry_last, previous_value, running_aggregate, time_bucket
 from tablelog.operators.tables import latest_by_key, upsert_latest
@@ -24,6 +30,7 @@ __all__ = [
     "latest_by_key",
     "lookup_join",
     "lookup_left_join",
+    "lookup_table",
     "map_values",
     "previous_value",
     "regroup_deltas",

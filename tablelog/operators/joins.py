@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelog.operators.scans import carry_last, time_bucket
+from tablelog.operators.tables import latest_by_key
 
 
 def lookup_join(stream: DataFrame, table: DataFrame, on: str, broadcast: bool = False) -> DataFrame:
@@ -98,3 +99,12 @@ def asof_join(
     return asof_left_join(stream, log, key, order, value, table_value, bucket_seconds).where(
         F.col("matched")
     )
+
+
+def lookup_table(log: DataFrame, key: str, order: Sequence[str], value: str = "value") -> DataFrame:
+    """A changelog loaded as a lookup table: ``key, value`` of its current rows.
+
+    Pass the result to :func:`lookup_join` / :func:`lookup_left_join`; use
+    ``broadcast=True`` only when the table is known to be small.
+    """
+    return latest_by_key(log, key, order, value).select(key, value)
