@@ -31,7 +31,7 @@ from tablelog.functions.transactions import (
 )
 from tablelog.functions.sql import CUTOFF_SQL, duckdb_instant_text
 from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, running_aggregate, time_bucket
-from tablelog.sources.records import distinct_records, read_topic
+from tablelog.sources.records import distinct_records, read_topic, spread_records
 
 TOPIC = "bank_transactions"
 DEFAULT_CUTOFF = "2026-03-16T00:00:00Z"
@@ -42,26 +42,30 @@ BALANCE_COLUMNS = ["key", "count", "balance", "time", "value"]
 def ingest_transactions(records: DataFrame) -> DataFrame:
     """Parse every record once: typed fields plus ``reason`` (null when valid).
 
-    Repeated records are not removed here; callers drop them after projecting
-    to the few columns they need, so the dedup shuffle moves narrow rows.
+    The typed columns come out of a single ``inline`` over the parsed value.
+    A filter on ``reason`` cannot be pushed below that generator, so the JSON
+    is parsed exactly once per record; a plain projection would let the
+    optimizer push the filter under it and re-parse the text for every field
+    the reason looks at.  Repeated records are kept; callers drop them after
+    projecting to the columns they need.
     """
-    parsed = records.select(
+    parsed = spread_records(records).select(
         "partition", "offset", "ts", "key", "value", parse_json(F.col("value")).alias("_json")
     )
-    timed = parsed.select("*", instant_value(time_text(F.col("_json"))).alias("time"))
-    return timed.select(
-        "partition",
-        "offset",
-        "ts",
-        "key",
-        "value",
-        name_value(F.col("_json")).alias("name"),
-        amount_value(F.col("_json")).alias("amount"),
-        "time",
-        transaction_reject_reason(F.col("key"), F.col("value"), F.col("_json"), F.col("time")).alias(
-            "reason"
-        ),
+    j = F.col("_json")
+    time = instant_value(time_text(j))
+    typed = F.struct(
+        F.col("partition").alias("partition"),
+        F.col("offset").alias("offset"),
+        F.col("ts").alias("ts"),
+        F.col("key").alias("key"),
+        F.col("value").alias("value"),
+        name_value(j).alias("name"),
+        amount_value(j).alias("amount"),
+        time.alias("time"),
+        transaction_reject_reason(F.col("key"), F.col("value"), j, time).alias("reason"),
     )
+    return parsed.select(F.inline(F.array(typed)))
 
 
 def _valid(records: DataFrame) -> DataFrame:

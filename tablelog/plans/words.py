@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablelog.functions.sql import CUTOFF_SQL, duckdb_lower
 from tablelog.functions.text import line_tokens as tokenize
 from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, running_aggregate, time_bucket
-from tablelog.sources.records import distinct_records, read_topic
+from tablelog.sources.records import distinct_records, read_topic, spread_records
 
 TOPIC = "text_lines"
 
@@ -91,7 +91,7 @@ def word_count_history(lines: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SE
     minutes of the word add their totals (see :mod:`tablelog.operators.scans`),
     so a very frequent word is not counted in one task.
     """
-    tokens = lines.where(F.col("value").isNotNull()).select(
+    tokens = spread_records(lines.where(F.col("value").isNotNull())).select(
         "partition",
         "offset",
         "ts",

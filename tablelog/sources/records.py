@@ -72,13 +72,37 @@ def read_topic(spark: SparkSession, base_dir: str, topic: str, streaming: bool =
 
 
 def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID) -> DataFrame:
-    """One row per record identity.  Repeated rows are identical, so any copy is right.
+    """One row per record identity ``id_cols``.
+
+    Repeated records are identical in every column, so in a batch plan this is
+    a ``distinct`` over the (already projected) columns: a hash aggregate that
+    is combined map-side, where dropping duplicates on a subset would carry
+    the other columns through a sort-based ``first``.  In a streaming plan it
+    is Spark's streaming dedup on ``id_cols``, which keeps only the seen
+    identities in the state store, so a re-delivered row is dropped in any
+    later batch as well.
+    """
+    if df.isStreaming:
+        return df.dropDuplicates(list(id_cols))
+    return df.distinct()
+
+
+def spread_records(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Hash-distribute records by identity when the scan gives too few tasks.
 
-    In a streaming plan this is Spark's streaming dedup, which keeps the seen
-    identities in the state store so a re-delivered row is dropped in any later
-    batch as well.
+    A dump stored as a single Parquet row group is read by one task, and
+    per-row work such as JSON parsing or tokenizing would then run on one
+    core.  Hashing on (partition, offset) spreads the rows and also puts
+    repeated records together, so a later dedup on the identity needs no
+    shuffle of its own.  Large inputs already scan in many tasks and are
+    left as they are.
     """
-    return df.dropDuplicates(list(id_cols))
+    if df.isStreaming:
+        return df
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *RECORD_ID)
 
 
 def log_order_struct(*cols: str | Column) -> Column:
