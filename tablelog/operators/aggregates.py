@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelog.operators.scans import previous_value, running_aggregate
+from tablelog.operators.scans import carry_ts, previous_value, running_aggregate
 
 
 def count_by_key(df: DataFrame, key: str, name: str = "count") -> DataFrame:
@@ -61,14 +61,33 @@ def count_table_groups(current: DataFrame, group: str, seen_groups: DataFrame) -
 
 
 def table_count_changelog(
-    deltas: DataFrame, group: str, order: Sequence[str], bucket: Column
+    deltas: DataFrame,
+    group: str,
+    order: Sequence[str],
+    bucket: Column,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """History of group counts: one row per (record, group) the record changed.
 
     Deltas of one record on one group are netted first, so a record that keeps
     its key in the same group gives one row with the count unchanged.  The
-    count is the group's running total after the record.
+    count is the group's running total after the record.  ``initial``
+    (``group, count``) continues from earlier counts; its carry-in rows lead
+    the order (the first order column set to its smallest value, the others
+    to -1) and are not returned.
     """
     net = deltas.groupBy(*order, group).agg(F.sum("delta").alias("_net"))
+    if initial is not None:
+        first, *rest = order
+        net = net.unionByName(
+            initial.select(
+                carry_ts().alias(first),
+                *[F.lit(-1).cast(deltas.schema[c].dataType).alias(c) for c in rest],
+                F.col(group),
+                F.col("count").cast("bigint").alias("_net"),
+            )
+        )
     running = running_aggregate(net, [group], order, {"count": ("sum", "_net")}, bucket)
+    if initial is not None:
+        running = running.where(F.col(order[0]) > carry_ts())
     return running.select(*order, group, F.col("count").cast("bigint").alias("count"))

@@ -42,6 +42,11 @@ def time_bucket(ts: Column | str, width_seconds: int = DEFAULT_BUCKET_SECONDS) -
     return F.floor(F.unix_micros(ts) / F.lit(width_seconds * 1_000_000))
 
 
+def carry_ts() -> Column:
+    """Timestamp of carry-in rows: before any record, so they lead every key."""
+    return F.lit("0001-01-01 00:00:00").cast("timestamp")
+
+
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 

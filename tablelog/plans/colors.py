@@ -21,7 +21,7 @@ from tablelog.operators.aggregates import (
     regroup_deltas,
     table_count_changelog,
 )
-from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, time_bucket
+from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, carry_ts, time_bucket
 from tablelog.operators.tables import latest_by_key
 from tablelog.sources.records import LOG_ORDER, distinct_records, read_topic
 
@@ -100,8 +100,21 @@ def color_vote_deltas(
     return deltas.select("partition", "offset", F.col("delta").cast("int").alias("delta"), "color")
 
 
-def _deltas(votes: DataFrame, bucket_seconds: int) -> DataFrame:
-    return regroup_deltas(votes, "user", "color", LOG_ORDER, time_bucket("ts", bucket_seconds))
+def _deltas(votes: DataFrame, bucket_seconds: int, initial_users: DataFrame | None = None):
+    if initial_users is not None:
+        votes = votes.unionByName(
+            initial_users.select(
+                F.lit(-1).alias("partition"),
+                F.lit(-1).cast("bigint").alias("offset"),
+                carry_ts().alias("ts"),
+                "user",
+                "color",
+            )
+        )
+    deltas = regroup_deltas(votes, "user", "color", LOG_ORDER, time_bucket("ts", bucket_seconds))
+    if initial_users is not None:
+        deltas = deltas.where(F.col("partition") >= 0)
+    return deltas
 
 
 def favorite_color_changelog(
@@ -115,9 +128,23 @@ def favorite_color_changelog(
     a repeated vote for the same color gives one row with the count unchanged.
     Colors are few and hot, so the running count is bucketed by minute.
     """
-    deltas = _deltas(valid_votes(records, allowed), bucket_seconds)
+    return changelog_from_votes(valid_votes(records, allowed), bucket_seconds)
+
+
+def changelog_from_votes(
+    votes: DataFrame,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    initial_users: DataFrame | None = None,
+    initial_counts: DataFrame | None = None,
+) -> DataFrame:
+    """The count history of valid votes, optionally continuing an earlier state.
+
+    ``initial_users`` (``user, color``) and ``initial_counts`` (``color,
+    count``) are the user table and counts before these votes.
+    """
+    deltas = _deltas(votes, bucket_seconds, initial_users)
     history = table_count_changelog(
-        deltas, "color", LOG_ORDER, time_bucket("ts", bucket_seconds)
+        deltas, "color", LOG_ORDER, time_bucket("ts", bucket_seconds), initial_counts
     )
     return history.select("partition", "offset", "color", "count")
 

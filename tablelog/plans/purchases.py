@@ -24,7 +24,7 @@ from tablelog.functions.enrich import enriched_value
 from tablelog.functions.sql import CUTOFF_SQL
 from tablelog.operators.aggregates import count_by_key
 from tablelog.operators.joins import asof_left_join
-from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS
+from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, carry_ts
 from tablelog.operators.tables import latest_by_key, upsert_latest
 from tablelog.sources.records import LOG_ORDER, distinct_records, read_topic
 
@@ -108,14 +108,32 @@ def enrich_asof(
     profiles: DataFrame,
     inner: bool = False,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    initial: DataFrame | None = None,
+    with_match: bool = False,
 ) -> DataFrame:
-    """Every purchase with the profile its user had when the purchase arrived."""
+    """Every purchase with the profile its user had when the purchase arrived.
+
+    ``initial`` (``key, value``) is the profile table before these records; each
+    of its users gets a carry-in profile record ahead of all others.
+    ``with_match`` adds the ``matched`` flag, so one result feeds both forms.
+    """
     live = purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "partition", "offset", "ts", "key", "value"
     )
+    changes = profile_changes(profiles)
+    if initial is not None:
+        changes = changes.unionByName(
+            initial.select(
+                "key",
+                "value",
+                F.lit(-1).alias("partition"),
+                F.lit(-1).cast("bigint").alias("offset"),
+                carry_ts().alias("ts"),
+            )
+        )
     joined = asof_left_join(
         live,
-        profile_changes(profiles),
+        changes,
         key="key",
         order=LOG_ORDER,
         table_value="_profile",
@@ -128,6 +146,7 @@ def enrich_asof(
         "offset",
         "key",
         enriched_value(F.col("value"), F.col("_profile"), F.col("matched")).alias("value"),
+        *(["matched"] if with_match else []),
     )
 
 

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from tablelog.functions.sql import CUTOFF_SQL, duckdb_lower
 from tablelog.functions.text import line_tokens as tokenize
-from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, running_aggregate, time_bucket
+from tablelog.operators.scans import (
+    DEFAULT_BUCKET_SECONDS,
+    carry_ts,
+    running_aggregate,
+    time_bucket,
+)
 from tablelog.sources.records import distinct_records, read_topic, spread_records
 
 TOPIC = "text_lines"
@@ -83,28 +88,49 @@ def word_count_upsert(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFra
     return merge_counts(word_count(_before(lines, cutoff)), word_count(_from(lines, cutoff)))
 
 
-def word_count_history(lines: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def word_count_history(
+    lines: DataFrame,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    initial: DataFrame | None = None,
+) -> DataFrame:
     """One row per token: ``partition, offset, position, word, count`` so far.
 
     Tokens are shuffled once by (word, minute of ts); repeated records produce
     identical token rows in the same task and are dropped there.  Earlier
     minutes of the word add their totals (see :mod:`tablelog.operators.scans`),
     so a very frequent word is not counted in one task.
+
+    ``initial`` (``word, count``) continues counts from an earlier state: each
+    word gets one carry-in row before all records, weighted by its count.
     """
     tokens = spread_records(lines.where(F.col("value").isNotNull())).select(
         "partition",
         "offset",
         "ts",
         F.posexplode(tokenize(F.col("value"))).alias("position", "word"),
+        F.lit(1).cast("bigint").alias("_n"),
     )
+    if initial is not None:
+        tokens = tokens.unionByName(
+            initial.select(
+                F.lit(-1).alias("partition"),
+                F.lit(-1).cast("bigint").alias("offset"),
+                carry_ts().alias("ts"),
+                F.lit(-1).alias("position"),
+                "word",
+                F.col("count").cast("bigint").alias("_n"),
+            )
+        )
     running = running_aggregate(
         tokens,
         key=["word"],
         order=["ts", "partition", "offset", "position"],
-        aggs={"count": ("count", None)},
+        aggs={"count": ("sum", "_n")},
         bucket=time_bucket("ts", bucket_seconds),
     )
-    return running.select("partition", "offset", "position", "word", "count")
+    return running.where(F.col("partition") >= 0).select(
+        "partition", "offset", "position", "word", "count"
+    )
 
 
 def write_word_count(lines: DataFrame, output_dir: str) -> None:

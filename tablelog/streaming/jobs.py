@@ -25,7 +25,7 @@ from tablelog.functions.text import line_tokens
 from tablelog.plans import bank, colors, purchases
 from tablelog.session import run_folder
 from tablelog.sources.records import distinct_records, read_records, read_topic
-from tablelog.streaming import stateful
+from tablelog.streaming import batches, stateful
 from tablelog.streaming.sinks import (
     fan_out_batches,
     read_batches,
@@ -357,8 +357,9 @@ def run_word_count_update_stream(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_word_count_stream_history(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "word_count_stream_history")
-    _await(start_word_count_history(spark, read_topic(spark, base_dir, "text_lines", streaming=True), out, cp, True))
-    return spark.read.schema(stateful.WORD_HISTORY_SCHEMA).parquet(f"{out}/history")
+    lines = read_topic(spark, base_dir, "text_lines", streaming=True)
+    _await(batches.start_word_history(spark, lines, out, cp, True))
+    return batches.read_batch_output(spark, f"{out}/history", stateful.WORD_HISTORY_SCHEMA)
 
 
 def run_bank_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -375,8 +376,8 @@ def run_bank_balance_update_stream(spark: SparkSession, base_dir: str) -> DataFr
 
 def run_bank_balance_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "bank_balance_history_stream")
-    _await(start_bank_balance_history(spark, read_topic(spark, base_dir, "bank_transactions", streaming=True), out, cp,
-                                      True))
+    records = read_topic(spark, base_dir, "bank_transactions", streaming=True)
+    _await(start_bank_balance_history(spark, records, out, cp, True))
     schema = "partition int, offset bigint, " + BALANCE_SCHEMA
     return spark.read.schema(schema).parquet(f"{out}/history")
 
@@ -389,23 +390,29 @@ def run_user_color_stage_stream(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_favorite_color_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "favorite_color_stream")
-    _await(start_user_color_stage(spark, read_topic(spark, base_dir, "color_votes", streaming=True), out, cp, True))
+    votes = read_topic(spark, base_dir, "color_votes", streaming=True)
+    _await(start_user_color_stage(spark, votes, out, cp, True))
     _await(start_color_counts(spark, out, cp, True))
     return read_color_counts(spark, out)
 
 
 def run_favorite_color_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage votes, turn them into per-vote changes with per-user state, then
+    keep running color counts in a small state table (see
+    :func:`tablelog.streaming.batches.color_count_history_job`)."""
     out, cp = _run(spark, "favorite_color_changelog_stream")
-    _await(start_user_color_stage(spark, read_topic(spark, base_dir, "color_votes", streaming=True), out, cp, True))
+    votes = read_topic(spark, base_dir, "color_votes", streaming=True)
+    _await(start_user_color_stage(spark, votes, out, cp, True))
     _await(start_color_changes(spark, out, cp, True))
-    _await(start_color_history(spark, out, cp, True))
-    return spark.read.schema(stateful.COLOR_HISTORY_SCHEMA).parquet(f"{out}/history")
+    _await(batches.start_color_count_history(spark, f"{out}/changes", out, cp, True))
+    return batches.read_batch_output(spark, f"{out}/history", stateful.COLOR_HISTORY_SCHEMA)
 
 
 def run_purchase_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "purchase_enrichment_stream")
     _await(start_enrichment(spark, read_topic(spark, base_dir, "user_purchases", streaming=True),
-                            read_topic(spark, base_dir, "user_profiles", streaming=True), out, cp, True))
+                            read_topic(spark, base_dir, "user_profiles", streaming=True), out, cp,
+                            True))
     rows = spark.read.schema(f"{ENRICHED_OUTPUT}, output string").parquet(f"{out}/enriched")
     return rows.select("output", "partition", "offset", "key", "value")
 

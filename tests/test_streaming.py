@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelog.plans import bank, colors, purchases, words
 from tablelog.sources.records import read_topic
-from tablelog.streaming import jobs
+from tablelog.streaming import batches, jobs, stateful
 from tablelog.streaming.sinks import read_upserted, upsert_batches
 from tests.compare import frames_equal
 
@@ -185,3 +185,70 @@ def test_static_enrichment_stream_equals_snapshot(spark, small, tmp_path):
         )
     )
     _same(jobs.read_static_enrichment(spark, out), want)
+
+
+def test_word_history_with_state_table_across_restart(spark, small, tmp_path):
+    lines = read_topic(spark, small, "text_lines")
+    parts = _splits(lines, [0.2, 0.5, 0.7])
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    feed(src, parts[:2], redeliver=False)
+    jobs._await(batches.start_word_history(spark, src, out, cp, True, max_files=1))
+    feed(src, parts[2:], start=2)
+    jobs._await(batches.start_word_history(spark, src, out, cp, True, max_files=1))
+    got = batches.read_batch_output(spark, f"{out}/history", stateful.WORD_HISTORY_SCHEMA)
+    _same(got, words.word_count_history(lines))
+    state = batches.read_latest_state(spark, f"{out}/state/words", batches.WORD_STATE)
+    _same(state, words.word_count(lines))
+
+
+def test_balance_history_with_state_table(spark, small, tmp_path):
+    records = read_topic(spark, small, "bank_transactions")
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    feed(src, _splits(records, [0.3, 0.6]))
+    jobs._await(batches.start_balance_history(spark, src, out, cp, True, max_files=1))
+    schema = "partition int, offset bigint, " + jobs.BALANCE_SCHEMA
+    _same(batches.read_batch_output(spark, f"{out}/history", schema),
+          bank.bank_balance_history(records))
+
+
+def test_color_history_with_state_tables(spark, small, tmp_path):
+    votes = read_topic(spark, small, "color_votes")
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    feed(src, _splits(votes, [0.3, 0.6]))
+    jobs._await(jobs.start_user_color_stage(spark, src, out, cp, True, max_files=1))
+    jobs._await(batches.start_color_history(spark, f"{out}/stage", out, cp, True))
+    history = batches.read_batch_output(spark, f"{out}/history", stateful.COLOR_HISTORY_SCHEMA)
+    _same(history, colors.favorite_color_changelog(votes))
+    counts = batches.read_latest_state(spark, f"{out}/state/counts", batches.COUNT_STATE)
+    _same(counts, colors.favorite_color_counts(votes))
+
+    other = str(tmp_path / "out2")
+    jobs._await(jobs.start_color_changes(spark, out, cp, True))
+    jobs._await(batches.start_color_count_history(spark, f"{out}/changes", other, cp, True))
+    history = batches.read_batch_output(spark, f"{other}/history", stateful.COLOR_HISTORY_SCHEMA)
+    _same(history, colors.favorite_color_changelog(votes))
+
+
+def test_enrichment_with_state_table(spark, small, tmp_path):
+    buys = read_topic(spark, small, "user_purchases")
+    profiles = read_topic(spark, small, "user_profiles")
+    cut = buys.select(F.percentile_approx("ts", 0.5)).first()[0]
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    for name, df in (("buys", buys), ("profiles", profiles)):
+        early = df.where(F.col("ts") < F.lit(cut))
+        late = df.where(F.col("ts") >= F.lit(cut))
+        feed(str(tmp_path / name), [early.toPandas(), late.toPandas()])
+    jobs._await(batches.start_enrichment(
+        spark, str(tmp_path / "buys"), str(tmp_path / "profiles"), out, cp, True, max_files=1
+    ))
+    got = batches.read_batch_output(
+        spark, f"{out}/enriched", "output string, partition int, offset bigint, key string, value string"
+    )
+    want = (
+        purchases.enrich_asof(buys, profiles).select(F.lit("left").alias("output"), "*")
+        .unionByName(purchases.enrich_asof(buys, profiles, inner=True)
+                     .select(F.lit("inner").alias("output"), "*"))
+    )
+    _same(got, want)
+    state = batches.read_latest_state(spark, f"{out}/state/profiles", batches.PROFILE_STATE)
+    _same(state, purchases.current_profiles(profiles))
