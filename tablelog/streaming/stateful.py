@@ -34,27 +34,32 @@ ENRICHED_SCHEMA = "output string, partition int, offset bigint, key string, valu
 PROFILE_STATE_SCHEMA = "profile string"
 
 
-def _rows(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+def _sorted(pdfs: Iterator[pd.DataFrame], order: list[str]) -> dict[str, np.ndarray] | None:
+    """One key's rows of a batch as NumPy columns, sorted by ``order``."""
     frames = [p for p in pdfs if len(p)]
     if not frames:
-        return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
+        return None
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    cols = {c: pdf[c].to_numpy() for c in pdf.columns}
+    keys = [cols[c].view("int64") if cols[c].dtype.kind == "M" else cols[c] for c in order]
+    idx = np.lexsort(keys[::-1])
+    return {c: v[idx] for c, v in cols.items()}
 
 
 def word_history(key, pdfs, state):
     """Running count of one word: the count after each of its tokens."""
-    rows = _rows(pdfs, ["ts", "partition", "offset", "position"])
-    if rows.empty:
+    rows = _sorted(pdfs, ["ts", "partition", "offset", "position"])
+    if rows is None:
         return
     start = state.get[0] if state.exists else 0
-    counts = start + np.arange(1, len(rows) + 1, dtype="int64")
+    counts = start + np.arange(1, len(rows["offset"]) + 1, dtype="int64")
     state.update((int(counts[-1]),))
     yield pd.DataFrame(
         {
-            "partition": rows["partition"].to_numpy(),
-            "offset": rows["offset"].to_numpy(),
-            "position": rows["position"].to_numpy(),
-            "word": rows["word"].to_numpy(),
+            "partition": rows["partition"],
+            "offset": rows["offset"],
+            "position": rows["position"],
+            "word": rows["word"],
             "count": counts,
         }
     )
@@ -62,67 +67,83 @@ def word_history(key, pdfs, state):
 
 def balance_history(key, pdfs, state):
     """Running count, balance and latest time of one account."""
-    rows = _rows(pdfs, ["ts", "partition", "offset"])
-    if rows.empty:
+    rows = _sorted(pdfs, ["ts", "partition", "offset"])
+    if rows is None:
         return
     count, balance, max_time = state.get if state.exists else (0, 0, None)
-    counts = count + np.arange(1, len(rows) + 1, dtype="int64")
-    balances = balance + rows["amount"].astype("int64").cumsum().to_numpy()
-    times = rows["time"].cummax()
+    counts = count + np.arange(1, len(rows["offset"]) + 1, dtype="int64")
+    balances = balance + np.cumsum(rows["amount"].astype("int64"))
+    times = np.maximum.accumulate(rows["time"].astype("datetime64[us]"))
     if max_time is not None:
-        times = times.where(times > pd.Timestamp(max_time), pd.Timestamp(max_time))
-    state.update((int(counts[-1]), int(balances[-1]), times.iloc[-1].to_pydatetime()))
+        times = np.maximum(times, np.datetime64(pd.Timestamp(max_time).tz_localize(None), "us"))
+    state.update(
+        (int(counts[-1]), int(balances[-1]), pd.Timestamp(times[-1]).to_pydatetime())
+    )
     yield pd.DataFrame(
         {
-            "partition": rows["partition"].to_numpy(),
-            "offset": rows["offset"].to_numpy(),
-            "key": rows["key"].to_numpy(),
+            "partition": rows["partition"],
+            "offset": rows["offset"],
+            "key": rows["key"],
             "count": counts,
             "balance": balances,
-            "max_time": times.to_numpy(),
+            "max_time": times,
         }
     )
 
 
-def _position(ts, partition, offset) -> tuple[int, int, int]:
-    return (int(pd.Timestamp(ts).value // 1000), int(partition), int(offset))
-
-
-def _vote_changes(rows: pd.DataFrame, current, net: bool):
+def _vote_changes(rows: dict[str, np.ndarray], current, net: bool):
     """Changes of one user's votes; ``current`` is ``(color, position)`` or None.
 
     A vote older in log order than the user's current vote cannot change the
     current color; it only registers its color (a 0 change), so the color
     still appears in the counts.
     """
-    out = []
-    for p, o, ts, color in zip(rows["partition"], rows["offset"], rows["ts"], rows["color"]):
-        position = _position(ts, p, o)
+    out_i, out_color, out_delta = [], [], []
+    ts_us = rows["ts"].astype("datetime64[us]").view("int64")
+    for i, (t, p, o, color) in enumerate(
+        zip(ts_us.tolist(), rows["partition"].tolist(), rows["offset"].tolist(),
+            rows["color"].tolist())
+    ):
+        position = (t, p, o)
         if current is None:
-            out.append((p, o, ts, color, 1))
+            changes = [(color, 1)]
         elif position <= current[1]:
-            out.append((p, o, ts, color, 0))
+            out_i.append(i)
+            out_color.append(color)
+            out_delta.append(0)
             continue
         elif net and current[0] == color:
-            out.append((p, o, ts, color, 0))
+            changes = [(color, 0)]
         else:
-            out.append((p, o, ts, current[0], -1))
-            out.append((p, o, ts, color, 1))
+            changes = [(current[0], -1), (color, 1)]
+        for c, d in changes:
+            out_i.append(i)
+            out_color.append(c)
+            out_delta.append(d)
         current = (color, position)
-    return out, current
+    return out_i, out_color, out_delta, current
 
 
 def _user_votes(key, pdfs, state, net: bool):
-    rows = _rows(pdfs, ["ts", "partition", "offset"])
-    if rows.empty:
+    rows = _sorted(pdfs, ["ts", "partition", "offset"])
+    if rows is None:
         return
     current = None
     if state.exists:
         color, ts_us, partition, offset = state.get
         current = (color, (ts_us, partition, offset))
-    out, last = _vote_changes(rows, current, net)
+    idx, colors, deltas, last = _vote_changes(rows, current, net)
     state.update((last[0], *last[1]))
-    yield pd.DataFrame(out, columns=["partition", "offset", "ts", "color", "delta"])
+    idx = np.asarray(idx, dtype="int64")
+    yield pd.DataFrame(
+        {
+            "partition": rows["partition"][idx],
+            "offset": rows["offset"][idx],
+            "ts": rows["ts"][idx],
+            "color": colors,
+            "delta": np.asarray(deltas, dtype="int32"),
+        }
+    )
 
 
 def user_vote_deltas(key, pdfs, state):
@@ -137,17 +158,17 @@ def user_vote_net_changes(key, pdfs, state):
 
 def color_history(key, pdfs, state):
     """Running user count of one color after each vote that changed it."""
-    rows = _rows(pdfs, ["ts", "partition", "offset"])
-    if rows.empty:
+    rows = _sorted(pdfs, ["ts", "partition", "offset"])
+    if rows is None:
         return
     start = state.get[0] if state.exists else 0
-    counts = start + rows["delta"].astype("int64").cumsum().to_numpy()
+    counts = start + np.cumsum(rows["delta"].astype("int64"))
     state.update((int(counts[-1]),))
     yield pd.DataFrame(
         {
-            "partition": rows["partition"].to_numpy(),
-            "offset": rows["offset"].to_numpy(),
-            "color": rows["color"].to_numpy(),
+            "partition": rows["partition"],
+            "offset": rows["offset"],
+            "color": rows["color"],
             "count": counts,
         }
     )
@@ -160,25 +181,34 @@ def profile_lookup(key, pdfs, state):
     rows with ``side`` 1 are purchases.  Each purchase gives a ``left`` row and,
     when the user has a live profile, an ``inner`` row.
     """
-    rows = _rows(pdfs, ["ts", "side", "partition", "offset"])
-    if rows.empty:
+    rows = _sorted(pdfs, ["ts", "side", "partition", "offset"])
+    if rows is None:
         return
     profile = state.get[0] if state.exists else None
     user = key[0]
-    out = []
-    for side, p, o, value in zip(rows["side"], rows["partition"], rows["offset"], rows["value"]):
+    out = {"output": [], "partition": [], "offset": [], "key": [], "value": []}
+
+    def emit(output, p, o, text):
+        out["output"].append(output)
+        out["partition"].append(p)
+        out["offset"].append(o)
+        out["key"].append(user)
+        out["value"].append(text)
+
+    for side, p, o, value in zip(rows["side"].tolist(), rows["partition"].tolist(),
+                                 rows["offset"].tolist(), rows["value"].tolist()):
         if side == 0:
-            profile = None if value is None or pd.isna(value) else value
+            profile = None if value is None or value != value else value
             continue
         if profile is None:
-            out.append(("left", p, o, user, f"Purchase={value},UserInfo=null"))
+            emit("left", p, o, f"Purchase={value},UserInfo=null")
         else:
             text = f"Purchase={value},UserInfo=[{profile}]"
-            out.append(("left", p, o, user, text))
-            out.append(("inner", p, o, user, text))
+            emit("left", p, o, text)
+            emit("inner", p, o, text)
     if profile is None:
         state.remove()
     else:
         state.update((profile,))
-    if out:
-        yield pd.DataFrame(out, columns=["output", "partition", "offset", "key", "value"])
+    if out["output"]:
+        yield pd.DataFrame(out).astype({"partition": "int32", "offset": "int64"})
