@@ -11,9 +11,17 @@ the final form ``ς``) so that it agrees with Spark's ``lower``.
 from __future__ import annotations
 
 
+# Cased letters, and the case-ignorable characters the final-sigma rule skips
+# (marks, format characters, modifier letters and symbols, and the word-inner
+# punctuation apostrophe, period, colon, middle dot and right single quote).
+_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+_IGNORABLE = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:·’"  # '' is a quote inside SQL text
+
+
 def duckdb_lower(expr: str) -> str:
     dotted = f"replace({expr}, 'İ', 'i' || chr(775))"
-    final_sigma = rf"regexp_replace({dotted}, '(\pL\pM*)Σ(\PL|$)', '\1ς\2', 'g')"
+    final = f"([{_CASED}][{_IGNORABLE}]*)Σ([{_IGNORABLE}]*)([^{_CASED}{_IGNORABLE}]|$)"
+    final_sigma = rf"regexp_replace({dotted}, '{final}', '\1ς\2\3', 'g')"
     return f"lower({final_sigma})"
 
 

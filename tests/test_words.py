@@ -19,6 +19,7 @@ TOKEN_CASES = [
     ("Tab\there", ["tab\there"]),
     ("İstanbul", ["i̇stanbul"]),
     ("ΟΔΟΣ ΟΔΟΣ.", ["οδος", "οδος."]),
+    ("ΣΟΦΑΛΟΣ's ΟΔΟΣ.Α", ["σοφαλοσ's", "οδοσ.α"]),
     ("Straße STRASSE", ["straße", "strasse"]),
     ("café café", ["café", "café"]),
 ]
