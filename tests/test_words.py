@@ -88,3 +88,32 @@ def test_write_job_writes_counts_and_rejects(spark, tmp_path):
     counts = spark.read.parquet(str(tmp_path / "word_count"))
     assert sorted((r.word, r["count"]) for r in counts.collect()) == [("x", 2), ("y", 1)]
     assert spark.read.parquet(str(tmp_path / "text_line_rejects")).count() == 1
+
+
+def _split_like_java(text: str) -> list[str]:
+    """Brute-force tokens: Python's full lowercase, split at spaces,
+    trailing empty pieces dropped, a line of spaces only has none."""
+    pieces = text.lower().split(" ")
+    while pieces and pieces[-1] == "" and len(pieces) > 1:
+        pieces.pop()
+    if text != "" and set(text) == {" "}:
+        return []
+    return pieces
+
+
+def test_tokenizer_matches_brute_force_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list(" \t\nabcXYZ.,'ΣσςİıßẞÉé́中😀"))
+    samples = []
+
+    @settings(max_examples=300, database=None)
+    @given(st.text(alphabet, max_size=12))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in samples], "value string")
+    got = [r.t for r in df.select(line_tokens(F.col("value")).alias("t")).collect()]
+    assert got == [_split_like_java(t) for t in samples]
