@@ -105,12 +105,15 @@ def balance_state(records: DataFrame) -> DataFrame:
 
 def format_balances(state: DataFrame) -> DataFrame:
     """Balance rows from raw state: floored time text and the JSON record."""
-    return _format(state, F.col("count"), F.col("balance"), F.col("max_time")).select(
+    return format_balance_rows(state, F.col("count"), F.col("balance"), F.col("max_time")).select(
         *BALANCE_COLUMNS
     )
 
 
-def _format(df: DataFrame, count: Column, balance: Column, max_time: Column) -> DataFrame:
+def format_balance_rows(
+    df: DataFrame, count: Column, balance: Column, max_time: Column
+) -> DataFrame:
+    """Replace count/balance/max_time with the balance columns and JSON value."""
     text = instant_text(floor_epoch(max_time))
     return df.select(
         "*",
@@ -212,7 +215,7 @@ def bank_balance_history(
         },
         bucket=time_bucket("ts", bucket_seconds),
     )
-    out = _format(
+    out = format_balance_rows(
         running.where(F.col("partition") >= 0).select(
             "partition", "offset", "key", "count", "balance", "max_time"
         ),

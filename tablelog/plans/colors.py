@@ -82,7 +82,10 @@ def favorite_color_counts_from_votes(votes: DataFrame) -> DataFrame:
     return count_table_groups(current_user_colors(votes), "color", votes)
 
 
-def favorite_color_counts(records: DataFrame, allowed: tuple[str, ...] = DEFAULT_COLORS) -> DataFrame:
+def favorite_color_counts(
+    records: DataFrame, allowed: tuple[str, ...] = DEFAULT_COLORS
+) -> DataFrame:
+    """``color, count`` of users per current favorite color (0 rows kept)."""
     return favorite_color_counts_from_votes(valid_votes(records, allowed))
 
 
@@ -172,9 +175,9 @@ def apply_votes(
     counts even if they end at 0.  Returns ``(users, counts)`` after the merge.
     """
     last = current_user_colors(batch_votes)
-    new_users = (
-        users.select("user", "color", "partition", "offset", "ts", F.lit(0).alias("_batch"))
-        .unionByName(last.select("user", "color", "partition", "offset", "ts", F.lit(1).alias("_batch")))
+    cols = ["user", "color", "partition", "offset", "ts"]
+    new_users = users.select(*cols, F.lit(0).alias("_batch")).unionByName(
+        last.select(*cols, F.lit(1).alias("_batch"))
     )
     merged_users = latest_by_key(new_users, "user", ["_batch", *LOG_ORDER], value="color").select(
         "user", "color", "partition", "offset", "ts"

@@ -56,7 +56,9 @@ def read_records(
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def read_topic(spark: SparkSession, base_dir: str, topic: str, streaming: bool = False) -> DataFrame:
+def read_topic(
+    spark: SparkSession, base_dir: str, topic: str, streaming: bool = False
+) -> DataFrame:
     """One topic from a folder of dumps named ``<topic>.parquet``.
 
     A streaming file source watches a folder, so the streaming form watches
@@ -99,8 +101,13 @@ def spread_records(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    spark = df.sparkSession
+    try:
+        target = min_tasks or spark.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): keep the scan
+        return df
+    if tasks >= target:
         return df
     return df.repartition(target, *RECORD_ID)
 

@@ -68,7 +68,8 @@ def _upsert(df: DataFrame, table_dir: str, checkpoint: str, available_now: bool,
     return _trigger(writer, available_now).start()
 
 
-def _await(queries: list[StreamingQuery]) -> None:
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until every query has stopped (an ``availableNow`` run has drained)."""
     for q in queries:
         q.awaitTermination()
 
@@ -181,14 +182,16 @@ def start_bank_balance_history(spark, source, out_dir, checkpoint_dir, available
                                max_files=None):
     """One output row per valid transaction with the account's balance after it."""
     records = distinct_records(_source(spark, source, max_files))
-    valid = _valid_transactions(records).select("partition", "offset", "ts", "key", "amount", "time")
+    valid = _valid_transactions(records).select(
+        "partition", "offset", "ts", "key", "amount", "time"
+    )
     running = valid.groupBy("key").applyInPandasWithState(
         stateful.balance_history, stateful.BALANCE_HISTORY_SCHEMA, stateful.BALANCE_STATE_SCHEMA,
         "append", NO_TIMEOUT,
     )
-    history = bank._format(running, F.col("count"), F.col("balance"), F.col("max_time")).select(
-        "partition", "offset", *bank.BALANCE_COLUMNS
-    )
+    history = bank.format_balance_rows(
+        running, F.col("count"), F.col("balance"), F.col("max_time")
+    ).select("partition", "offset", *bank.BALANCE_COLUMNS)
     return [_append(history, f"{out_dir}/history", f"{checkpoint_dir}/history",
                     available_now, "bank_balance_history")]
 
@@ -332,7 +335,9 @@ def read_static_enrichment(spark, out_dir) -> DataFrame:
     parts = []
     for name in ("left", "inner"):
         rows = read_batches(spark, f"{out_dir}/{name}", f"{ENRICHED_OUTPUT}, _matched boolean")
-        parts.append(rows.select(F.lit(name).alias("output"), "partition", "offset", "key", "value"))
+        parts.append(
+            rows.select(F.lit(name).alias("output"), "partition", "offset", "key", "value")
+        )
     return parts[0].unionByName(parts[1])
 
 
@@ -343,56 +348,61 @@ def _run(spark: SparkSession, name: str):
     return f"{root}/out", f"{root}/checkpoints"
 
 
+def _topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
+    return read_topic(spark, base_dir, topic, streaming=True)
+
+
 def run_word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "word_count_stream")
-    _await(start_word_count(spark, read_topic(spark, base_dir, "text_lines", streaming=True), out, cp, True))
+    await_all(start_word_count(spark, _topic(spark, base_dir, "text_lines"), out, cp, True))
     return read_word_count(spark, out)
 
 
 def run_word_count_update_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "word_count_update_stream")
-    _await(start_word_count(spark, read_topic(spark, base_dir, "text_lines", streaming=True), out, cp, True))
+    await_all(start_word_count(spark, _topic(spark, base_dir, "text_lines"), out, cp, True))
     return read_word_count_updates(spark, out)
 
 
 def run_word_count_stream_history(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "word_count_stream_history")
-    lines = read_topic(spark, base_dir, "text_lines", streaming=True)
-    _await(batches.start_word_history(spark, lines, out, cp, True))
+    lines = _topic(spark, base_dir, "text_lines")
+    await_all(batches.start_word_history(spark, lines, out, cp, True))
     return batches.read_batch_output(spark, f"{out}/history", stateful.WORD_HISTORY_SCHEMA)
 
 
 def run_bank_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "bank_balance_stream")
-    _await(start_bank_balance(spark, read_topic(spark, base_dir, "bank_transactions", streaming=True), out, cp, True))
+    records = _topic(spark, base_dir, "bank_transactions")
+    await_all(start_bank_balance(spark, records, out, cp, True))
     return read_balances(spark, out)
 
 
 def run_bank_balance_update_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "bank_balance_update_stream")
-    _await(start_bank_balance(spark, read_topic(spark, base_dir, "bank_transactions", streaming=True), out, cp, True))
+    records = _topic(spark, base_dir, "bank_transactions")
+    await_all(start_bank_balance(spark, records, out, cp, True))
     return read_balance_updates(spark, out)
 
 
 def run_bank_balance_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "bank_balance_history_stream")
-    records = read_topic(spark, base_dir, "bank_transactions", streaming=True)
-    _await(start_bank_balance_history(spark, records, out, cp, True))
+    records = _topic(spark, base_dir, "bank_transactions")
+    await_all(start_bank_balance_history(spark, records, out, cp, True))
     schema = "partition int, offset bigint, " + BALANCE_SCHEMA
     return spark.read.schema(schema).parquet(f"{out}/history")
 
 
 def run_user_color_stage_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "user_color_stage_stream")
-    _await(start_user_color_stage(spark, read_topic(spark, base_dir, "color_votes", streaming=True), out, cp, True))
+    await_all(start_user_color_stage(spark, _topic(spark, base_dir, "color_votes"), out, cp, True))
     return spark.read.schema(STAGE_SCHEMA).parquet(f"{out}/stage")
 
 
 def run_favorite_color_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "favorite_color_stream")
-    votes = read_topic(spark, base_dir, "color_votes", streaming=True)
-    _await(start_user_color_stage(spark, votes, out, cp, True))
-    _await(start_color_counts(spark, out, cp, True))
+    await_all(start_user_color_stage(spark, _topic(spark, base_dir, "color_votes"), out, cp, True))
+    await_all(start_color_counts(spark, out, cp, True))
     return read_color_counts(spark, out)
 
 
@@ -401,29 +411,28 @@ def run_favorite_color_changelog_stream(spark: SparkSession, base_dir: str) -> D
     keep running color counts in a small state table (see
     :func:`tablelog.streaming.batches.color_count_history_job`)."""
     out, cp = _run(spark, "favorite_color_changelog_stream")
-    votes = read_topic(spark, base_dir, "color_votes", streaming=True)
-    _await(start_user_color_stage(spark, votes, out, cp, True))
-    _await(start_color_changes(spark, out, cp, True))
-    _await(batches.start_color_count_history(spark, f"{out}/changes", out, cp, True))
+    await_all(start_user_color_stage(spark, _topic(spark, base_dir, "color_votes"), out, cp, True))
+    await_all(start_color_changes(spark, out, cp, True))
+    await_all(batches.start_color_count_history(spark, f"{out}/changes", out, cp, True))
     return batches.read_batch_output(spark, f"{out}/history", stateful.COLOR_HISTORY_SCHEMA)
 
 
 def run_purchase_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "purchase_enrichment_stream")
-    _await(start_enrichment(spark, read_topic(spark, base_dir, "user_purchases", streaming=True),
-                            read_topic(spark, base_dir, "user_profiles", streaming=True), out, cp,
-                            True))
+    buys = _topic(spark, base_dir, "user_purchases")
+    profiles = _topic(spark, base_dir, "user_profiles")
+    await_all(start_enrichment(spark, buys, profiles, out, cp, True))
     rows = spark.read.schema(f"{ENRICHED_OUTPUT}, output string").parquet(f"{out}/enriched")
     return rows.select("output", "partition", "offset", "key", "value")
 
 
 def run_purchase_enrichment_static_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile snapshot is written to the run folder before the query
+    starts, so every micro-batch joins the same table."""
     out, cp = _run(spark, "purchase_enrichment_static_stream")
     profiles = read_topic(spark, base_dir, "user_profiles")
     purchases.current_profiles(profiles).select("key", "value").write.parquet(f"{out}/profiles")
     snapshot = spark.read.parquet(f"{out}/profiles")
-    _await(start_static_enrichment(spark, read_topic(spark, base_dir, "user_purchases", streaming=True), snapshot, out,
-                                   cp, True))
+    buys = _topic(spark, base_dir, "user_purchases")
+    await_all(start_static_enrichment(spark, buys, snapshot, out, cp, True))
     return read_static_enrichment(spark, out)
-
-

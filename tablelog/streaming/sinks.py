@@ -33,7 +33,9 @@ def upsert_batches(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def fan_out_batches(branches: dict[str, tuple[Column | None, str]]) -> Callable[[DataFrame, int], None]:
+def fan_out_batches(
+    branches: dict[str, tuple[Column | None, str]],
+) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing several filtered branches of one batch.
 
     ``branches`` maps a name to ``(filter or None, folder)``.  The batch is

@@ -68,9 +68,9 @@ def test_word_count_stream_restart_and_redelivery(spark, small, tmp_path):
     parts = _splits(lines, [0.3, 0.6, 0.8])
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     feed(src, parts[:2], redeliver=False)
-    jobs._await(jobs.start_word_count(spark, src, out, cp, available_now=True, max_files=1))
+    jobs.await_all(jobs.start_word_count(spark, src, out, cp, available_now=True, max_files=1))
     feed(src, parts[2:], start=2)
-    jobs._await(jobs.start_word_count(spark, src, out, cp, available_now=True, max_files=1))
+    jobs.await_all(jobs.start_word_count(spark, src, out, cp, available_now=True, max_files=1))
     _same(jobs.read_word_count(spark, out), words.word_count(lines))
     updates = jobs.read_word_count_updates(spark, out)
     assert updates.select("batch_id").distinct().count() >= 4
@@ -81,9 +81,9 @@ def test_balance_stream_counts_each_transaction_once(spark, small, tmp_path):
     parts = _splits(records, [0.25, 0.5, 0.75])
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     feed(src, parts[:1], redeliver=False)
-    jobs._await(jobs.start_bank_balance(spark, src, out, cp, available_now=True, max_files=1))
+    jobs.await_all(jobs.start_bank_balance(spark, src, out, cp, available_now=True, max_files=1))
     feed(src, parts[1:], start=1)
-    jobs._await(jobs.start_bank_balance(spark, src, out, cp, available_now=True, max_files=1))
+    jobs.await_all(jobs.start_bank_balance(spark, src, out, cp, available_now=True, max_files=1))
     _same(jobs.read_balances(spark, out), bank.bank_balance(records))
     rejects = spark.read.parquet(f"{out}/rejects")
     assert rejects.count() == bank.transaction_rejects(records).count()
@@ -105,7 +105,7 @@ def test_word_history_stream_equals_batch(spark, small, tmp_path):
     lines = read_topic(spark, small, "text_lines")
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     feed(src, _splits(lines, [0.2, 0.5, 0.7]))
-    jobs._await(jobs.start_word_count_history(spark, src, out, cp, True, max_files=1))
+    jobs.await_all(jobs.start_word_count_history(spark, src, out, cp, True, max_files=1))
     got = spark.read.parquet(f"{out}/history").select(
         "partition", "offset", "position", "word", "count"
     )
@@ -116,7 +116,7 @@ def test_balance_history_stream_equals_batch(spark, small, tmp_path):
     records = read_topic(spark, small, "bank_transactions")
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     feed(src, _splits(records, [0.1, 0.4, 0.9]))
-    jobs._await(jobs.start_bank_balance_history(spark, src, out, cp, True, max_files=1))
+    jobs.await_all(jobs.start_bank_balance_history(spark, src, out, cp, True, max_files=1))
     got = spark.read.parquet(f"{out}/history").select(
         "partition", "offset", "key", "count", "balance", "time", "value"
     )
@@ -127,10 +127,10 @@ def test_color_streams_equal_batch(spark, small, tmp_path):
     votes = read_topic(spark, small, "color_votes")
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     feed(src, _splits(votes, [0.3, 0.6]))
-    jobs._await(jobs.start_user_color_stage(spark, src, out, cp, True, max_files=1))
-    jobs._await(jobs.start_color_counts(spark, out, cp, True))
-    jobs._await(jobs.start_color_changes(spark, out, cp, True))
-    jobs._await(jobs.start_color_history(spark, out, cp, True))
+    jobs.await_all(jobs.start_user_color_stage(spark, src, out, cp, True, max_files=1))
+    jobs.await_all(jobs.start_color_counts(spark, out, cp, True))
+    jobs.await_all(jobs.start_color_changes(spark, out, cp, True))
+    jobs.await_all(jobs.start_color_history(spark, out, cp, True))
     stage = spark.read.schema(jobs.STAGE_SCHEMA).parquet(f"{out}/stage")
     _same(stage, colors.user_color_stage(votes))
     _same(jobs.read_color_counts(spark, out), colors.favorite_color_counts(votes))
@@ -147,7 +147,7 @@ def test_enrichment_stream_equals_asof_batch(spark, small, tmp_path):
         early = df.where(F.col("ts") < F.lit(cut))
         late = df.where(F.col("ts") >= F.lit(cut))
         feed(str(tmp_path / name), [early.toPandas(), late.toPandas()])
-    jobs._await(
+    jobs.await_all(
         jobs.start_enrichment(
             spark, str(tmp_path / "buys"), str(tmp_path / "profiles"), out, cp, True, max_files=1
         )
@@ -174,7 +174,7 @@ def test_static_enrichment_stream_equals_snapshot(spark, small, tmp_path):
     feed(src, _splits(buys, [0.5]))
     purchases.current_profiles(profiles).write.parquet(f"{out}/profiles")
     snapshot = spark.read.parquet(f"{out}/profiles")
-    jobs._await(jobs.start_static_enrichment(spark, src, snapshot, out, cp, True, max_files=1))
+    jobs.await_all(jobs.start_static_enrichment(spark, src, snapshot, out, cp, True, max_files=1))
     want = (
         purchases.enrich_snapshot_left(buys, profiles)
         .select(F.lit("left").alias("output"), "*")
@@ -192,9 +192,9 @@ def test_word_history_with_state_table_across_restart(spark, small, tmp_path):
     parts = _splits(lines, [0.2, 0.5, 0.7])
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     feed(src, parts[:2], redeliver=False)
-    jobs._await(batches.start_word_history(spark, src, out, cp, True, max_files=1))
+    jobs.await_all(batches.start_word_history(spark, src, out, cp, True, max_files=1))
     feed(src, parts[2:], start=2)
-    jobs._await(batches.start_word_history(spark, src, out, cp, True, max_files=1))
+    jobs.await_all(batches.start_word_history(spark, src, out, cp, True, max_files=1))
     got = batches.read_batch_output(spark, f"{out}/history", stateful.WORD_HISTORY_SCHEMA)
     _same(got, words.word_count_history(lines))
     state = batches.read_latest_state(spark, f"{out}/state/words", batches.WORD_STATE)
@@ -205,7 +205,7 @@ def test_balance_history_with_state_table(spark, small, tmp_path):
     records = read_topic(spark, small, "bank_transactions")
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     feed(src, _splits(records, [0.3, 0.6]))
-    jobs._await(batches.start_balance_history(spark, src, out, cp, True, max_files=1))
+    jobs.await_all(batches.start_balance_history(spark, src, out, cp, True, max_files=1))
     schema = "partition int, offset bigint, " + jobs.BALANCE_SCHEMA
     _same(batches.read_batch_output(spark, f"{out}/history", schema),
           bank.bank_balance_history(records))
@@ -215,16 +215,16 @@ def test_color_history_with_state_tables(spark, small, tmp_path):
     votes = read_topic(spark, small, "color_votes")
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     feed(src, _splits(votes, [0.3, 0.6]))
-    jobs._await(jobs.start_user_color_stage(spark, src, out, cp, True, max_files=1))
-    jobs._await(batches.start_color_history(spark, f"{out}/stage", out, cp, True))
+    jobs.await_all(jobs.start_user_color_stage(spark, src, out, cp, True, max_files=1))
+    jobs.await_all(batches.start_color_history(spark, f"{out}/stage", out, cp, True))
     history = batches.read_batch_output(spark, f"{out}/history", stateful.COLOR_HISTORY_SCHEMA)
     _same(history, colors.favorite_color_changelog(votes))
     counts = batches.read_latest_state(spark, f"{out}/state/counts", batches.COUNT_STATE)
     _same(counts, colors.favorite_color_counts(votes))
 
     other = str(tmp_path / "out2")
-    jobs._await(jobs.start_color_changes(spark, out, cp, True))
-    jobs._await(batches.start_color_count_history(spark, f"{out}/changes", other, cp, True))
+    jobs.await_all(jobs.start_color_changes(spark, out, cp, True))
+    jobs.await_all(batches.start_color_count_history(spark, f"{out}/changes", other, cp, True))
     history = batches.read_batch_output(spark, f"{other}/history", stateful.COLOR_HISTORY_SCHEMA)
     _same(history, colors.favorite_color_changelog(votes))
 
@@ -238,7 +238,7 @@ def test_enrichment_with_state_table(spark, small, tmp_path):
         early = df.where(F.col("ts") < F.lit(cut))
         late = df.where(F.col("ts") >= F.lit(cut))
         feed(str(tmp_path / name), [early.toPandas(), late.toPandas()])
-    jobs._await(batches.start_enrichment(
+    jobs.await_all(batches.start_enrichment(
         spark, str(tmp_path / "buys"), str(tmp_path / "profiles"), out, cp, True, max_files=1
     ))
     got = batches.read_batch_output(
