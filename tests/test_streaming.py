@@ -252,3 +252,40 @@ def test_enrichment_with_state_table(spark, small, tmp_path):
     _same(got, want)
     state = batches.read_latest_state(spark, f"{out}/state/profiles", batches.PROFILE_STATE)
     _same(state, purchases.current_profiles(profiles))
+
+
+def test_batch_failing_after_its_write_is_neither_lost_nor_doubled(spark, small, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    records = read_topic(spark, small, "bank_transactions")
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    feed(src, _splits(records, [0.3, 0.6]), redeliver=False)
+    table = f"{out}/balances"
+    write = upsert_batches(table)
+    failed = []
+
+    def write_then_fail_once(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated failure after the batch was written")
+
+    def start():
+        state = jobs._valid_transactions(
+            jobs.distinct_records(jobs.read_records(spark, src, True, 1))
+        ).groupBy("key").agg(
+            F.count(F.lit(1)).alias("count"),
+            F.sum("amount").alias("balance"),
+            F.max("time").alias("max_time"),
+        )
+        return (
+            bank.format_balances(state).writeStream.outputMode("update")
+            .option("checkpointLocation", cp).foreachBatch(write_then_fail_once)
+            .trigger(availableNow=True).start()
+        )
+
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    assert failed == [1]
+    start().awaitTermination()
+    _same(jobs.read_balances(spark, out), bank.bank_balance(records))
