@@ -80,8 +80,13 @@ def transaction_reject_reason(key: Column, value: Column, parsed: Column, time:
 
 
 def instant_text(ts: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SS.mmmZ`` in UTC, ``.mmm`` left out when it is zero."""
-    return F.regexp_replace(F.date_format(ts, _MILLIS_FORMAT), r"\.000Z\z", "Z")
+    """``YYYY-MM-DDTHH:MM:SS.mmmZ`` in UTC, ``.mmm`` left out when it is zero.
+
+    The instant is turned into its UTC wall time first, so the text does not
+    depend on the session time zone.
+    """
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.regexp_replace(F.date_format(utc, _MILLIS_FORMAT), r"\.000Z\z", "Z")
 
 
 def floor_epoch(ts: Column) -> Column:

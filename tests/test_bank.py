@@ -106,3 +106,14 @@ def test_upsert_equals_full_balance(spark, data_root):
     df = bank.read_topic(spark, f"{data_root}/sf0.001", "bank_transactions")
     full = sorted(tuple(r) for r in bank.bank_balance(df).collect())
     assert sorted(tuple(r) for r in bank.bank_balance_upsert(df).collect()) == full
+
+
+def test_time_text_does_not_depend_on_session_zone(spark):
+    df = records(spark, BALANCE_ROWS)
+    utc = {r.offset: r.value for r in bank.bank_balance_history(df).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = {r.offset: r.value for r in bank.bank_balance_history(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc == EXPECTED_HISTORY
