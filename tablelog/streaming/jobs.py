@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tablelog.functions.enrich import enriched_value
 from tablelog.functions.text import line_tokens
-from tablelog.plans import bank, colors, purchases
+from tablelog.plans import bank, colors, purchases, words
 from tablelog.session import run_folder
 from tablelog.sources.records import distinct_records, read_records, read_topic
 from tablelog.streaming import batches, stateful
@@ -436,3 +436,28 @@ def run_purchase_enrichment_static_stream(spark: SparkSession, base_dir: str) ->
     buys = _topic(spark, base_dir, "user_purchases")
     await_all(start_static_enrichment(spark, buys, snapshot, out, cp, True))
     return read_static_enrichment(spark, out)
+
+
+# Reference SQL (DuckDB) for the final output of each streaming job: the same
+# result as the batch job over all records.
+def _both_outputs_sql(left: str, inner: str) -> str:
+    return (
+        f"SELECT 'left' AS output, * FROM ({left}) "
+        f"UNION ALL SELECT 'inner' AS output, * FROM ({inner})"
+    )
+
+
+WORD_COUNT_STREAM_SQL = words.WORD_COUNT_SQL
+WORD_COUNT_STREAM_HISTORY_SQL = words.WORD_COUNT_HISTORY_SQL
+BANK_BALANCE_STREAM_SQL = bank.BANK_BALANCE_SQL
+BANK_BALANCE_HISTORY_STREAM_SQL = bank.BANK_BALANCE_HISTORY_SQL
+USER_COLOR_STAGE_STREAM_SQL = colors.USER_COLOR_STAGE_SQL
+FAVORITE_COLOR_STREAM_SQL = colors.FAVORITE_COLOR_COUNTS_SQL
+FAVORITE_COLOR_CHANGELOG_STREAM_SQL = colors.FAVORITE_COLOR_CHANGELOG_SQL
+PURCHASE_ENRICHMENT_STREAM_SQL = _both_outputs_sql(
+    purchases.PURCHASE_ENRICHMENT_ASOF_LEFT_SQL, purchases.PURCHASE_ENRICHMENT_ASOF_INNER_SQL
+)
+PURCHASE_ENRICHMENT_STATIC_STREAM_SQL = _both_outputs_sql(
+    purchases.PURCHASE_ENRICHMENT_SNAPSHOT_LEFT_SQL,
+    purchases.PURCHASE_ENRICHMENT_SNAPSHOT_INNER_SQL,
+)

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tablelog.plans import bank, colors, purchases, topics, words
+from tablelog.streaming import jobs
 from tests.compare import duckdb_frame, frames_equal
 
 CASES = [
@@ -49,6 +50,18 @@ CASES = [
     (topics.run_records_per_key, topics.RECORDS_PER_KEY_SQL),
 ]
 
+STREAM_CASES = [
+    (jobs.run_word_count_stream, jobs.WORD_COUNT_STREAM_SQL),
+    (jobs.run_word_count_stream_history, jobs.WORD_COUNT_STREAM_HISTORY_SQL),
+    (jobs.run_bank_balance_stream, jobs.BANK_BALANCE_STREAM_SQL),
+    (jobs.run_bank_balance_history_stream, jobs.BANK_BALANCE_HISTORY_STREAM_SQL),
+    (jobs.run_user_color_stage_stream, jobs.USER_COLOR_STAGE_STREAM_SQL),
+    (jobs.run_favorite_color_stream, jobs.FAVORITE_COLOR_STREAM_SQL),
+    (jobs.run_favorite_color_changelog_stream, jobs.FAVORITE_COLOR_CHANGELOG_STREAM_SQL),
+    (jobs.run_purchase_enrichment_stream, jobs.PURCHASE_ENRICHMENT_STREAM_SQL),
+    (jobs.run_purchase_enrichment_static_stream, jobs.PURCHASE_ENRICHMENT_STATIC_STREAM_SQL),
+]
+
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
@@ -58,3 +71,10 @@ def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
         pytest.skip(f"no {folder} tables")
     ok, diff = frames_equal(query(spark, base).toPandas(), duckdb_frame(base, sql))
     assert ok, diff
+
+
+@pytest.mark.parametrize("query,sql", STREAM_CASES, ids=[q.__name__ for q, _ in STREAM_CASES])
+def test_stream_final_output_matches_reference_sql(spark, data_root, query, sql):
+    base = os.path.join(data_root, "odd")
+    ok, diff = frames_equal(query(spark, base).toPandas(), duckdb_frame(base, sql))
+    assert ok, diff
