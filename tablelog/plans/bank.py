@@ -60,17 +60,16 @@ def ingest_transactions(records: DataFrame) -> DataFrame:
     j = F.col("_json")
     time = instant_value(time_text(j))
     typed = F.struct(
-        F.col("partition").alias("partition"),
-        F.col("offset").alias("offset"),
-        F.col("ts").alias("ts"),
-        F.col("key").alias("key"),
-        F.col("value").alias("value"),
         name_value(j).alias("name"),
         amount_value(j).alias("amount"),
         time.alias("time"),
         transaction_reject_reason(F.col("key"), F.col("value"), j, time).alias("reason"),
     )
-    return parsed.select(F.inline(F.array(typed)))
+    # The record columns pass through the generator unchanged, which keeps the
+    # scan's hash partitioning on (partition, offset) for the dedup after it.
+    return parsed.select(
+        "partition", "offset", "ts", "key", "value", F.inline(F.array(typed))
+    )
 
 
 def _valid(records: DataFrame) -> DataFrame:

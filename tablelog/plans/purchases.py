@@ -71,7 +71,8 @@ def live_purchases(purchases: DataFrame) -> DataFrame:
     return distinct_records(
         purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
             "partition", "offset", "ts", "key", "value"
-        )
+        ),
+        shuffle_first=True,
     )
 
 

@@ -39,7 +39,8 @@ def _from(df: DataFrame, cutoff: str) -> DataFrame:
 def line_tokens(lines: DataFrame) -> DataFrame:
     """One row per token: ``partition, offset, position, token``."""
     records = distinct_records(
-        lines.where(F.col("value").isNotNull()).select("partition", "offset", "value")
+        lines.where(F.col("value").isNotNull()).select("partition", "offset", "value"),
+        shuffle_first=True,
     )
     return records.select(
         "partition", "offset", F.posexplode(tokenize(F.col("value"))).alias("position", "token")
@@ -62,7 +63,8 @@ def word_count(lines: DataFrame) -> DataFrame:
     per task.
     """
     records = distinct_records(
-        lines.where(F.col("value").isNotNull()).select("partition", "offset", "value")
+        lines.where(F.col("value").isNotNull()).select("partition", "offset", "value"),
+        shuffle_first=True,
     )
     words = records.select(F.explode(tokenize(F.col("value"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))

@@ -73,19 +73,27 @@ def read_topic(
     )
 
 
-def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID) -> DataFrame:
+def distinct_records(
+    df: DataFrame, id_cols: Iterable[str] = RECORD_ID, shuffle_first: bool = False
+) -> DataFrame:
     """One row per record identity ``id_cols``.
 
     Repeated records are identical in every column, so in a batch plan this is
-    a ``distinct`` over the (already projected) columns: a hash aggregate that
-    is combined map-side, where dropping duplicates on a subset would carry
-    the other columns through a sort-based ``first``.  In a streaming plan it
-    is Spark's streaming dedup on ``id_cols``, which keeps only the seen
-    identities in the state store, so a re-delivered row is dropped in any
-    later batch as well.
+    a ``distinct`` over the (already projected) columns: a hash aggregate,
+    where dropping duplicates on a subset would carry the other columns
+    through a sort-based ``first``.  Narrow rows are combined map-side before
+    the shuffle.  Rows carrying long texts pass ``shuffle_first``: they are
+    hash-partitioned on the identity first and deduplicated after the
+    exchange, so no task builds a map-side hash table of whole texts for
+    copies that are rare.  In a streaming plan it is Spark's streaming dedup
+    on ``id_cols``, which keeps only the seen identities in the state store,
+    so a re-delivered row is dropped in any later batch as well.
     """
+    ids = list(id_cols)
     if df.isStreaming:
-        return df.dropDuplicates(list(id_cols))
+        return df.dropDuplicates(ids)
+    if shuffle_first:
+        df = df.repartition(*ids)
     return df.distinct()
 
 
