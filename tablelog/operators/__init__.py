@@ -7,6 +7,7 @@ from tablelog.operators.aggregates import (
     regroup_deltas,
     table_count_changelog,
 )
+from tablelog.operators.ingest import ingest_json
 from tablelog.operators.joins import (
     asof_join,
     asof_left_join,
@@ -27,6 +28,7 @@ __all__ = [
     "count_table_groups",
     "filter_records",
     "flat_map_values",
+    "ingest_json",
     "latest_by_key",
     "lookup_join",
     "lookup_left_join",

@@ -20,9 +20,31 @@ def count_by_key(df: DataFrame, key: str, name: str = "count") -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def aggregate_by_key(df: DataFrame, key: str, aggs: Sequence[Column]) -> DataFrame:
-    """Fold every record of a key into one row (``count``, ``sum``, ``max``...)."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+def aggregate_by_key(
+    df: DataFrame,
+    key: str,
+    aggs: Sequence[Column],
+    initial: dict[str, tuple[str, Column]] | None = None,
+) -> DataFrame:
+    """Fold every record of a key into one row (``count``, ``sum``, ``max``...).
+
+    ``initial`` applies a fold's starting value once, after the aggregate:
+    ``{"time": ("greatest", epoch)}`` or ``{"balance": ("add", F.lit(100))}``.
+    Starting values combine this way only for associative folds such as
+    count, sum, min and max, which is also what lets Spark pre-aggregate
+    map-side.
+    """
+    out = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    for name, (how, value) in (initial or {}).items():
+        if how == "add":
+            out = out.withColumn(name, F.col(name) + value)
+        elif how == "greatest":
+            out = out.withColumn(name, F.greatest(F.col(name), value))
+        elif how == "least":
+            out = out.withColumn(name, F.least(F.col(name), value))
+        else:
+            raise ValueError(f"unknown combination {how!r}")
+    return out
 
 
 def regroup_deltas(

@@ -30,7 +30,7 @@ from tablelog.streaming.sinks import (
     fan_out_batches,
     read_batches,
     read_upserted,
-    upsert_batches,
+    write_changelog,
 )
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
@@ -59,13 +59,20 @@ def _append(df: DataFrame, path: str, checkpoint: str, available_now: bool, name
 
 
 def _upsert(df: DataFrame, table_dir: str, checkpoint: str, available_now: bool, name: str):
-    writer = (
-        df.writeStream.queryName(name)
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_batches(table_dir))
-    )
-    return _trigger(writer, available_now).start()
+    return write_changelog(df, table_dir, checkpoint, available_now, name)
+
+
+def stream_aggregate(
+    records: DataFrame, key: str, aggs, table_dir: str, checkpoint: str, available_now=False
+):
+    """Keep ``groupBy(key).agg(*aggs)`` over a stream, upserted per trigger.
+
+    Records with a null key are skipped, as a keyed aggregate skips them.
+    Returns the started query; :func:`tablelog.streaming.sinks.read_upserted`
+    reads the current table.
+    """
+    state = records.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    return write_changelog(state, table_dir, checkpoint, available_now)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

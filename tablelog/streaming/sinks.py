@@ -73,3 +73,52 @@ def read_upserted(spark: SparkSession, table_dir: str, schema: str, key: list[st
         F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in payload])).alias("_last")
     )
     return latest.select(*key, *[F.col(f"_last.{c}").alias(c) for c in payload])
+
+
+def write_changelog(
+    df: DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    available_now: bool = False,
+    name: str | None = None,
+):
+    """Start writing a streaming aggregate's updates as keyed upserts.
+
+    ``update`` mode emits the changed rows of each trigger; they land in the
+    batch's own folder (see :func:`upsert_batches`), and :func:`read_upserted`
+    gives the current table.  Returns the started query.
+    """
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.foreachBatch(upsert_batches(table_dir))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def stage_through(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    schema: str,
+    available_now: bool = False,
+    partition_by: list[str] | None = None,
+):
+    """Persist a cleaned stream to a log folder and read it back as a stream.
+
+    The file sink commits each micro-batch atomically, so the second stage
+    reads whole batches exactly once.  Returns ``(query, staged_stream)``.
+    """
+    writer = (
+        df.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    return query, df.sparkSession.readStream.schema(schema).parquet(path)

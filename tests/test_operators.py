@@ -61,3 +61,43 @@ def test_long_bytes_are_big_endian(spark):
         (-1).to_bytes(8, "big", signed=True),
         (258).to_bytes(8, "big", signed=True),
     ]
+
+
+def test_ingest_json_types_fields_and_gives_reasons(spark):
+    from tablelog.operators import ingest_json
+
+    # Made-up JSON records, some of them deliberately broken.
+    rows = [
+        (1, '{"n": 3, "s": "x", "extra": [1]}'),
+        (2, '{"s": "y"}'),
+        (3, '{"n": null, "s": "z"}'),
+        (4, "[1, 2]"),
+        (5, '{"n": 1'),
+        (6, None),
+        (7, '{"n": "7", "s": 5}'),
+    ]
+    df = spark.createDataFrame(rows, "id int, value string")
+    out = ingest_json(df, {"n": "bigint", "s": "string"}, required=["n"])
+    got = {r.id: (r.n, r.s, r.reason) for r in out.collect()}
+    assert got == {
+        1: (3, "x", None),
+        2: (None, "y", "missing n"),
+        3: (None, "z", None),
+        4: (None, None, "not a JSON object"),
+        5: (None, None, "not a JSON object"),
+        6: (None, None, "null value"),
+        7: (7, "5", None),
+    }
+
+
+def test_aggregate_by_key_applies_the_initial_value_once(spark):
+    from tablelog.operators import aggregate_by_key
+
+    df = spark.createDataFrame([("a", 5), ("a", -9), ("b", 2), (None, 1)], "k string, v int")
+    out = aggregate_by_key(
+        df,
+        "k",
+        [F.sum("v").alias("total"), F.max("v").alias("top")],
+        initial={"total": ("add", F.lit(100)), "top": ("greatest", F.lit(3))},
+    )
+    assert sorted(map(tuple, out.collect())) == [("a", 96, 5), ("b", 102, 3)]

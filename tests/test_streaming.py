@@ -289,3 +289,26 @@ def test_batch_failing_after_its_write_is_neither_lost_nor_doubled(spark, small,
     assert failed == [1]
     start().awaitTermination()
     _same(jobs.read_balances(spark, out), bank.bank_balance(records))
+
+
+def test_generic_stream_aggregate_and_stage_through(spark, small, tmp_path):
+    from tablelog.streaming.sinks import read_upserted, stage_through
+
+    records = read_topic(spark, small, "user_purchases")
+    src, cp = str(tmp_path / "src"), str(tmp_path / "cp")
+    feed(src, _splits(records, [0.5]))
+    stream = jobs.distinct_records(jobs.read_records(spark, src, True, 1)).where(
+        F.col("value").isNotNull()
+    )
+    query, staged = stage_through(
+        stream, str(tmp_path / "stage"), f"{cp}/stage", "partition int, offset bigint, "
+        "ts timestamp, key string, value string", available_now=True,
+    )
+    query.awaitTermination()
+    counted = jobs.stream_aggregate(
+        staged, "key", [F.count(F.lit(1)).alias("purchases")], str(tmp_path / "counts"),
+        f"{cp}/counts", available_now=True,
+    )
+    counted.awaitTermination()
+    got = read_upserted(spark, str(tmp_path / "counts"), "key string, purchases bigint", ["key"])
+    _same(got, purchases.purchase_count_by_user(records))
