@@ -359,3 +359,27 @@ BANK_BALANCE_HISTORY_SQL = _balance_sql(
                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))""",
     extra='"partition", "offset",',
 )
+
+
+STATE_SCHEMA = "key string, count bigint, balance bigint, max_time timestamp"
+
+
+def write_balance_batch(records: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Merge one batch of transactions into the balance table at ``table_dir``.
+
+    The batch's per-key count, sum and latest time go to the batch's own
+    folder, replaced if the same batch is written again: a rerun of a batch
+    leaves the table unchanged.
+    """
+    balance_state(records).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+
+def read_balance_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Balances over all written batches: counts and amounts added, latest time kept."""
+    batches = spark.read.schema(f"{STATE_SCHEMA}, batch_id bigint").parquet(table_dir)
+    merged = batches.groupBy("key").agg(
+        F.sum("count").alias("count"),
+        F.sum("balance").alias("balance"),
+        F.max("max_time").alias("max_time"),
+    )
+    return format_balances(merged)

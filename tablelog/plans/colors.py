@@ -344,3 +344,31 @@ SELECT "partition", "offset", color,
 FROM (SELECT "partition", "offset", ts, color, sum(delta) AS net
       FROM ({_deltas_sql()}) GROUP BY ALL)
 """
+
+
+def write_vote_batch(records: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Merge one batch of votes into the user-to-color table at ``table_dir``.
+
+    The batch's last valid vote per user goes to ``users/batch_id=N`` and the
+    colors it voted for to ``colors/batch_id=N``; writing the same batch again
+    replaces both, so a rerun leaves the tables unchanged.
+    """
+    votes = valid_votes(records)
+    current_user_colors(votes).write.mode("overwrite").parquet(
+        f"{table_dir}/users/batch_id={batch_id}"
+    )
+    votes.select("color").distinct().write.mode("overwrite").parquet(
+        f"{table_dir}/colors/batch_id={batch_id}"
+    )
+
+
+def read_color_tables(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(users, counts)`` after all written batches: each user's color from
+    the latest batch that has a vote of theirs, and users per color (0 kept)."""
+    schema = "user string, color string, partition int, offset bigint, ts timestamp"
+    users = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{table_dir}/users")
+    current = latest_by_key(users, "user", ["batch_id", *LOG_ORDER], value="color").select(
+        "user", "color", "partition", "offset", "ts"
+    )
+    seen = spark.read.schema("color string, batch_id bigint").parquet(f"{table_dir}/colors")
+    return current, count_table_groups(current, "color", seen)

@@ -278,3 +278,47 @@ PURCHASE_ENRICHMENT_SNAPSHOT_LEFT_SQL = _snapshot_sql("LEFT")
 PURCHASE_ENRICHMENT_SNAPSHOT_INNER_SQL = _snapshot_sql("INNER")
 PURCHASE_ENRICHMENT_ASOF_LEFT_SQL = _asof_sql(inner=False)
 PURCHASE_ENRICHMENT_ASOF_INNER_SQL = _asof_sql(inner=True)
+
+
+def write_profile_batch(profiles: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Merge one batch of profile changes into the profile table at ``table_dir``.
+
+    The batch's last record per user - a delete included - goes to the batch's
+    own folder, replaced if the same batch is written again.
+    """
+    changes = latest_by_key(profile_changes(profiles), "key", LOG_ORDER, keep_deletes=True)
+    changes.select(*PROFILE_COLUMNS).write.mode("overwrite").parquet(
+        f"{table_dir}/batch_id={batch_id}"
+    )
+
+
+def read_profile_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current profiles: per user the change of the latest batch, deletes dropped."""
+    schema = "key string, value string, partition int, offset bigint, ts timestamp"
+    batches = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_dir)
+    latest = latest_by_key(batches, "key", ["batch_id", *LOG_ORDER])
+    return latest.select(*PROFILE_COLUMNS)
+
+
+def write_snapshot_enrichment(purchases: DataFrame, profiles: DataFrame, output_dir: str) -> None:
+    """The snapshot job: load the profile table whole, then enrich against it.
+
+    The current profiles are written first and read back, so the lookup uses
+    one fixed table; both outputs are written as keyed logs.
+    """
+    current_profiles(profiles).write.mode("overwrite").parquet(f"{output_dir}/profiles")
+    table = purchases.sparkSession.read.parquet(f"{output_dir}/profiles")
+    table = table.select("key", F.col("value").alias("_profile"))
+    joined = live_purchases(purchases).join(table, on="key", how="left").select(
+        "partition",
+        "offset",
+        "key",
+        enriched_value(F.col("value"), F.col("_profile"), F.col("_profile").isNotNull()).alias(
+            "value"
+        ),
+        F.col("_profile").isNotNull().alias("matched"),
+    )
+    joined.drop("matched").write.mode("overwrite").parquet(f"{output_dir}/enriched_left")
+    joined.where(F.col("matched")).drop("matched").write.mode("overwrite").parquet(
+        f"{output_dir}/enriched_inner"
+    )

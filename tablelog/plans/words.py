@@ -219,3 +219,18 @@ FROM ({_word_count_sql(f"ts < {CUTOFF_SQL}")}
       UNION ALL {_word_count_sql(f"ts >= {CUTOFF_SQL}")})
 GROUP BY word
 """
+
+
+def write_count_batch(lines: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Merge one batch of lines into the word count table at ``table_dir``.
+
+    The batch's counts go to the batch's own folder, replaced if the same batch
+    is written again, so a rerun leaves the table unchanged.
+    """
+    word_count(lines).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+
+def read_count_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The word count table: counts of all written batches added up."""
+    batches = spark.read.schema("word string, count bigint, batch_id bigint").parquet(table_dir)
+    return batches.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
