@@ -75,6 +75,33 @@ def stream_aggregate(
     return write_changelog(state, table_dir, checkpoint, available_now)
 
 
+def stream_running_aggregate(
+    records: DataFrame,
+    key: str,
+    order: list[str],
+    aggs: dict[str, tuple[str, str | None]],
+    keep: list[str],
+) -> DataFrame:
+    """Every intermediate aggregate value of a stream: one output row per record.
+
+    ``aggs`` maps an output column to ``(kind, input column)`` with kinds
+    ``count``, ``sum`` (integers) and ``max``.  Per key, the rows of each
+    micro-batch are applied in ``order`` after the totals kept in the state
+    store, so the output does not depend on batch boundaries as long as a
+    key's records arrive in order.  The result is append-only.
+    """
+    types = dict(records.dtypes)
+    out_fields, state_fields = [f"{c} {types[c]}" for c in keep], []
+    for name, (kind, col) in aggs.items():
+        kind_type = "bigint" if kind in ("count", "sum") else types[col]
+        out_fields.append(f"{name} {kind_type}")
+        state_fields.append(f"{name} {kind_type}")
+    fn = stateful.running_aggregate_state(aggs, order, keep)
+    return records.where(F.col(key).isNotNull()).groupBy(key).applyInPandasWithState(
+        fn, ", ".join(out_fields), ", ".join(state_fields), "append", NO_TIMEOUT
+    )
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query has stopped (an ``availableNow`` run has drained)."""
     for q in queries:
@@ -135,9 +162,12 @@ def start_word_count_history(spark, source, out_dir, checkpoint_dir, available_n
         "partition", "offset", "ts",
         F.posexplode(line_tokens(F.col("value"))).alias("position", "word"),
     )
-    history = tokens.groupBy("word").applyInPandasWithState(
-        stateful.word_history, stateful.WORD_HISTORY_SCHEMA, stateful.WORD_STATE_SCHEMA,
-        "append", NO_TIMEOUT,
+    history = stream_running_aggregate(
+        tokens,
+        "word",
+        ["ts", "partition", "offset", "position"],
+        {"count": ("count", None)},
+        keep=["partition", "offset", "position", "word"],
     )
     return [_append(history, f"{out_dir}/history", f"{checkpoint_dir}/history",
                     available_now, "word_count_history")]
@@ -192,9 +222,12 @@ def start_bank_balance_history(spark, source, out_dir, checkpoint_dir, available
     valid = _valid_transactions(records).select(
         "partition", "offset", "ts", "key", "amount", "time"
     )
-    running = valid.groupBy("key").applyInPandasWithState(
-        stateful.balance_history, stateful.BALANCE_HISTORY_SCHEMA, stateful.BALANCE_STATE_SCHEMA,
-        "append", NO_TIMEOUT,
+    running = stream_running_aggregate(
+        valid,
+        "key",
+        ["ts", "partition", "offset"],
+        {"count": ("count", None), "balance": ("sum", "amount"), "max_time": ("max", "time")},
+        keep=["partition", "offset", "key"],
     )
     history = bank.format_balance_rows(
         running, F.col("count"), F.col("balance"), F.col("max_time")

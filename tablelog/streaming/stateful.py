@@ -17,12 +17,6 @@ import numpy as np
 import pandas as pd
 
 WORD_HISTORY_SCHEMA = "partition int, offset bigint, position int, word string, count bigint"
-WORD_STATE_SCHEMA = "count bigint"
-
-BALANCE_HISTORY_SCHEMA = (
-    "partition int, offset bigint, key string, count bigint, balance bigint, max_time timestamp"
-)
-BALANCE_STATE_SCHEMA = "count bigint, balance bigint, max_time timestamp"
 
 VOTE_DELTA_SCHEMA = "partition int, offset bigint, ts timestamp, color string, delta int"
 USER_STATE_SCHEMA = "color string, ts_us bigint, partition int, offset bigint"
@@ -46,49 +40,50 @@ def _sorted(pdfs: Iterator[pd.DataFrame], order: list[str]) -> dict[str, np.ndar
     return {c: v[idx] for c, v in cols.items()}
 
 
-def word_history(key, pdfs, state):
-    """Running count of one word: the count after each of its tokens."""
-    rows = _sorted(pdfs, ["ts", "partition", "offset", "position"])
-    if rows is None:
-        return
-    start = state.get[0] if state.exists else 0
-    counts = start + np.arange(1, len(rows["offset"]) + 1, dtype="int64")
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame(
-        {
-            "partition": rows["partition"],
-            "offset": rows["offset"],
-            "position": rows["position"],
-            "word": rows["word"],
-            "count": counts,
-        }
-    )
-
+def running_aggregate_state(
+    aggs: dict[str, tuple[str, str | None]], order: list[str], keep: list[str]
+):
+    """A state function keeping running ``count``/``sum``/``max`` per key.
 
-def balance_history(key, pdfs, state):
-    """Running count, balance and latest time of one account."""
-    rows = _sorted(pdfs, ["ts", "partition", "offset"])
-    if rows is None:
-        return
-    count, balance, max_time = state.get if state.exists else (0, 0, None)
-    counts = count + np.arange(1, len(rows["offset"]) + 1, dtype="int64")
-    balances = balance + np.cumsum(rows["amount"].astype("int64"))
-    times = np.maximum.accumulate(rows["time"].astype("datetime64[us]"))
-    if max_time is not None:
-        times = np.maximum(times, np.datetime64(pd.Timestamp(max_time).tz_localize(None), "us"))
-    state.update(
-        (int(counts[-1]), int(balances[-1]), pd.Timestamp(times[-1]).to_pydatetime())
-    )
-    yield pd.DataFrame(
-        {
-            "partition": rows["partition"],
-            "offset": rows["offset"],
-            "key": rows["key"],
-            "count": counts,
-            "balance": balances,
-            "max_time": times,
-        }
-    )
+    ``aggs`` maps an output column to ``(kind, input column)``.  Each key's
+    rows of a batch are sorted by ``order``; every row gets the aggregates
+    over all of the key's rows so far, continued from the totals stored in
+    the state (one value per aggregate, in ``aggs`` order).  ``keep`` names the
+    input columns copied to the output.
+    """
+    names = list(aggs)
+
+    def fn(key, pdfs, state):
+        rows = _sorted(pdfs, order)
+        if rows is None:
+            return
+        n = len(rows[order[0]])
+        before = state.get if state.exists else (None,) * len(names)
+        out = {c: rows[c] for c in keep}
+        totals = []
+        for name, prev in zip(names, before):
+            kind, col = aggs[name]
+            if kind == "count":
+                values = (prev or 0) + np.arange(1, n + 1, dtype="int64")
+            elif kind == "sum":
+                values = (prev or 0) + np.cumsum(rows[col].astype("int64"))
+            else:
+                column = rows[col]
+                if column.dtype.kind == "M":
+                    column = column.astype("datetime64[us]")
+                values = np.maximum.accumulate(column)
+                if prev is not None:
+                    floor = np.datetime64(pd.Timestamp(prev).tz_localize(None), "us") \
+                        if column.dtype.kind == "M" else prev
+                    values = np.maximum(values, floor)
+            out[name] = values
+            last = values[-1]
+            totals.append(pd.Timestamp(last).to_pydatetime() if values.dtype.kind == "M"
+                          else last.item())
+        state.update(tuple(totals))
+        yield pd.DataFrame(out)
+
+    return fn
 
 
 def _vote_changes(rows: dict[str, np.ndarray], current, net: bool):
