@@ -101,3 +101,20 @@ def test_aggregate_by_key_applies_the_initial_value_once(spark):
         initial={"total": ("add", F.lit(100)), "top": ("greatest", F.lit(3))},
     )
     assert sorted(map(tuple, out.collect())) == [("a", 96, 5), ("b", 102, 3)]
+
+
+def test_export_json_and_write_records(spark, tmp_path):
+    from tablelog.sources.records import export_json, log_order_struct, read_records, write_records
+
+    df = records(spark, [(1, "Ann", "x"), (2, "Bob", None)])
+    exported = export_json(df.withColumn("n", F.col("offset") * 10), "key", ["n", "value"])
+    assert sorted(map(tuple, exported.collect())) == [
+        ("Ann", '{"n":10,"value":"x"}'),
+        ("Bob", '{"n":20}'),
+    ]
+    path = str(tmp_path / "log")
+    write_records(df, path)
+    write_records(df.limit(1), path, mode="append")
+    assert read_records(spark, path).count() == 3
+    last = df.select(F.max(log_order_struct("ts", "partition", "offset")).alias("m")).first().m
+    assert last.offset == 2
