@@ -15,12 +15,13 @@ first order column), and work in three steps:
 3. that carry-in is joined back on ``(key, bucket)`` and combined with the
    in-bucket result.
 
-Rows equal in every column are one record: repeated records of a dump are
-identical, so they share key and bucket, land in the same task and are dropped
-there by a ``distinct`` that needs no shuffle of its own.  Grouping on every
-column also keeps the row branch and the totals branch reading the very same
-shuffle, which adaptive execution then runs once and reuses.  Within a key the
-``order`` columns must be unique, so no two distinct records are equal.
+Rows equal in every column count once: a ``distinct`` after the shuffle drops
+them without a shuffle of its own.  Callers drop repeated records before
+calling (``distinct_records``, combined map-side), so that a pile of copies
+of one record never reaches a single task; the ``distinct`` here is then a
+safety net, and - grouping on every column - it also keeps the row branch and
+the totals branch reading the very same shuffle, which adaptive execution runs
+once and reuses.  Within a key the ``order`` columns must be unique.
 """
 
 from __future__ import annotations

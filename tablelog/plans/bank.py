@@ -188,9 +188,9 @@ def bank_balance_history(
     ``initial`` (``key, count, balance, max_time``) continues from an earlier
     state: each account gets one carry-in row before all records.
     """
-    valid = _valid(records).select(
-        "partition", "offset", "ts", "key", "amount", "time", F.lit(1).cast("bigint").alias("_n")
-    )
+    valid = distinct_records(
+        _valid(records).select("partition", "offset", "ts", "key", "amount", "time")
+    ).select("*", F.lit(1).cast("bigint").alias("_n"))
     if initial is not None:
         valid = valid.unionByName(
             initial.select(

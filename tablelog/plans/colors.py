@@ -104,6 +104,8 @@ def color_vote_deltas(
 
 
 def _deltas(votes: DataFrame, bucket_seconds: int, initial_users: DataFrame | None = None):
+    # Copies of a vote are dropped map-side before the shuffle by user.
+    votes = distinct_records(votes)
     if initial_users is not None:
         votes = votes.unionByName(
             initial_users.select(

@@ -71,8 +71,7 @@ def live_purchases(purchases: DataFrame) -> DataFrame:
     return distinct_records(
         purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
             "partition", "offset", "ts", "key", "value"
-        ),
-        shuffle_first=True,
+        )
     )
 
 
@@ -118,10 +117,9 @@ def enrich_asof(
     of its users gets a carry-in profile record ahead of all others.
     ``with_match`` adds the ``matched`` flag, so one result feeds both forms.
     """
-    live = purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-        "partition", "offset", "ts", "key", "value"
-    )
-    changes = profile_changes(profiles)
+    live = live_purchases(purchases)
+    # Copies of a record are dropped map-side before the shuffle by user.
+    changes = distinct_records(profile_changes(profiles))
     if initial is not None:
         changes = changes.unionByName(
             initial.select(

@@ -32,7 +32,7 @@ def all_records(spark: SparkSession, base_dir: str, streaming: bool = False) ->
 def topic_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset), columns exactly as read."""
     return distinct_records(
-        records.select(*LANDING_COLUMNS), ["topic", "partition", "offset"], shuffle_first=True
+        records.select(*LANDING_COLUMNS), ["topic", "partition", "offset"]
     )
 
 

@@ -20,7 +20,7 @@ from tablelog.operators.scans import (
     running_aggregate,
     time_bucket,
 )
-from tablelog.sources.records import distinct_records, read_topic, spread_records
+from tablelog.sources.records import distinct_records, read_topic
 
 TOPIC = "text_lines"
 
@@ -39,8 +39,7 @@ def _from(df: DataFrame, cutoff: str) -> DataFrame:
 def line_tokens(lines: DataFrame) -> DataFrame:
     """One row per token: ``partition, offset, position, token``."""
     records = distinct_records(
-        lines.where(F.col("value").isNotNull()).select("partition", "offset", "value"),
-        shuffle_first=True,
+        lines.where(F.col("value").isNotNull()).select("partition", "offset", "value")
     )
     return records.select(
         "partition", "offset", F.posexplode(tokenize(F.col("value"))).alias("position", "token")
@@ -63,8 +62,7 @@ def word_count(lines: DataFrame) -> DataFrame:
     per task.
     """
     records = distinct_records(
-        lines.where(F.col("value").isNotNull()).select("partition", "offset", "value"),
-        shuffle_first=True,
+        lines.where(F.col("value").isNotNull()).select("partition", "offset", "value")
     )
     words = records.select(F.explode(tokenize(F.col("value"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -97,15 +95,19 @@ def word_count_history(
 ) -> DataFrame:
     """One row per token: ``partition, offset, position, word, count`` so far.
 
-    Tokens are shuffled once by (word, minute of ts); repeated records produce
-    identical token rows in the same task and are dropped there.  Earlier
-    minutes of the word add their totals (see :mod:`tablelog.operators.scans`),
-    so a very frequent word is not counted in one task.
+    Lines are deduplicated first (combined map-side, so even a pile of copies
+    of one line is never gathered in one task), then tokens are shuffled by
+    (word, minute of ts).  Earlier minutes of the word add their totals (see
+    :mod:`tablelog.operators.scans`), so a very frequent word is not counted in
+    one task.
 
     ``initial`` (``word, count``) continues counts from an earlier state: each
     word gets one carry-in row before all records, weighted by its count.
     """
-    tokens = spread_records(lines.where(F.col("value").isNotNull())).select(
+    records = distinct_records(
+        lines.where(F.col("value").isNotNull()).select("partition", "offset", "ts", "value")
+    )
+    tokens = records.select(
         "partition",
         "offset",
         "ts",

@@ -73,39 +73,32 @@ def read_topic(
     )
 
 
-def distinct_records(
-    df: DataFrame, id_cols: Iterable[str] = RECORD_ID, shuffle_first: bool = False
-) -> DataFrame:
+def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID) -> DataFrame:
     """One row per record identity ``id_cols``.
 
     Repeated records are identical in every column, so in a batch plan this is
     a ``distinct`` over the (already projected) columns: a hash aggregate,
     where dropping duplicates on a subset would carry the other columns
-    through a sort-based ``first``.  Narrow rows are combined map-side before
-    the shuffle.  Rows carrying long texts pass ``shuffle_first``: they are
-    hash-partitioned on the identity first and deduplicated after the
-    exchange, so no task builds a map-side hash table of whole texts for
-    copies that are rare.  In a streaming plan it is Spark's streaming dedup
-    on ``id_cols``, which keeps only the seen identities in the state store,
-    so a re-delivered row is dropped in any later batch as well.
+    through a sort-based ``first``.  It is combined map-side before the
+    shuffle, so even if most rows were copies of one record, each task sends
+    that record once and no reducer receives the pile of copies.  In a
+    streaming plan it is Spark's streaming dedup on ``id_cols``, which keeps
+    only the seen identities in the state store, so a re-delivered row is
+    dropped in any later batch as well.
     """
-    ids = list(id_cols)
     if df.isStreaming:
-        return df.dropDuplicates(ids)
-    if shuffle_first:
-        df = df.repartition(*ids)
+        return df.dropDuplicates(list(id_cols))
     return df.distinct()
 
 
 def spread_records(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Hash-distribute records by identity when the scan gives too few tasks.
+    """Spread records evenly when the scan gives too few tasks.
 
     A dump stored as a single Parquet row group is read by one task, and
-    per-row work such as JSON parsing or tokenizing would then run on one
-    core.  Hashing on (partition, offset) spreads the rows and also puts
-    repeated records together, so a later dedup on the identity needs no
-    shuffle of its own.  Large inputs already scan in many tasks and are
-    left as they are.
+    per-row work such as JSON parsing would then run on one core.  Rows are
+    dealt out round-robin, which splits even a pile of identical copies
+    evenly (hashing any column would keep copies together).  Large inputs
+    already scan in many tasks and are left as they are.
     """
     if df.isStreaming:
         return df
@@ -117,7 +110,7 @@ def spread_records(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
         return df
     if tasks >= target:
         return df
-    return df.repartition(target, *RECORD_ID)
+    return df.repartition(target)
 
 
 def log_order_struct(*cols: str | Column) -> Column:
