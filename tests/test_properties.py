@@ -49,3 +49,19 @@ def test_color_counts_sum_to_users_and_never_go_negative(spark, data_root):
     users = colors.current_user_colors(colors.valid_votes(votes)).count()
     assert sum(r["count"] for r in counts) == users
     assert colors.favorite_color_changelog(votes).where(F.col("count") < 0).count() == 0
+
+
+def _pile_of_copies(df, seed):
+    """A third of the rows are copies of one record, the rest reshuffled."""
+    n = df.count()
+    one = df.orderBy(F.rand(seed)).limit(1)
+    copies = one.select("*", F.explode(F.array_repeat(F.lit(0), n // 2)).alias("_copy"))
+    copies = copies.drop("_copy")
+    return df.unionByName(copies).repartition(5, F.rand(seed))
+
+
+@pytest.mark.parametrize("topic,query", CASES, ids=[q.__name__ for _, q in CASES])
+def test_result_ignores_a_pile_of_copies(spark, data_root, topic, query):
+    df = read_topic(spark, f"{data_root}/sf0.001", topic)
+    ok, diff = frames_equal(query(_pile_of_copies(df, 9)).toPandas(), query(df).toPandas())
+    assert ok, diff
