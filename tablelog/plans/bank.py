@@ -36,10 +36,16 @@ from tablelog.operators.scans import (
     running_aggregate,
     time_bucket,
 )
-from tablelog.sources.records import distinct_records, read_topic, spread_records
+from tablelog.sources.records import (
+    DEFAULT_CUTOFF,
+    arrived_before,
+    arrived_from,
+    distinct_records,
+    read_topic,
+    spread_records,
+)
 
 TOPIC = "bank_transactions"
-DEFAULT_CUTOFF = "2026-03-16T00:00:00Z"
 
 BALANCE_COLUMNS = ["key", "count", "balance", "time", "value"]
 
@@ -153,23 +159,18 @@ def merge_balances(existing: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _before(df: DataFrame, cutoff: str) -> DataFrame:
-    return df.where(F.col("ts") < F.to_timestamp(F.lit(cutoff)))
-
-
-def _from(df: DataFrame, cutoff: str) -> DataFrame:
-    return df.where(F.col("ts") >= F.to_timestamp(F.lit(cutoff)))
 
 
 def bank_balance_as_of(records: DataFrame, as_of: str = DEFAULT_CUTOFF) -> DataFrame:
     """Balances from the records that arrived strictly before ``as_of``."""
-    return bank_balance(_before(records, as_of))
+    return bank_balance(arrived_before(records, as_of))
 
 
 def bank_balance_upsert(records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The balance table built before ``cutoff`` with the later batch merged in."""
     merged = merge_balances(
-        balance_state(_before(records, cutoff)), balance_state(_from(records, cutoff))
+        balance_state(arrived_before(records, cutoff)),
+        balance_state(arrived_from(records, cutoff)),
     )
     return format_balances(merged)
 

@@ -23,10 +23,16 @@ from tablelog.operators.aggregates import (
 )
 from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, carry_ts, time_bucket
 from tablelog.operators.tables import latest_by_key
-from tablelog.sources.records import LOG_ORDER, distinct_records, read_topic
+from tablelog.sources.records import (
+    DEFAULT_CUTOFF,
+    LOG_ORDER,
+    arrived_before,
+    arrived_from,
+    distinct_records,
+    read_topic,
+)
 
 TOPIC = "color_votes"
-DEFAULT_CUTOFF = "2026-03-16T00:00:00Z"
 
 
 def parse_votes(records: DataFrame, allowed: tuple[str, ...] = DEFAULT_COLORS) -> DataFrame:
@@ -154,17 +160,11 @@ def changelog_from_votes(
     return history.select("partition", "offset", "color", "count")
 
 
-def _before(df: DataFrame, cutoff: str) -> DataFrame:
-    return df.where(F.col("ts") < F.to_timestamp(F.lit(cutoff)))
-
-
-def _from(df: DataFrame, cutoff: str) -> DataFrame:
-    return df.where(F.col("ts") >= F.to_timestamp(F.lit(cutoff)))
 
 
 def favorite_color_counts_as_of(records: DataFrame, as_of: str = DEFAULT_CUTOFF) -> DataFrame:
     """Counts as they stood at ``as_of`` (records strictly before it)."""
-    return favorite_color_counts(_before(records, as_of))
+    return favorite_color_counts(arrived_before(records, as_of))
 
 
 def apply_votes(
@@ -205,8 +205,8 @@ def favorite_color_upsert(
     records: DataFrame, cutoff: str = DEFAULT_CUTOFF, allowed: tuple[str, ...] = DEFAULT_COLORS
 ) -> DataFrame:
     """Counts after applying the votes from ``cutoff`` on to the state before it."""
-    before = valid_votes(_before(records, cutoff), allowed)
-    batch = valid_votes(_from(records, cutoff), allowed)
+    before = valid_votes(arrived_before(records, cutoff), allowed)
+    batch = valid_votes(arrived_from(records, cutoff), allowed)
     _, counts = apply_votes(
         current_user_colors(before), favorite_color_counts_from_votes(before), batch
     )

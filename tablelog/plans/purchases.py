@@ -26,22 +26,22 @@ from tablelog.operators.aggregates import count_by_key
 from tablelog.operators.joins import asof_left_join
 from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, carry_ts
 from tablelog.operators.tables import latest_by_key, upsert_latest
-from tablelog.sources.records import LOG_ORDER, distinct_records, read_topic
+from tablelog.sources.records import (
+    DEFAULT_CUTOFF,
+    LOG_ORDER,
+    arrived_before,
+    arrived_from,
+    distinct_records,
+    read_topic,
+)
 
 PROFILES = "user_profiles"
 PURCHASES = "user_purchases"
-DEFAULT_CUTOFF = "2026-03-16T00:00:00Z"
 
 PROFILE_COLUMNS = ["key", "value", "partition", "offset", "ts"]
 OUTPUT_COLUMNS = ["partition", "offset", "key", "value"]
 
 
-def _before(df: DataFrame, cutoff: str) -> DataFrame:
-    return df.where(F.col("ts") < F.to_timestamp(F.lit(cutoff)))
-
-
-def _from(df: DataFrame, cutoff: str) -> DataFrame:
-    return df.where(F.col("ts") >= F.to_timestamp(F.lit(cutoff)))
 
 
 def profile_changes(profiles: DataFrame) -> DataFrame:
@@ -56,13 +56,14 @@ def current_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def current_profiles_as_of(profiles: DataFrame, as_of: str = DEFAULT_CUTOFF) -> DataFrame:
-    return current_profiles(_before(profiles, as_of))
+    return current_profiles(arrived_before(profiles, as_of))
 
 
 def current_profiles_upsert(profiles: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The table before ``cutoff`` with the later changes (and deletes) merged in."""
-    existing = current_profiles(_before(profiles, cutoff))
-    merged = upsert_latest(existing, profile_changes(_from(profiles, cutoff)), "key", LOG_ORDER)
+    existing = current_profiles(arrived_before(profiles, cutoff))
+    batch = profile_changes(arrived_from(profiles, cutoff))
+    merged = upsert_latest(existing, batch, "key", LOG_ORDER)
     return merged.select(*PROFILE_COLUMNS)
 
 

@@ -20,20 +20,18 @@ from tablelog.operators.scans import (
     running_aggregate,
     time_bucket,
 )
-from tablelog.sources.records import distinct_records, read_topic
+from tablelog.sources.records import (
+    DEFAULT_CUTOFF,
+    arrived_before,
+    arrived_from,
+    distinct_records,
+    read_topic,
+)
 
 TOPIC = "text_lines"
 
-# Default stop point / cutoff for the as-of and upsert forms.
-DEFAULT_CUTOFF = "2026-03-16T00:00:00Z"
-
-
-def _before(df: DataFrame, cutoff: str) -> DataFrame:
-    return df.where(F.col("ts") < F.to_timestamp(F.lit(cutoff)))
 
 
-def _from(df: DataFrame, cutoff: str) -> DataFrame:
-    return df.where(F.col("ts") >= F.to_timestamp(F.lit(cutoff)))
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -80,12 +78,13 @@ def merge_counts(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
 def word_count_as_of(lines: DataFrame, as_of: str = DEFAULT_CUTOFF) -> DataFrame:
     """Counts over the records that arrived strictly before ``as_of``."""
-    return word_count(_before(lines, as_of))
+    return word_count(arrived_before(lines, as_of))
 
 
 def word_count_upsert(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The table built before ``cutoff`` with the later records merged into it."""
-    return merge_counts(word_count(_before(lines, cutoff)), word_count(_from(lines, cutoff)))
+    existing = word_count(arrived_before(lines, cutoff))
+    return merge_counts(existing, word_count(arrived_from(lines, cutoff)))
 
 
 def word_count_history(

@@ -31,6 +31,9 @@ TOPICS = ("text_lines", "color_votes", "bank_transactions", "user_profiles", "us
 RECORD_ID = ["partition", "offset"]
 LOG_ORDER = ["ts", "partition", "offset"]
 
+# Default stop point / cut-off of the as-of and upsert jobs (arrival time, UTC).
+DEFAULT_CUTOFF = "2026-03-16T00:00:00Z"
+
 
 def topic_path(base_dir: str, topic: str) -> str:
     """Location of one topic dump inside a folder of dumps."""
@@ -113,6 +116,16 @@ def spread_records(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
+def arrived_before(df: DataFrame, cutoff: str) -> DataFrame:
+    """Records appended strictly before ``cutoff`` (an ISO instant); pushed to the scan."""
+    return df.where(F.col("ts") < F.to_timestamp(F.lit(cutoff)))
+
+
+def arrived_from(df: DataFrame, cutoff: str) -> DataFrame:
+    """Records appended at or after ``cutoff``."""
+    return df.where(F.col("ts") >= F.to_timestamp(F.lit(cutoff)))
+
+
 def log_order_struct(*cols: str | Column) -> Column:
     """A struct that sorts like log order; ``max`` of it picks the latest record."""
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
