@@ -312,3 +312,12 @@ def test_generic_stream_aggregate_and_stage_through(spark, small, tmp_path):
     counted.awaitTermination()
     got = read_upserted(spark, str(tmp_path / "counts"), "key string, purchases bigint", ["key"])
     _same(got, purchases.purchase_count_by_user(records))
+
+
+def test_bounded_dedup_state_with_a_horizon(spark, small, tmp_path):
+    records = read_topic(spark, small, "bank_transactions")
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    feed(src, _splits(records, [0.3, 0.6]))
+    jobs.await_all(jobs.start_bank_balance(spark, src, out, cp, True, max_files=1,
+                                           dedup_horizon="1 day"))
+    _same(jobs.read_balances(spark, out), bank.bank_balance(records))
