@@ -95,12 +95,15 @@ def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID) -> DataF
 
 
 def spread_records(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Spread records evenly when the scan gives too few tasks.
+    """Spread records over the cores when the scan gives too few tasks.
 
     A dump stored as a single Parquet row group is read by one task, and
     per-row work such as JSON parsing would then run on one core.  Rows are
-    dealt out round-robin, which splits even a pile of identical copies
-    evenly (hashing any column would keep copies together).  Large inputs
+    hashed on (partition, offset), which needs no sort (a deterministic
+    round-robin would sort the whole input in that one task) and puts copies
+    of a record together, so the dedup after it needs no shuffle of its own.
+    Only inputs read by fewer tasks than there are cores are spread, so no
+    task receives more than the single scan task held anyway; large inputs
     already scan in many tasks and are left as they are.
     """
     if df.isStreaming:
@@ -113,7 +116,7 @@ def spread_records(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
         return df
     if tasks >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *RECORD_ID)
 
 
 def arrived_before(df: DataFrame, cutoff: str) -> DataFrame:
