@@ -137,9 +137,10 @@ def format_balance_rows(
 def bank_balance(records: DataFrame) -> DataFrame:
     """``key, count, balance, time, value`` per account key.
 
-    Plan: narrow typed rows are deduplicated on (partition, offset), then
-    count/sum/max are combined map-side before the shuffle by key, so a hot
-    account sends one partial row per task.
+    Plan: the JSON is parsed once per record, the narrow typed rows are
+    deduplicated (combined map-side), then count/sum/max are combined
+    map-side before the shuffle by key, so a hot account sends one partial
+    row per task.
     """
     return format_balances(balance_state(records))
 

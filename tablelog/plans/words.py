@@ -55,8 +55,9 @@ def text_line_rejects(lines: DataFrame) -> DataFrame:
 def word_count(lines: DataFrame) -> DataFrame:
     """``word, count`` over every token of every distinct non-null line.
 
-    Plan: dedup shuffle on (partition, offset) of the lines, tokenize, partial
-    count per word before the word shuffle - a hot word sends one partial row
+    Plan: drop repeated lines (combined map-side, then one shuffle of the
+    distinct lines), tokenize after that shuffle, and count per word with a
+    partial count before the word shuffle - a hot word sends one partial row
     per task.
     """
     records = distinct_records(
