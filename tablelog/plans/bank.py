@@ -41,6 +41,7 @@ from tablelog.sources.records import (
     arrived_before,
     arrived_from,
     distinct_records,
+    export_json,
     read_topic,
     spread_records,
 )
@@ -385,3 +386,19 @@ def read_balance_table(spark: SparkSession, table_dir: str) -> DataFrame:
         F.max("max_time").alias("max_time"),
     )
     return format_balances(merged)
+
+
+def bank_balance_export(records: DataFrame) -> DataFrame:
+    """The balance output log: one keyed JSON record ``key, value`` per account."""
+    return export_json(
+        bank_balance(records).select("key", "count", "balance", "time"),
+        "key",
+        ["count", "balance", "time"],
+    )
+
+
+def run_bank_balance_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bank_balance_export(_records(spark, base_dir))
+
+
+BANK_BALANCE_EXPORT_SQL = f"SELECT key, value FROM ({BANK_BALANCE_SQL})"

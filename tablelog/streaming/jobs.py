@@ -477,6 +477,15 @@ def run_favorite_color_changelog_stream(spark: SparkSession, base_dir: str) -> D
     return batches.read_batch_output(spark, f"{out}/history", stateful.COLOR_HISTORY_SCHEMA)
 
 
+def run_favorite_color_update_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The color counts as emitted per trigger: only colors a trigger changed,
+    with their merged counts (``color, count, batch_id``)."""
+    out, cp = _run(spark, "favorite_color_update_stream")
+    await_all(start_user_color_stage(spark, _topic(spark, base_dir, "color_votes"), out, cp, True))
+    await_all(start_color_counts(spark, out, cp, True))
+    return read_batches(spark, f"{out}/color_counts", COLOR_COUNT_SCHEMA)
+
+
 def run_purchase_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "purchase_enrichment_stream")
     buys = _topic(spark, base_dir, "user_purchases")

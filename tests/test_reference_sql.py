@@ -23,6 +23,7 @@ CASES = [
     (bank.run_bank_balance_history, bank.BANK_BALANCE_HISTORY_SQL),
     (bank.run_bank_balance_as_of, bank.BANK_BALANCE_AS_OF_SQL),
     (bank.run_bank_balance_upsert, bank.BANK_BALANCE_UPSERT_SQL),
+    (bank.run_bank_balance_export, bank.BANK_BALANCE_EXPORT_SQL),
     (colors.run_user_color_stage, colors.USER_COLOR_STAGE_SQL),
     (colors.run_color_vote_rejects, colors.COLOR_VOTE_REJECTS_SQL),
     (colors.run_current_user_colors, colors.CURRENT_USER_COLORS_SQL),
