@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelog.session import run_folder
 from tablelog.sources.records import TOPICS, distinct_records, read_topic
 
 LANDING_COLUMNS = ["topic", "partition", "offset", "ts", "key", "value"]
@@ -98,6 +99,15 @@ def land_topics(spark: SparkSession, base_dir: str, table_dir: str, checkpoint_d
     )
 
 
+def run_topic_records_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the dumps with :func:`land_topics` in a new run folder and read the
+    landed table back (its rows equal :func:`topic_records`)."""
+    root = run_folder(spark, "topic_records_stream")
+    land_topics(spark, base_dir, f"{root}/records", f"{root}/checkpoint").awaitTermination()
+    schema = "partition int, offset bigint, ts timestamp, key string, value string, topic string"
+    return spark.read.schema(schema).parquet(f"{root}/records").select(*LANDING_COLUMNS)
+
+
 def run_topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic_records(all_records(spark, base_dir))
 
@@ -131,3 +141,5 @@ FROM (SELECT DISTINCT topic, "partition", "offset", key FROM ({_ALL_SQL})
       WHERE key IS NOT NULL AND value IS NOT NULL)
 GROUP BY topic, key
 """
+
+TOPIC_RECORDS_STREAM_SQL = TOPIC_RECORDS_SQL

@@ -61,6 +61,7 @@ STREAM_CASES = [
     (jobs.run_favorite_color_changelog_stream, jobs.FAVORITE_COLOR_CHANGELOG_STREAM_SQL),
     (jobs.run_purchase_enrichment_stream, jobs.PURCHASE_ENRICHMENT_STREAM_SQL),
     (jobs.run_purchase_enrichment_static_stream, jobs.PURCHASE_ENRICHMENT_STATIC_STREAM_SQL),
+    (topics.run_topic_records_stream, topics.TOPIC_RECORDS_STREAM_SQL),
 ]
 
 
