@@ -85,7 +85,7 @@ def stream_running_aggregate(
     """Every intermediate aggregate value of a stream: one output row per record.
 
     ``aggs`` maps an output column to ``(kind, input column)`` with kinds
-    ``count``, ``sum`` (integers) and ``max``.  Per key, the rows of each
+    ``count``, ``sum`` (integers), ``max`` and ``min``.  Per key, the rows of each
     micro-batch are applied in ``order`` after the totals kept in the state
     store, so the output does not depend on batch boundaries as long as a
     key's records arrive in order.  The result is append-only.

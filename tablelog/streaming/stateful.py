@@ -43,7 +43,7 @@ def _sorted(pdfs: Iterator[pd.DataFrame], order: list[str]) -> dict[str, np.ndar
 def running_aggregate_state(
     aggs: dict[str, tuple[str, str | None]], order: list[str], keep: list[str]
 ):
-    """A state function keeping running ``count``/``sum``/``max`` per key.
+    """A state function keeping running ``count``/``sum``/``max``/``min`` per key.
 
     ``aggs`` maps an output column to ``(kind, input column)``.  Each key's
     rows of a batch are sorted by ``order``; every row gets the aggregates
@@ -68,14 +68,15 @@ def running_aggregate_state(
             elif kind == "sum":
                 values = (prev or 0) + np.cumsum(rows[col].astype("int64"))
             else:
+                pick = np.maximum if kind == "max" else np.minimum
                 column = rows[col]
                 if column.dtype.kind == "M":
                     column = column.astype("datetime64[us]")
-                values = np.maximum.accumulate(column)
+                values = pick.accumulate(column)
                 if prev is not None:
-                    floor = np.datetime64(pd.Timestamp(prev).tz_localize(None), "us") \
+                    bound = np.datetime64(pd.Timestamp(prev).tz_localize(None), "us") \
                         if column.dtype.kind == "M" else prev
-                    values = np.maximum(values, floor)
+                    values = pick(values, bound)
             out[name] = values
             last = values[-1]
             totals.append(pd.Timestamp(last).to_pydatetime() if values.dtype.kind == "M"

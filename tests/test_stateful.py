@@ -1,0 +1,76 @@
+"""Per-key state functions, called directly with a stand-in for Spark's GroupState."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pandas as pd
+
+from tablelog.streaming import stateful
+
+
+class State:
+    """In-memory stand-in for GroupState (exists / get / update / remove)."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+
+def _batch(rows):
+    return pd.DataFrame(rows, columns=["partition", "offset", "ts", "key", "amount", "time"])
+
+
+def test_running_aggregate_state_continues_across_batches():
+    fn = stateful.running_aggregate_state(
+        {"n": ("count", None), "s": ("sum", "amount"), "hi": ("max", "time"), "lo": ("min", "amount")},
+        ["ts", "partition", "offset"],
+        ["offset"],
+    )
+    t = pd.Timestamp("2026-03-02 10:00:00")
+    state = State()
+    first = _batch([(0, 2, t + pd.Timedelta(seconds=2), "a", 5, pd.Timestamp("2026-01-03")),
+                    (0, 1, t + pd.Timedelta(seconds=1), "a", 7, pd.Timestamp("2026-01-05"))])
+    out1 = pd.concat(list(fn(("a",), iter([first]), state)))
+    assert out1["offset"].tolist() == [1, 2]
+    assert out1["n"].tolist() == [1, 2] and out1["s"].tolist() == [7, 12]
+    assert out1["lo"].tolist() == [7, 5]
+    second = _batch([(1, 3, t + pd.Timedelta(seconds=3), "a", -1, pd.Timestamp("2025-12-31"))])
+    out2 = pd.concat(list(fn(("a",), iter([second]), state)))
+    assert out2["n"].tolist() == [3] and out2["s"].tolist() == [11] and out2["lo"].tolist() == [-1]
+    assert out2["hi"].tolist() == [pd.Timestamp("2026-01-05")]
+    assert state.value[:2] == (3, 11) and state.value[2] == dt.datetime(2026, 1, 5)
+
+
+def test_profile_lookup_applies_changes_in_merged_order():
+    t = pd.Timestamp("2026-03-02 10:00:00")
+    rows = pd.DataFrame(
+        [
+            (1, 5, t, "u", "Pen", 1),
+            (0, 9, t, "u", "First=U", 0),
+            (0, 10, t + pd.Timedelta(seconds=1), "u", None, 0),
+            (1, 6, t + pd.Timedelta(seconds=2), "u", "Ink", 1),
+        ],
+        columns=["partition", "offset", "ts", "key", "value", "side"],
+    )
+    state = State()
+    out = pd.concat(list(stateful.profile_lookup(("u",), iter([rows]), state)))
+    assert out[["output", "offset", "value"]].values.tolist() == [
+        ["left", 5, "Purchase=Pen,UserInfo=[First=U]"],
+        ["inner", 5, "Purchase=Pen,UserInfo=[First=U]"],
+        ["left", 6, "Purchase=Ink,UserInfo=null"],
+    ]
+    assert not state.exists
