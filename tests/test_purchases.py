@@ -80,3 +80,43 @@ def test_purchase_counts_sum_to_left_rows(spark, data_root):
     counts = purchases.run_purchase_count_by_user(spark, base)
     total = counts.agg({"purchases": "sum"}).first()[0]
     assert total == purchases.run_purchase_enrichment_asof_left(spark, base).count()
+
+
+def _replay(profile_rows, purchase_rows):
+    """Brute force: walk the merged log in order, keeping the current profiles."""
+    merged = [(ts, 0, p, o, k, v) for p, o, ts, k, v in profile_rows]
+    merged += [(ts, 1, p, o, k, v) for p, o, ts, k, v in purchase_rows]
+    current, out = {}, {}
+    for ts, side, p, o, k, v in sorted(set(merged), key=lambda r: r[:4]):
+        if side == 0:
+            if k is not None:
+                current[k] = v
+        elif k is not None and v is not None:
+            prof = current.get(k)
+            text = f"Purchase={v},UserInfo=[{prof}]" if prof is not None else f"Purchase={v},UserInfo=null"
+            out[(p, o)] = text
+    return out
+
+
+def test_asof_matches_a_replay_of_generated_logs(spark):
+    import random
+
+    from tablelog.sources.records import RECORD_SCHEMA
+    from tests.conftest import ts_at
+
+    rng = random.Random(7)
+    users = ["a", "b", "B", None]
+    profile_rows, purchase_rows = [], []
+    for i in range(300):
+        ts = ts_at(rng.randrange(40))  # many equal timestamps across both logs
+        if rng.random() < 0.4:
+            value = rng.choice([None, f"P{i}"])
+            profile_rows.append((rng.randrange(2), i, ts, rng.choice(users), value))
+        else:
+            purchase_rows.append((rng.randrange(2), i, ts, rng.choice(users), rng.choice([None, f"x{i}"])))
+    profile_rows += profile_rows[:10]  # repeated records
+    purchase_rows += purchase_rows[:10]
+    profiles = spark.createDataFrame(profile_rows, RECORD_SCHEMA)
+    buys = spark.createDataFrame(purchase_rows, RECORD_SCHEMA)
+    got = {(r.partition, r.offset): r.value for r in purchases.enrich_asof(buys, profiles).collect()}
+    assert got == _replay(profile_rows, purchase_rows)
