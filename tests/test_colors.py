@@ -105,3 +105,46 @@ def test_changelog_last_row_per_color_equals_counts(spark, data_root):
     counts = {r.color: r["count"] for r in colors.favorite_color_counts(df).collect()}
     assert last == counts
     assert (hist["count"] >= 0).all()
+
+
+def _replay_votes(rows):
+    """Brute force: apply votes in log order, record each count change."""
+    current, counts, history = {}, {}, []
+    for p, o, ts, _key, value in sorted(set(rows), key=lambda r: (r[2], r[0], r[1])):
+        if value is None or "," not in value:
+            continue
+        user, color = value.split(",")[0].lower(), (value.split(",") + [""])[1].lower()
+        if color not in ("red", "blue", "green"):
+            continue
+        old = current.get(user)
+        current[user] = color
+        if old == color:
+            history.append((p, o, color, counts[color]))
+            continue
+        if old is not None:
+            counts[old] -= 1
+            history.append((p, o, old, counts[old]))
+        counts[color] = counts.get(color, 0) + 1
+        history.append((p, o, color, counts[color]))
+    return sorted(history), counts
+
+
+def test_changelog_matches_a_replay_of_generated_votes(spark):
+    import random
+
+    from tablelog.sources.records import RECORD_SCHEMA
+    from tests.conftest import ts_at
+
+    rng = random.Random(11)
+    # Made-up votes: a few users, mixed case, invalid and empty parts.
+    values = ["ann,red", "ANN,Blue", "bo,green", "Bo,GREEN", "cy,red,x", ",blue", "dee,", "nocomma",
+              "eve,yellow", None, "ann,green", "cy,Blue"]
+    rows = [(rng.randrange(3), i, ts_at(rng.randrange(30)), None, rng.choice(values))
+            for i in range(200)]
+    rows += rows[:15]  # repeated records
+    df = spark.createDataFrame(rows, RECORD_SCHEMA)
+    want_history, want_counts = _replay_votes(rows)
+    got = sorted(tuple(r) for r in colors.favorite_color_changelog(df).collect())
+    assert got == want_history
+    counts = {r.color: r["count"] for r in colors.favorite_color_counts(df).collect()}
+    assert counts == want_counts
