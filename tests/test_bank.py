@@ -7,7 +7,8 @@ import json
 import pytest
 
 from tablelog.plans import bank
-from tests.conftest import records
+from tablelog.sources.records import RECORD_SCHEMA
+from tests.conftest import records, ts_at
 
 
 def tx(name, amount, time):
@@ -117,3 +118,74 @@ def test_time_text_does_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc == EXPECTED_HISTORY
+
+
+def _replay_balances(rows):
+    """Brute force: parse and fold valid transactions in log order per key."""
+    import datetime as dt
+    import math
+    import re
+
+    shape = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z")
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    state, out = {}, {}
+    for p, o, ts, key, value in sorted(set(rows), key=lambda r: (r[2], r[0], r[1])):
+        try:
+            obj = json.loads(value) if value is not None else None
+        except ValueError:
+            continue
+        if key is None or not isinstance(obj, dict) or "amount" not in obj or "time" not in obj:
+            continue
+        t = obj["time"]
+        if not isinstance(t, str) or not shape.fullmatch(t):
+            continue
+        try:
+            when = dt.datetime.fromisoformat(t[:19] + "+00:00")
+        except ValueError:
+            continue
+        fraction = t[20:-1] if len(t) > 20 else ""
+        ms = int((when - epoch).total_seconds()) * 1000 + int((fraction + "000")[:3])
+        a = obj["amount"]
+        if isinstance(a, bool):
+            amount = int(a)
+        elif isinstance(a, (int, float)):
+            amount = int(a)
+        elif isinstance(a, str):
+            try:
+                f = float(a)
+                amount = int(f) if math.isfinite(f) else 0
+            except ValueError:
+                amount = 0
+        else:
+            amount = 0
+        c, b, m = state.get(key, (0, 0, 0))
+        state[key] = (c + 1, b + amount, max(m, ms))
+        c, b, m = state[key]
+        text = (epoch + dt.timedelta(milliseconds=m)).strftime("%Y-%m-%dT%H:%M:%S")
+        text += "Z" if m % 1000 == 0 else f".{m % 1000:03d}Z"
+        out[(p, o)] = json.dumps({"count": c, "balance": b, "time": text}, separators=(",", ":"))
+    return out
+
+
+def test_history_matches_a_replay_of_generated_transactions(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up transaction values, including broken and odd ones.
+    amounts = [5, -3, 7.9, "12", "4.5", True, False, None, "x", 1000]
+    times = ["2026-03-02T10:00:00Z", "2026-03-01T09:59:59.5Z", "1969-12-31T23:59:59.999Z",
+             "2026-03-03T00:00:00.123456789Z", "2026-03-02", "nope", "2026-02-30T00:00:00Z"]
+    rows = []
+    for i in range(250):
+        body = {"name": "n", "amount": rng.choice(amounts), "time": rng.choice(times)}
+        if rng.random() < 0.05:
+            body.pop("amount")
+        value = json.dumps(body)
+        if rng.random() < 0.03:
+            value = value[:10]
+        rows.append((rng.randrange(3), i, ts_at(rng.randrange(40)), rng.choice(["K", "k", "Z", None]),
+                     value))
+    rows += rows[:12]  # repeated records
+    df = spark.createDataFrame(rows, RECORD_SCHEMA)
+    got = {(r.partition, r.offset): r.value for r in bank.bank_balance_history(df).collect()}
+    assert got == _replay_balances(rows)
