@@ -31,11 +31,12 @@ LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
 # Symbols of each encoding in order of value; the first that holds a string is taken.
+# Letters of one case alone count as base64: random digits would be among them.
 ENCODINGS = {
     "^[0-9a-f]+$": "0123456789abcdef",
     "^[0-9A-F]+$": "0123456789ABCDEF",
-    "^[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "^[0-9a-z]+$": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "^(?=.*[2-7])[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "^(?=.*[0-9])[0-9a-z]+$": "0123456789abcdefghijklmnopqrstuvwxyz",
 }
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
