@@ -30,7 +30,8 @@ def create(path: str) -> NativeFile:
     """A new file for writing, with its folder."""
     store, inner = _locate(path)
     store.create_dir(inner.rpartition("/")[0], recursive=True)
-    return store.open_output_stream(inner)
+    # By default the name's ending would choose a compression.
+    return store.open_output_stream(inner, compression=None)
 
 
 def open_at(path: str) -> NativeFile:
