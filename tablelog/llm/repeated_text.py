@@ -143,54 +143,55 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for key, version, text in zip(batch["key"], batch["version"], batch["text"]):
-            text = text.encode()
+        places, grams, digests = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], []
+        for text in map(str.encode, batch["text"]):
             place, gram = anchors(text)
-            if len(place):
-                around = [
-                    xxhash.xxh3_128_digest(text[max(0, p - BEFORE) : p + LENGTH], min(p, BEFORE))
-                    for p in place.tolist()
-                ]
-                around = _pairs(around)
-                yield pd.DataFrame(
-                    {
-                        "key": key,
-                        "version": version,
-                        "place": place,
-                        "gram": gram.view(np.int64),
-                        "around_a": around[:, 0],
-                        "around_b": around[:, 1],
-                    }
-                )
+            places.append(place)
+            grams.append(gram)
+            digests += [
+                xxhash.xxh3_128_digest(text[max(0, p - BEFORE) : p + LENGTH], min(p, BEFORE))
+                for p in place.tolist()
+            ]
+        counts, around = list(map(len, places[1:])), _pairs(digests)
+        yield pd.DataFrame(
+            {
+                "key": np.repeat(batch["key"].to_numpy(), counts),
+                "version": np.repeat(batch["version"].to_numpy(), counts),
+                "place": np.concatenate(places),
+                "gram": np.concatenate(grams).view(np.int64),
+                "around_a": around[:, 0],
+                "around_b": around[:, 1],
+            }
+        )
 
 
 def _cut_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["gram", "n", "key", "version", "place", "after", "before"]
     for batch in batches:
-        for key, version, text, wanted in batch[["key", "version", "text", "wanted"]].values.tolist():
+        rows = []
+        for key, version, text, wanted in zip(*[batch[c] for c in ("key", "version", "text", "wanted")]):
             text = text.encode()
-            rows = [
-                (w["gram"], w["n"], key, version, p := w["place"], text[p : p + LENGTH], text[max(0, p - BEFORE) : p][::-1])
-                for w in wanted
-            ]
-            yield pd.DataFrame(rows, columns=["gram", "n", "key", "version", "place", "after", "before"])
+            for w in wanted:
+                p = w["place"]
+                before = text[max(0, p - BEFORE) : p][::-1]
+                rows.append((w["gram"], w["n"], key, version, p, text[p : p + LENGTH], before))
+            if len(rows) >= SORTED_AT_ONCE:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def _hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for r in batch.itertuples():
-            text, at = r.before[::-1] + r.after, r.place - len(r.before)
-            count = min(len(r.before), len(text) - LENGTH) + 1
-            if count > 0:
-                found = _pairs([xxhash.xxh3_128_digest(text[i : i + LENGTH]) for i in range(count)])
-                yield pd.DataFrame(
-                    {
-                        "key": r.key,
-                        "version": r.version,
-                        "start": at + np.arange(count),
-                        "window_a": found[:, 0],
-                        "window_b": found[:, 1],
-                    }
-                )
+        for first in range(0, len(batch), 500):
+            keys, digests = [], []
+            for r in batch[first : first + 500].itertuples():
+                text, at = r.before[::-1] + r.after, r.place - len(r.before)
+                for i in range(min(len(r.before), len(text) - LENGTH) + 1):
+                    keys.append((r.key, r.version, at + i))
+                    digests.append(xxhash.xxh3_128_digest(text[i : i + LENGTH]))
+            out = pd.DataFrame(keys, columns=["key", "version", "start"])
+            yield out.assign(window_a=_pairs(digests)[:, 0], window_b=_pairs(digests)[:, 1])
 
 
 def repeated_spans(docs: DataFrame, group_most: int = GROUP_MOST) -> DataFrame:
@@ -229,13 +230,12 @@ def repeated_spans(docs: DataFrame, group_most: int = GROUP_MOST) -> DataFrame:
     sorted_ = few.mapInPandas(_cut_surroundings, sides).repartition("gram").sortWithinPartitions("gram")
     spans = "key bigint, version bigint, start bigint, stop bigint"
     near = sorted_.mapInPandas(_compare, spans)
-    if kinds.groupBy("gram").count().filter(F.col("count") > group_most).isEmpty():
-        return whole.union(near)
 
-    many = texts.withColumn("wanted", F.filter("wanted", lambda w: w["kinds"] > group_most))
-    windows = many.filter(F.size("wanted") > 0).mapInPandas(_cut_surroundings, sides)
+    many = wanted.withColumn("wanted", F.filter("wanted", lambda w: w["kinds"] > group_most))
+    many = docs.join(many.filter(F.size("wanted") > 0), ["key", "version"])
+    windows = many.mapInPandas(_cut_surroundings, sides)
     hashed = "key bigint, version bigint, start bigint, window_a bigint, window_b bigint"
-    windows = stored(windows.mapInPandas(_hash_windows, hashed).distinct(), "windows")
+    windows = windows.mapInPandas(_hash_windows, hashed).distinct()
     again = windows.groupBy("window_a", "window_b").count().filter("count > 1").drop("count")
     counted = windows.join(again, ["window_a", "window_b"])
     return whole.union(near).union(
