@@ -15,22 +15,33 @@ from pyspark.sql import functions as F
 # fraction, then Z.
 INSTANT_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
+# Decimal numbers as text.
+NUMBER_PATTERN = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+
 # Text of an instant: milliseconds shown unless they are zero.
 _MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def parse_json(value: Column) -> Column:
-    return F.try_parse_json(value)
+    """The text as field ``v`` of an object that ends with a checksum of the text.
+
+    The parser ignores what follows the first complete value.  Text after an
+    object therefore hides the checksum, and :func:`is_json_object` sees that.
+    """
+    checksum = F.crc32(value).cast("string")
+    return F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit(',"end":'), checksum, F.lit("}")))
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the text parses and is one JSON object (braces at both ends)."""
-    return parsed.isNotNull() & value.rlike(r"\A\s*\{") & value.rlike(r"\}\s*\z")
+    """True when the text is one JSON object and nothing else."""
+    whole = F.try_variant_get(parsed, "$.end", "bigint") == F.crc32(value)
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$.v", "variant"))
+    return F.coalesce(whole & kind.startswith("OBJECT"), F.lit(False))
 
 
 def has_field(parsed: Column, field: str) -> Column:
     # Cast to variant keeps a JSON null as a (non-SQL-null) variant null.
-    return F.try_variant_get(parsed, f"$.{field}", "variant").isNotNull()
+    return F.try_variant_get(parsed, f"$.v.{field}", "variant").isNotNull()
 
 
 def amount_value(parsed: Column) -> Column:
@@ -39,17 +50,25 @@ def amount_value(parsed: Column) -> Column:
     Numbers truncate toward zero, numeric text is read and truncated, true is 1,
     false 0, anything else (JSON null, other text, objects) is 0.
     """
-    as_long = F.try_variant_get(parsed, "$.amount", "bigint")
-    as_double = F.try_variant_get(parsed, "$.amount", "double")
+    amount = F.try_variant_get(parsed, "$.v.amount", "variant")
+    text = F.try_variant_get(amount, "$", "string")
+    # Casts also read texts such as "7d" or "0x10p0", which are no numbers here.
+    number = F.when(text.rlike(NUMBER_PATTERN), F.trim(text))
+    exact = F.regexp_extract(number, r"\A[+-]?\d+(?=(\.\d*)?\z)", 0).try_cast("bigint")
+    from_text = F.coalesce(exact, number.try_cast("double").try_cast("bigint"))
     # try_cast of a finite double truncates toward zero; NaN and overflow give null.
-    truncated = as_double.try_cast("bigint")
-    return F.coalesce(as_long, truncated, F.lit(0).cast("bigint"))
+    from_value = F.coalesce(
+        F.try_variant_get(amount, "$", "bigint"),
+        F.try_variant_get(amount, "$", "double").try_cast("bigint"),
+    )
+    is_text = F.schema_of_variant(amount) == "STRING"
+    return F.coalesce(F.when(is_text, from_text).otherwise(from_value), F.lit(0).cast("bigint"))
 
 
 def time_text(parsed: Column) -> Column:
     """The ``time`` field as text.  Only JSON text can have the instant shape,
     so numbers or booleans read as text are rejected by the shape check later."""
-    return F.try_variant_get(parsed, "$.time", "string")
+    return F.try_variant_get(parsed, "$.v.time", "string")
 
 
 def instant_value(text: Column) -> Column:
@@ -63,8 +82,8 @@ def instant_value(text: Column) -> Column:
 
 
 def name_value(parsed: Column) -> Column:
-    is_text = F.schema_of_variant(F.try_variant_get(parsed, "$.name", "variant")) == F.lit("STRING")
-    return F.when(is_text, F.try_variant_get(parsed, "$.name", "string"))
+    is_text = F.schema_of_variant(F.try_variant_get(parsed, "$.v.name", "variant")) == F.lit("STRING")
+    return F.when(is_text, F.try_variant_get(parsed, "$.v.name", "string"))
 
 
 def transaction_reject_reason(key: Column, value: Column, parsed: Column, time: Column) -> Column:
@@ -82,10 +101,11 @@ def transaction_reject_reason(key: Column, value: Column, parsed: Column, time:
 def instant_text(ts: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.mmmZ`` in UTC, ``.mmm`` left out when it is zero.
 
-    The instant is turned into its UTC wall time first, so the text does not
-    depend on the session time zone.
+    The wall time is counted from the epoch in UTC, so the text depends neither
+    on the session time zone nor on its clock changes.
     """
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    since = F.make_dt_interval(secs=(F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
+    utc = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + since
     return F.regexp_replace(F.date_format(utc, _MILLIS_FORMAT), r"\.000Z\z", "Z")
 
 

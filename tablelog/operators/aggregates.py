@@ -58,14 +58,13 @@ def regroup_deltas(
 
     Each record gives ``(group, +1)`` and, when its key had an earlier record,
     ``(previous group, -1)`` - even when both groups are equal.  Output keeps
-    the record's ``order`` columns and adds ``group`` and ``delta``.
+    the record's ``order`` columns and adds ``group`` and ``delta``.  A record
+    without a group deletes its key, which only leaves its group.
     """
     with_prev = previous_value(log, [key], order, group, bucket, "_prev_group")
-    plus = with_prev.select(*order, F.col(group).alias(group), F.lit(1).alias("delta"))
-    minus = with_prev.where(F.col("_prev_group").isNotNull()).select(
-        *order, F.col("_prev_group").alias(group), F.lit(-1).alias("delta")
-    )
-    return plus.unionByName(minus)
+    change = lambda name, delta: F.struct(F.col(name).alias(group), F.lit(delta).alias("delta"))
+    changes = F.array(change(group, 1), change("_prev_group", -1))
+    return with_prev.select(*order, F.inline(F.filter(changes, lambda c: c[group].isNotNull())))
 
 
 def count_table_groups(current: DataFrame, group: str, seen_groups: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def count_table_groups(current: DataFrame, group: str, seen_groups: DataFrame) -
     aggregation only; no per-key history is needed for the final counts.
     """
     counts = current.groupBy(group).agg(F.count(F.lit(1)).alias("count"))
-    groups = seen_groups.select(group).distinct()
+    groups = seen_groups.select(group).dropna().distinct()
     return groups.join(counts, on=group, how="left").select(
         group, F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )

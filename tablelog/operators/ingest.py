@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelog.functions.transactions import has_field, is_json_object
+from tablelog.functions.transactions import has_field, is_json_object, parse_json
 
 
 def ingest_json(
@@ -27,7 +27,7 @@ def ingest_json(
     ``reason`` cannot be pushed under the parse and re-parse the text.
     """
     keep = df.columns
-    parsed = df.select("*", F.try_parse_json(F.col(value)).alias("_json"))
+    parsed = df.select("*", parse_json(F.col(value)).alias("_json"))
     j = F.col("_json")
     reason = F.when(F.col(value).isNull(), F.lit("null value")).when(
         ~is_json_object(F.col(value), j), F.lit("not a JSON object")
@@ -35,7 +35,7 @@ def ingest_json(
     for name in required:
         reason = reason.when(~has_field(j, name), F.lit(f"missing {name}"))
     typed = F.struct(
-        *[F.try_variant_get(j, f"$.{name}", kind).alias(name) for name, kind in fields.items()],
+        *[F.try_variant_get(j, f"$.v.{name}", kind).alias(name) for name, kind in fields.items()],
         reason.alias("reason"),
     )
     return parsed.select(*keep, F.inline(F.array(typed)))

@@ -36,6 +36,7 @@ from tablelog.operators.scans import (
     running_aggregate,
     time_bucket,
 )
+from tablelog.session import allow_repeated_fields
 from tablelog.sources.records import (
     DEFAULT_CUTOFF,
     arrived_before,
@@ -43,7 +44,6 @@ from tablelog.sources.records import (
     distinct_records,
     export_json,
     read_topic,
-    spread_records,
 )
 
 TOPIC = "bank_transactions"
@@ -58,10 +58,13 @@ def ingest_transactions(records: DataFrame) -> DataFrame:
     A filter on ``reason`` cannot be pushed below that generator, so the JSON
     is parsed exactly once per record; a plain projection would let the
     optimizer push the filter under it and re-parse the text for every field
-    the reason looks at.  Repeated records are kept; callers drop them after
-    projecting to the columns they need.
+    the reason looks at.  In a batch plan repeated records are dropped before
+    the parse: copies merge within each scan task, and the shuffle spreads the
+    parsing over many tasks.
     """
-    parsed = spread_records(records).select(
+    columns = records.select("partition", "offset", "ts", "key", "value")
+    # A stream drops repeated records at its source, by their identity.
+    parsed = (columns if records.isStreaming else distinct_records(columns)).select(
         "partition", "offset", "ts", "key", "value", parse_json(F.col("value")).alias("_json")
     )
     j = F.col("_json")
@@ -72,8 +75,6 @@ def ingest_transactions(records: DataFrame) -> DataFrame:
         time.alias("time"),
         transaction_reject_reason(F.col("key"), F.col("value"), j, time).alias("reason"),
     )
-    # The record columns pass through the generator unchanged, which keeps the
-    # scan's hash partitioning on (partition, offset) for the dedup after it.
     return parsed.select(
         "partition", "offset", "ts", "key", "value", F.inline(F.array(typed))
     )
@@ -85,23 +86,22 @@ def _valid(records: DataFrame) -> DataFrame:
 
 def transactions_typed(records: DataFrame) -> DataFrame:
     """Valid transactions: ``partition, offset, ts, key, name, amount, time``."""
-    typed = _valid(records).select("partition", "offset", "ts", "key", "name", "amount", "time")
-    return distinct_records(typed)
+    return _valid(records).select("partition", "offset", "ts", "key", "name", "amount", "time")
 
 
 def transaction_rejects(records: DataFrame) -> DataFrame:
     """Invalid records: ``partition, offset, ts, key, value, reason``."""
-    rejects = (
-        ingest_transactions(records)
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "ts", "key", "value", "reason")
-    )
-    return distinct_records(rejects)
+    rejects = ingest_transactions(records).where(F.col("reason").isNotNull())
+    return rejects.select("partition", "offset", "ts", "key", "value", "reason")
 
 
 def balance_state(records: DataFrame) -> DataFrame:
     """Per key: ``count``, ``balance`` and ``max_time`` (raw, not floored)."""
-    valid = distinct_records(_valid(records).select("partition", "offset", "key", "amount", "time"))
+    return state_of(_valid(records))
+
+
+def state_of(valid: DataFrame) -> DataFrame:
+    """The balance state of valid transactions."""
     return valid.groupBy("key").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum("amount").alias("balance"),
@@ -191,9 +191,9 @@ def bank_balance_history(
     ``initial`` (``key, count, balance, max_time``) continues from an earlier
     state: each account gets one carry-in row before all records.
     """
-    valid = distinct_records(
-        _valid(records).select("partition", "offset", "ts", "key", "amount", "time")
-    ).select("*", F.lit(1).cast("bigint").alias("_n"))
+    valid = _valid(records).select(
+        "partition", "offset", "ts", "key", "amount", "time", F.lit(1).cast("bigint").alias("_n")
+    )
     if initial is not None:
         valid = valid.unionByName(
             initial.select(
@@ -229,15 +229,31 @@ def bank_balance_history(
 
 
 def write_bank_balance(records: DataFrame, output_dir: str) -> None:
-    """The batch job: typed rows, quarantine, balance table and JSON export."""
-    transactions_typed(records).write.mode("overwrite").parquet(f"{output_dir}/transactions")
-    transaction_rejects(records).write.mode("overwrite").parquet(f"{output_dir}/rejects")
-    balances = bank_balance(records)
+    """The batch job: typed rows, quarantine, balance table and JSON export.
+
+    Each record is parsed once; later outputs read the ones before them.
+    """
+    spark = records.sparkSession
+    ingested = ingest_transactions(records)
+    ingested.write.mode("overwrite").parquet(f"{output_dir}/ingested")
+    ingested = spark.read.schema(ingested.schema).parquet(f"{output_dir}/ingested")
+    valid = ingested.where(F.col("reason").isNull()).drop("value", "reason")
+    valid.write.mode("overwrite").parquet(f"{output_dir}/transactions")
+    rejects = ingested.where(F.col("reason").isNotNull())
+    rejects.drop("name", "amount", "time").write.mode("overwrite").parquet(f"{output_dir}/rejects")
+    balances = format_balances(state_of(valid))
     balances.write.mode("overwrite").parquet(f"{output_dir}/balances")
+    balances = spark.read.schema(balances.schema).parquet(f"{output_dir}/balances")
     balances.select("key", "value").write.mode("overwrite").json(f"{output_dir}/export")
 
 
+def write_bank_balance_history(records: DataFrame, output_dir: str) -> None:
+    """Append the balance after each transaction to the output log."""
+    bank_balance_history(records).write.mode("append").parquet(f"{output_dir}/balance_history")
+
+
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
+    allow_repeated_fields(spark)
     return read_topic(spark, base_dir, TOPIC)
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tablelog.functions.sql import CUTOFF_SQL, duckdb_lower
 from tablelog.functions.votes import DEFAULT_COLORS, vote_color, vote_reject_reason, vote_user
 from tablelog.operators.aggregates import (
-    count_table_groups,
     regroup_deltas,
     table_count_changelog,
 )
@@ -84,8 +83,15 @@ def current_user_colors(votes: DataFrame) -> DataFrame:
 
 
 def favorite_color_counts_from_votes(votes: DataFrame) -> DataFrame:
-    """``color, count`` of current users; colors ever voted for stay at 0."""
-    return count_table_groups(current_user_colors(votes), "color", votes)
+    """``color, count`` of current users; colors ever voted for stay at 0.
+
+    One pass: each user keeps the last color, and the few allowed colors used.
+    """
+    last = F.max(F.struct(*LOG_ORDER, "color"))["color"]
+    users = votes.groupBy("user").agg(last.alias("last"), F.collect_set("color").alias("used"))
+    each = users.select("last", F.explode("used").alias("color"))
+    is_last = (F.col("color") == F.col("last")).cast("bigint")
+    return each.groupBy("color").agg(F.sum(is_last).alias("count"))
 
 
 def favorite_color_counts(
@@ -162,6 +168,11 @@ def changelog_from_votes(
 
 
 
+def write_favorite_color_changelog(records: DataFrame, output_dir: str) -> None:
+    """Append the count history to the output changelog."""
+    favorite_color_changelog(records).write.mode("append").parquet(f"{output_dir}/color_changelog")
+
+
 def favorite_color_counts_as_of(records: DataFrame, as_of: str = DEFAULT_CUTOFF) -> DataFrame:
     """Counts as they stood at ``as_of`` (records strictly before it)."""
     return favorite_color_counts(arrived_before(records, as_of))

@@ -160,11 +160,13 @@ def purchase_count_by_user(purchases: DataFrame) -> DataFrame:
 
 def write_enrichment(purchases: DataFrame, profiles: DataFrame, output_dir: str) -> None:
     """The batch job: both as-of outputs, left and inner, as keyed logs."""
-    left = enrich_asof(purchases, profiles)
-    left.write.mode("overwrite").parquet(f"{output_dir}/enriched_left")
-    enrich_asof(purchases, profiles, inner=True).write.mode("overwrite").parquet(
-        f"{output_dir}/enriched_inner"
-    )
+    both = enrich_asof(purchases, profiles, with_match=True).persist()
+    try:
+        both.drop("matched").write.mode("overwrite").parquet(f"{output_dir}/enriched_left")
+        inner = both.where(F.col("matched")).drop("matched")
+        inner.write.mode("overwrite").parquet(f"{output_dir}/enriched_inner")
+    finally:
+        both.unpersist()
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,7 @@ LANDING_COLUMNS = ["topic", "partition", "offset", "ts", "key", "value"]
 def all_records(spark: SparkSession, base_dir: str, streaming: bool = False) -> DataFrame:
     """The five dumps as one DataFrame with a ``topic`` column (no dedup)."""
     parts = [
-        read_topic(spark, base_dir, t, streaming=streaming).select(
+        read_topic(spark, base_dir, t, streaming=streaming, must_exist=not streaming).select(
             F.lit(t).alias("topic"), "partition", "offset", "ts", "key", "value"
         )
         for t in TOPICS

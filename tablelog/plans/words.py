@@ -137,6 +137,11 @@ def word_count_history(
     )
 
 
+def write_word_count_history(lines: DataFrame, output_dir: str) -> None:
+    """Append the count after each word to the output log."""
+    word_count_history(lines).write.mode("append").parquet(f"{output_dir}/word_count_history")
+
+
 def write_word_count(lines: DataFrame, output_dir: str) -> None:
     """The batch job: counts keyed by word and the quarantine of null lines."""
     word_count(lines).write.mode("overwrite").parquet(f"{output_dir}/word_count")

@@ -21,9 +21,17 @@ SESSION_DEFAULTS = {
     # Commit only the keys a batch changed instead of a full state snapshot.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
+    # Of a JSON field that occurs twice the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Read JSON objects that name a field twice, in a session built elsewhere."""
+    key = "spark.sql.variant.allowDuplicateKeys"
+    spark.conf.set(key, SESSION_DEFAULTS[key])
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "tablelog",

@@ -60,20 +60,25 @@ def read_records(
 
 
 def read_topic(
-    spark: SparkSession, base_dir: str, topic: str, streaming: bool = False
+    spark: SparkSession,
+    base_dir: str,
+    topic: str,
+    streaming: bool = False,
+    must_exist: bool = True,
 ) -> DataFrame:
     """One topic from a folder of dumps named ``<topic>.parquet``.
 
-    A streaming file source watches a folder, so the streaming form watches
-    ``base_dir`` and keeps only the topic's files by name.
+    A dump is one file or a folder of part files.  A streaming source takes a
+    file only from a pattern, so the streaming form writes the name as one;
+    it matches both kinds of dump.  A missing dump is an error, unless a stream
+    may wait for it (``must_exist=False``).
     """
+    if not streaming or must_exist:
+        records = read_records(spark, topic_path(base_dir, topic))
     if not streaming:
-        return read_records(spark, topic_path(base_dir, topic))
-    return (
-        spark.readStream.schema(RECORD_SCHEMA)
-        .option("pathGlobFilter", f"{topic}.parquet")
-        .parquet(base_dir)
-    )
+        return records
+    pattern = f"{topic[:-1]}[{topic[-1]}]"
+    return read_records(spark, topic_path(base_dir, pattern), streaming=True)
 
 
 def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID) -> DataFrame:
@@ -94,31 +99,6 @@ def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID) -> DataF
     return df.distinct()
 
 
-def spread_records(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Spread records over the cores when the scan gives too few tasks.
-
-    A dump stored as a single Parquet row group is read by one task, and
-    per-row work such as JSON parsing would then run on one core.  Rows are
-    hashed on (partition, offset), which needs no sort (a deterministic
-    round-robin would sort the whole input in that one task) and puts copies
-    of a record together, so the dedup after it needs no shuffle of its own.
-    Only inputs read by fewer tasks than there are cores are spread, so no
-    task receives more than the single scan task held anyway; large inputs
-    already scan in many tasks and are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    try:
-        target = min_tasks or spark.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): keep the scan
-        return df
-    if tasks >= target:
-        return df
-    return df.repartition(target, *RECORD_ID)
-
-
 def arrived_before(df: DataFrame, cutoff: str) -> DataFrame:
     """Records appended strictly before ``cutoff`` (an ISO instant); pushed to the scan."""
     return df.where(F.col("ts") < F.to_timestamp(F.lit(cutoff)))

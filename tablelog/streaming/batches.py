@@ -222,13 +222,16 @@ def start_color_count_history(spark, changes_dir, out_dir, checkpoint_dir, avail
 
 
 def start_enrichment(spark, purchases_source, profiles_source, out_dir, checkpoint_dir,
-                     available_now=False, max_files=None):
-    """As-of enrichment of purchases from the changing profiles, both outputs."""
+                     available_now=False):
+    """As-of enrichment of purchases from the changing profiles, both outputs.
+
+    Every trigger takes all that has arrived on both streams.
+    """
     cols = ["partition", "offset", "ts", "key", "value"]
-    changes = distinct_records(_source(spark, profiles_source, max_files)).where(
+    changes = distinct_records(_source(spark, profiles_source, None)).where(
         F.col("key").isNotNull()
     ).select(*cols, F.lit(0).alias("side"))
-    buys = distinct_records(_source(spark, purchases_source, max_files)).where(
+    buys = distinct_records(_source(spark, purchases_source, None)).where(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     ).select(*cols, F.lit(1).alias("side"))
     return [_start(changes.unionByName(buys), enrichment_job(out_dir),

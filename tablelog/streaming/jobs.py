@@ -108,22 +108,13 @@ def await_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-def _records(spark, source, max_files, dedup_horizon):
+def _records(spark, source, max_files):
     """The source, with re-delivered (partition, offset) rows dropped.
 
-    Without ``dedup_horizon`` every seen identity is kept in the state store,
-    so a copy is dropped however late it comes.  With a horizon such as
-    ``"2 days"`` the dedup follows a watermark on the append time ``ts``: the
-    state of an identity expires once the stream has moved that far past it,
-    and records older than the watermark are dropped as late - bounded state
-    for a bound on how late copies and records may arrive.
+    Every seen identity stays in the state store, so a copy is dropped however
+    late it comes.
     """
-    df = _source(spark, source, max_files)
-    if dedup_horizon is None:
-        return distinct_records(df)
-    return df.withWatermark("ts", dedup_horizon).dropDuplicatesWithinWatermark(
-        ["partition", "offset"]
-    )
+    return distinct_records(_source(spark, source, max_files))
 
 
 def _source(spark: SparkSession, source: str | DataFrame, max_files: int | None) -> DataFrame:
@@ -137,14 +128,13 @@ def _source(spark: SparkSession, source: str | DataFrame, max_files: int | None)
 WORD_COUNT_SCHEMA = "word string, count bigint"
 
 
-def start_word_count(spark, source, out_dir, checkpoint_dir, available_now=False, max_files=None,
-                     dedup_horizon=None):
+def start_word_count(spark, source, out_dir, checkpoint_dir, available_now=False, max_files=None):
     """Running word counts (``update`` mode, merged per trigger) and quarantine.
 
     Outputs: ``{out_dir}/word_count`` (upserts per batch, read with
     :func:`read_word_count`) and ``{out_dir}/rejects`` (null lines).
     """
-    records = _records(spark, source, max_files, dedup_horizon)
+    records = _records(spark, source, max_files)
     counts = (
         records.where(F.col("value").isNotNull())
         .select(F.explode(line_tokens(F.col("value"))).alias("word"))
@@ -174,9 +164,9 @@ def read_word_count_updates(spark, out_dir) -> DataFrame:
 
 
 def start_word_count_history(spark, source, out_dir, checkpoint_dir, available_now=False,
-                             max_files=None, dedup_horizon=None):
+                             max_files=None):
     """One output row per token with the word's count so far (append)."""
-    records = _records(spark, source, max_files, dedup_horizon)
+    records = _records(spark, source, max_files)
     tokens = records.where(F.col("value").isNotNull()).select(
         "partition", "offset", "ts",
         F.posexplode(line_tokens(F.col("value"))).alias("position", "word"),
@@ -199,13 +189,13 @@ def _valid_transactions(records: DataFrame) -> DataFrame:
 
 
 def start_bank_balance(spark, source, out_dir, checkpoint_dir, available_now=False,
-                       max_files=None, dedup_horizon=None):
+                       max_files=None):
     """Balances kept in state, upserted per trigger, each transaction once.
 
     Progress and the aggregate state commit with the checkpoint; a batch run
     again after its output was written replaces its own batch folder.
     """
-    records = _records(spark, source, max_files, dedup_horizon)
+    records = _records(spark, source, max_files)
     state = _valid_transactions(records).groupBy("key").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum("amount").alias("balance"),
@@ -235,9 +225,9 @@ def read_balance_updates(spark, out_dir) -> DataFrame:
 
 
 def start_bank_balance_history(spark, source, out_dir, checkpoint_dir, available_now=False,
-                               max_files=None, dedup_horizon=None):
+                               max_files=None):
     """One output row per valid transaction with the account's balance after it."""
-    records = _records(spark, source, max_files, dedup_horizon)
+    records = _records(spark, source, max_files)
     valid = _valid_transactions(records).select(
         "partition", "offset", "ts", "key", "amount", "time"
     )
@@ -261,9 +251,9 @@ STAGE_SCHEMA = "partition int, offset bigint, ts timestamp, user string, color s
 
 
 def start_user_color_stage(spark, source, out_dir, checkpoint_dir, available_now=False,
-                           max_files=None, dedup_horizon=None):
+                           max_files=None):
     """First stage: cleaned votes appended to ``{out_dir}/stage``, rejects aside."""
-    parsed = colors.parse_votes(_records(spark, source, max_files, dedup_horizon))
+    parsed = colors.parse_votes(_records(spark, source, max_files))
     stage = parsed.where(F.col("reason").isNull()).select(
         "partition", "offset", "ts", "user", "color"
     )
@@ -330,17 +320,19 @@ def start_color_history(spark, out_dir, checkpoint_dir, available_now=False):
 # --- purchase enrichment --------------------------------------------------------
 
 def start_enrichment(spark, purchases_source, profiles_source, out_dir, checkpoint_dir,
-                     available_now=False, max_files=None, dedup_horizon=None):
+                     available_now=False):
     """Enrich purchases from the changing profile stream, as of arrival.
 
     Both streams are deduplicated, merged and grouped by user; per-user state
     holds the current profile (removed on a delete).  One read of the
-    purchases feeds the ``output=left`` and ``output=inner`` folders.
+    purchases feeds the ``output=left`` and ``output=inner`` folders.  Every
+    trigger takes all that has arrived on both streams: a cap on files would let
+    purchases run ahead of the profiles before them.
     """
-    buys = _records(spark, purchases_source, max_files, dedup_horizon).where(
+    buys = _records(spark, purchases_source, None).where(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     )
-    changes = _records(spark, profiles_source, max_files, dedup_horizon).where(
+    changes = _records(spark, profiles_source, None).where(
         F.col("key").isNotNull()
     )
     merged = changes.select("partition", "offset", "ts", "key", "value", F.lit(0).alias("side"))
@@ -356,15 +348,14 @@ def start_enrichment(spark, purchases_source, profiles_source, out_dir, checkpoi
 
 
 def start_static_enrichment(spark, purchases_source, profile_table: DataFrame, out_dir,
-                            checkpoint_dir, available_now=False, max_files=None,
-                            dedup_horizon=None):
+                            checkpoint_dir, available_now=False, max_files=None):
     """Enrich purchases against a profile table fixed for the life of the query.
 
     ``profile_table`` (``key, value``) should be materialized (written or
     checkpointed) before the start, so every batch sees the same snapshot.
     One read of the purchases feeds the left and inner folders.
     """
-    buys = _records(spark, purchases_source, max_files, dedup_horizon).where(
+    buys = _records(spark, purchases_source, max_files).where(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     )
     table = profile_table.select("key", F.col("value").alias("_profile"))

@@ -16,11 +16,11 @@ def tx(name, amount, time):
 
 
 BALANCE_ROWS = [
-    (1, "Tyler", tx("Tyler", 10, "2024-01-01T00:00:01Z")),
-    (2, "David", tx("David", 0, "2024-01-01T00:00:02.120Z")),
-    (3, "Tyler", tx("Tyler", 99, "2024-01-01T00:00:05.123999Z")),
-    (4, "Tyler", tx("Tyler", 5, "2024-01-01T00:00:03Z")),
-    (5, "Mike", tx("Mike", -7, "1969-12-31T23:59:59Z")),
+    (1, "Ona", tx("Ona", 10, "2024-01-01T00:00:01Z")),
+    (2, "Bram", tx("Bram", 0, "2024-01-01T00:00:02.120Z")),
+    (3, "Ona", tx("Ona", 99, "2024-01-01T00:00:05.123999Z")),
+    (4, "Ona", tx("Ona", 5, "2024-01-01T00:00:03Z")),
+    (5, "Ilse", tx("Ilse", -7, "1969-12-31T23:59:59Z")),
 ]
 
 EXPECTED_HISTORY = {
@@ -40,9 +40,9 @@ def test_history_values(spark):
 def test_balance_is_last_history_row(spark):
     rows = {r.key: r.value for r in bank.bank_balance(records(spark, BALANCE_ROWS)).collect()}
     assert rows == {
-        "Tyler": EXPECTED_HISTORY[4],
-        "David": EXPECTED_HISTORY[2],
-        "Mike": EXPECTED_HISTORY[5],
+        "Ona": EXPECTED_HISTORY[4],
+        "Bram": EXPECTED_HISTORY[2],
+        "Ilse": EXPECTED_HISTORY[5],
     }
 
 
@@ -99,7 +99,7 @@ def test_time_truncates_to_milliseconds(spark):
 def test_repeated_records_count_once(spark):
     rows = BALANCE_ROWS + [BALANCE_ROWS[0], BALANCE_ROWS[2]]
     df = records(spark, rows)
-    assert {r.key: r["count"] for r in bank.bank_balance(df).collect()}["Tyler"] == 3
+    assert {r.key: r["count"] for r in bank.bank_balance(df).collect()}["Ona"] == 3
     assert bank.bank_balance_history(df).count() == 5
 
 
@@ -189,3 +189,44 @@ def test_history_matches_a_replay_of_generated_transactions(spark):
     df = spark.createDataFrame(rows, RECORD_SCHEMA)
     got = {(r.partition, r.offset): r.value for r in bank.bank_balance_history(df).collect()}
     assert got == _replay_balances(rows)
+
+
+@pytest.mark.parametrize(
+    "text",
+    ['{"amount":1,"time":"T"} {"amount":2}', '{"amount":1,"time":"T"}}', '{"amount":1,"time":"T"},"end":0}'],
+)
+def test_text_after_an_object_is_rejected(spark, text):
+    # Made-up values with something behind the first object.
+    text = text.replace("T", "2024-01-01T00:00:00Z", 1)
+    rows = bank.transaction_rejects(records(spark, [(1, "a", text)])).collect()
+    assert [r.reason for r in rows] == ["not a JSON object"]
+
+
+def test_the_last_of_repeated_fields_counts(spark):
+    text = '{"amount":1,"time":"2024-01-01T00:00:00Z","amount":5}'
+    assert bank.transactions_typed(records(spark, [(1, "a", text)])).first().amount == 5
+
+
+@pytest.mark.parametrize(
+    "text, amount", [("7d", 0), ("0x10p0", 0), ("9007199254740993.5", 9007199254740993), (" 1e3 ", 1000)]
+)
+def test_only_decimal_numbers_count_as_text_amounts(spark, text, amount):
+    value = json.dumps({"amount": text, "time": "2024-01-01T00:00:00Z"})
+    assert bank.transactions_typed(records(spark, [(1, "a", value)])).first().amount == amount
+
+
+def test_times_do_not_follow_the_session_clock(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for time in ("2026-11-01T05:30:00Z", "2026-11-01T06:30:00Z"):
+            row = bank.bank_balance(records(spark, [(1, "a", tx("a", 1, time))])).first()
+            assert row.time == time
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_balances_merge_copies_before_the_first_shuffle(spark):
+    plan = bank.bank_balance(records(spark, BALANCE_ROWS))._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "HashAggregate" in below and "parse_json" not in below

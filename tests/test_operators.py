@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tablelog.operators.aggregates import count_table_groups, regroup_deltas
 from tablelog.operators import (
     count_by_key,
     filter_records,
@@ -118,3 +119,13 @@ def test_export_json_and_write_records(spark, tmp_path):
     assert read_records(spark, path).count() == 3
     last = df.select(F.max(log_order_struct("ts", "partition", "offset")).alias("m")).first().m
     assert last.offset == 2
+
+
+def test_a_delete_only_leaves_its_group(spark):
+    log = spark.createDataFrame(
+        [(1, "k", "red"), (2, "k", None), (3, "k", "blue")], "at int, key string, color string"
+    )
+    found = regroup_deltas(log, "key", "color", ["at"], F.lit(0))
+    assert sorted(map(tuple, found.collect())) == [(1, "red", 1), (2, "red", -1), (3, "blue", 1)]
+    counts = count_table_groups(log.where("at = 3"), "color", log)
+    assert sorted(map(tuple, counts.collect())) == [("blue", 1), ("red", 0)]

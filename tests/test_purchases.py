@@ -8,8 +8,8 @@ from tests.conftest import records
 PROFILES = [
     (1, "john", "First=John"),
     (4, "john", "First=Johnny"),
-    (7, "stephane", "First=Stephane"),
-    (9, "stephane", None),
+    (7, "bruno", "First=Bruno"),
+    (9, "bruno", None),
     (10, "alice", "First=Alice"),
     (11, "alice", None),
 ]
@@ -17,8 +17,8 @@ PURCHASES = [
     (2, "john", "Apples"),
     (3, "bob", "Course"),
     (5, "john", "Oranges"),
-    (6, "stephane", "Computer"),
-    (8, "stephane", "Books"),
+    (6, "bruno", "Computer"),
+    (8, "bruno", "Books"),
     (12, "alice", "Series"),
 ]
 
@@ -34,7 +34,7 @@ def test_asof_left(spark):
         3: "Purchase=Course,UserInfo=null",
         5: "Purchase=Oranges,UserInfo=[First=Johnny]",
         6: "Purchase=Computer,UserInfo=null",
-        8: "Purchase=Books,UserInfo=[First=Stephane]",
+        8: "Purchase=Books,UserInfo=[First=Bruno]",
         12: "Purchase=Series,UserInfo=null",
     }
 

@@ -9,10 +9,11 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablelog.plans import bank, colors, purchases, words
-from tablelog.sources.records import read_topic
+from tablelog.sources.records import TOPICS, read_topic
 from tablelog.streaming import batches, jobs, stateful
 from tablelog.streaming.sinks import read_upserted, upsert_batches
 from tests.compare import frames_equal
@@ -149,7 +150,7 @@ def test_enrichment_stream_equals_asof_batch(spark, small, tmp_path):
         feed(str(tmp_path / name), [early.toPandas(), late.toPandas()])
     jobs.await_all(
         jobs.start_enrichment(
-            spark, str(tmp_path / "buys"), str(tmp_path / "profiles"), out, cp, True, max_files=1
+            spark, str(tmp_path / "buys"), str(tmp_path / "profiles"), out, cp, True
         )
     )
     got = spark.read.parquet(f"{out}/enriched").select(
@@ -239,7 +240,7 @@ def test_enrichment_with_state_table(spark, small, tmp_path):
         late = df.where(F.col("ts") >= F.lit(cut))
         feed(str(tmp_path / name), [early.toPandas(), late.toPandas()])
     jobs.await_all(batches.start_enrichment(
-        spark, str(tmp_path / "buys"), str(tmp_path / "profiles"), out, cp, True, max_files=1
+        spark, str(tmp_path / "buys"), str(tmp_path / "profiles"), out, cp, True
     ))
     got = batches.read_batch_output(
         spark, f"{out}/enriched", "output string, partition int, offset bigint, key string, value string"
@@ -314,10 +315,18 @@ def test_generic_stream_aggregate_and_stage_through(spark, small, tmp_path):
     _same(got, purchases.purchase_count_by_user(records))
 
 
-def test_bounded_dedup_state_with_a_horizon(spark, small, tmp_path):
-    records = read_topic(spark, small, "bank_transactions")
-    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
-    feed(src, _splits(records, [0.3, 0.6]))
-    jobs.await_all(jobs.start_bank_balance(spark, src, out, cp, True, max_files=1,
-                                           dedup_horizon="1 day"))
-    _same(jobs.read_balances(spark, out), bank.bank_balance(records))
+def test_streams_read_dumps_stored_as_folders(spark, small, tmp_path):
+    for topic in TOPICS:
+        read_topic(spark, small, topic).repartition(3).write.parquet(f"{tmp_path}/{topic}.parquet")
+    pairs = [
+        (jobs.run_word_count_stream, words.run_word_count),
+        (jobs.run_bank_balance_stream, bank.run_bank_balance),
+        (jobs.run_favorite_color_stream, colors.run_favorite_color_counts),
+    ]
+    for stream, batch in pairs:
+        _same(stream(spark, str(tmp_path)), batch(spark, small))
+
+
+def test_a_missing_dump_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        read_topic(spark, str(tmp_path), "text_lines", streaming=True)
