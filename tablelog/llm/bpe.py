@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelog.llm.pieces import PATTERN, PieceEncoder
+from tablelog.llm.pieces import PATTERN, PieceEncoder, pack_ids
 from tablelog.llm.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -107,9 +107,7 @@ def load_ranks(path: str) -> dict[bytes, int]:
 def encoder(path: str, pattern: str = PATTERN) -> PieceEncoder:
     """The encoder of a rank file, one for each process."""
     transducer = Transducer(load_ranks(path))
-    return PieceEncoder(
-        lambda piece: np.array(transducer.encode(piece.encode()), dtype="<u4").tobytes(), pattern
-    )
+    return PieceEncoder(lambda piece: pack_ids(transducer.encode(piece.encode())), pattern)
 
 
 def decode_stream(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:

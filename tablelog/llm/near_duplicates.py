@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelog.llm.components import components
-from tablelog.llm.hashing import shingles
-from tablelog.llm.tables import read_table, stored
+from tablelog.llm.hashing import BASE, mix, shingles
+from tablelog.llm.tables import only_near, read_table, stored
 
 HASHES = 256
 BATCH = 32
@@ -51,13 +51,19 @@ def least_matches(percent: int, missed: float = MISSED) -> list[int]:
     return needed
 
 
-def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Set size, a fingerprint of the whole set and the MinHash signature of each row."""
+def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Set size, a fingerprint of the whole set, hashed bands and a signature of each row.
+
+    The signature keeps a byte of each MinHash.  Unequal ones agree once in 256
+    times, which can only keep a pair that the exact check then drops.
+    """
     factors = np.random.default_rng(SEED).integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 
-    @F.pandas_udf("n bigint, set_a bigint, set_b bigint, signature binary")
+    rows = band_rows(percent)
+
+    @F.pandas_udf("n bigint, set_a bigint, set_b bigint, bands array<bigint>, signature binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
-        rows = []
+        found_rows = []
         for text in texts:
             found = shingles(text.encode(), words)
             low = np.full(HASHES, 0xFFFFFFFF, np.uint32)
@@ -65,8 +71,20 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             for at in range(0, len(small), 1024):
                 low = np.minimum(low, (small[None, at : at + 1024] * factors[:, None]).min(axis=1))
             a, b = found.sum(dtype=np.uint64), (found * (found | np.uint64(1))).sum(dtype=np.uint64)
-            rows.append((len(found), int(a.view(np.int64)), int(b.view(np.int64)), low.tobytes()))
-        return pd.DataFrame(rows, columns=["n", "set_a", "set_b", "signature"])
+            cut = low[: HASHES // rows * rows].reshape(-1, rows).astype(np.uint64)
+            bands = np.arange(len(cut), dtype=np.uint64)
+            for column in cut.T:
+                bands = mix(bands * np.uint64(BASE) + column)
+            found_rows.append(
+                (
+                    len(found),
+                    int(a.view(np.int64)),
+                    int(b.view(np.int64)),
+                    bands.view(np.int64),
+                    low.astype(np.uint8).tobytes(),
+                )
+            )
+        return pd.DataFrame(found_rows, columns=["n", "set_a", "set_b", "bands", "signature"])
 
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", sketch(text).alias("s")).select("doc_id", "s.*")
@@ -79,8 +97,8 @@ def likely(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     @F.pandas_udf("boolean")
     def keep(a: pd.Series, b: pd.Series) -> pd.Series:
         left = np.arange(len(a))
-        x = np.frombuffer(b"".join(a), np.uint32).reshape(-1, HASHES)
-        y = np.frombuffer(b"".join(b), np.uint32).reshape(-1, HASHES)
+        x = np.frombuffer(b"".join(a), np.uint8).reshape(-1, HASHES)
+        y = np.frombuffer(b"".join(b), np.uint8).reshape(-1, HASHES)
         matches = np.zeros(len(a), np.int64)
         for k, least in enumerate(needed):
             part = slice(k * BATCH, (k + 1) * BATCH)
@@ -88,6 +106,7 @@ def likely(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
             left = left[matches[left] >= least]
         return pd.Series(np.isin(np.arange(len(a)), left))
 
+    signatures = only_near(signatures, pairs.select("a").union(pairs.select("b")))
     of = lambda side: signatures.select(F.col("doc_id").alias(side), F.col("signature").alias(f"of_{side}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").filter(keep("of_a", "of_b")).select("a", "b")
 
@@ -106,6 +125,8 @@ def similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
             out.append(100 * both >= percent * (len(held) + len(other) - both))
         return pd.Series(out, dtype=bool)
 
+    pairs = stored(pairs, "likely")
+    docs = only_near(docs, pairs.select("a").union(pairs.select("b")))
     of = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"of_{side}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").filter(check("of_a", "of_b")).select("a", "b")
 
@@ -120,18 +141,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     that share a doc_id are one document, linked if any of its texts is.
     """
     docs = docs.select("doc_id", "text")
-    rows = stored(sketches(docs, words), "sketches")
+    rows = stored(sketches(docs, words, percent), "sketches")
     same = ["n", "set_a", "set_b"]
     sets = rows.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")).dropna()
     firsts = stored(sets, "sets")
     one = rows.join(firsts, [*same]).filter("doc_id = first").dropDuplicates(["doc_id"])
-    signatures = stored(one.select("doc_id", "n", "signature"), "signatures")
+    signatures = stored(one.select("doc_id", "n", "bands", "signature"), "signatures")
 
-    size = band_rows(percent)
-    band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", i * size * 4 + 1, size * 4))
-    bands = signatures.select(
-        "doc_id", "n", F.explode(F.array(*[band(i) for i in range(HASHES // size)])).alias("band")
-    )
+    bands = signatures.select("doc_id", "n", F.explode("bands").alias("band"))
     groups = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("m")).filter("m > 1")
     members = stored(bands.join(groups.drop("m"), "band"), "bands")
 

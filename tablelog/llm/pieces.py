@@ -10,6 +10,7 @@ sides of it or ends the text.  Texts with such runs go through the pattern whole
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable
 
 # Splits text into contractions, words, numbers, other signs and white space;
@@ -21,6 +22,11 @@ LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 CACHED = 400_000
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class PieceCache(dict):
     """Packed ids by piece; filled by ``encode`` and emptied when full."""
 
@@ -44,9 +50,14 @@ class PieceEncoder:
         self.split = regex.compile(pattern).findall
         self.pieces = PieceCache(encode_piece)
         # Parts as str.split(" ") leaves them: a space came before, unless a line feed leads.
-        self.parts = PieceCache(lambda p: self.by_pattern(p if p[:1] == "\n" else " " + p))
+        self.parts = PieceCache(self.encode_part)
         self.quick = pattern == PATTERN
 
+    def encode_part(self, part: str) -> bytes:
+        if part.isalpha():  # one piece by the pattern
+            return self.pieces[" " + part]
+        return self.by_pattern(part if part[:1] == "\n" else " " + part)
+
     def by_pattern(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 

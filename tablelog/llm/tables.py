@@ -46,6 +46,21 @@ def id_of(key: Column) -> Column:
     return F.nullif(key, F.lit(NO_ID))
 
 
+# Slots of the filter below; they bound what it sends to every task.
+SLOTS = 1 << 18
+
+
+def only_near(rows: DataFrame, ids: DataFrame, name: str = "doc_id") -> DataFrame:
+    """Drop most rows whose id is not in ``ids`` (one column), before they are moved.
+
+    Compares hashed slots, of which there is a fixed number, so all rows with a
+    wanted id stay.  When most slots are wanted it drops little and costs little.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS)).alias("_slot")
+    wanted = F.broadcast(ids.select(slot(F.col(ids.columns[0]))).distinct())
+    return rows.withColumn("_slot", slot(F.col(name))).join(wanted, "_slot", "left_semi").drop("_slot")
+
+
 def in_order(df: DataFrame, *keys: str) -> DataFrame:
     """Store ``df`` with ``part`` and ``place``: its position in the order of ``keys``.
 

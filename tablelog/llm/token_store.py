@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelog.llm.pieces import PieceEncoder
+from tablelog.llm.pieces import PieceEncoder, pack_ids
 from tablelog.llm.storage import create, open_at
 from tablelog.llm.tables import id_key, id_of, read_table, stored
 from tablelog.session import run_folder
@@ -227,7 +227,7 @@ def library_encoder(path: str) -> tuple[PieceEncoder, int]:
 
     def encode(piece: str) -> bytes:
         text = piece.encode().decode("latin-1").translate(BYTE_CHARS)
-        return np.array([t.id for t in model.tokenize(text)], "<u4").tobytes()
+        return pack_ids([t.id for t in model.tokenize(text)])
 
     return PieceEncoder(encode), int(tokenizer.get_vocab_size() - 1).bit_length()
 
