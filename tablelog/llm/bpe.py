@@ -28,7 +28,7 @@ from tablelog.llm.pieces import PATTERN, PieceEncoder, pack_ids
 from tablelog.llm.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-MOST_STEPS = 500_000
+MOST_STEPS = 200_000
 DECODED_AT_ONCE = 65_536
 
 

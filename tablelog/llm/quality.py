@@ -26,8 +26,8 @@ WORD_BITS = 15
 WORDS = 1 << WORD_BITS
 RANK = 8
 # Labelled rows that the model is fitted on, at most.
-FIT_ROWS = 12_000
-EPOCHS = 8
+FIT_ROWS = 5_000
+EPOCHS = 16
 KEEP_SCORE = 0.3
 FOLDS = 5
 
@@ -193,7 +193,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> M
     rows = docs.select("doc_id", *[c.alias(n) for n, c in _inputs(docs).items()]).join(
         F.broadcast(chosen), "doc_id"
     )
-    kind = "slots array<bigint>, weights array<double>, stats array<double>, quality double"
+    kind = "slots array<int>, weights array<float>, stats array<double>, quality double"
     sample = rows.dropDuplicates(["doc_id"]).mapInPandas(_extract, kind).toPandas()
     if sample["quality"].nunique() < 2:
         raise ValueError("the labelled rows need both good and bad documents")
