@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablelog.functions.sql import CUTOFF_SQL, duckdb_lower
 from tablelog.functions.votes import DEFAULT_COLORS, vote_color, vote_reject_reason, vote_user
 from tablelog.operators.aggregates import (
+    count_table_groups,
     regroup_deltas,
     table_count_changelog,
 )
