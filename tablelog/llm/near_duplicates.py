@@ -8,9 +8,10 @@ probability that it is similar enough falls below a chosen miss probability.
 The full sets of what remains decide.
 
 Within a band's group every document is first compared with the smallest id
-only.  Groups of near copies become one component that way.  Only pairs that
-are then still in different components are compared with each other, so no link
-that could join two components is left out.
+only.  Groups of near copies become one component that way.  Members that are
+then still in different components are compared if they share one of their
+rarest shingles, as all similar sets do, so no link that could join two
+components is left out.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tablelog.llm.components import components
 from tablelog.llm.hashing import BASE, mix, shingles
-from tablelog.llm.tables import only_near, read_table, stored
+from tablelog.llm.tables import only_near, read_table, stored, text_key
 
 HASHES = 256
 BATCH = 32
@@ -122,7 +123,7 @@ def similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
                 last, held = x, shingles(x.encode(), words)
             other = shingles(y.encode(), words)
             both = len(np.intersect1d(held, other, assume_unique=True))
-            out.append(100 * both >= percent * (len(held) + len(other) - both))
+            out.append(both > 0 and 100 * both >= percent * (len(held) + len(other) - both))
         return pd.Series(out, dtype=bool)
 
     pairs = stored(pairs, "likely")
@@ -131,6 +132,41 @@ def similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     return pairs.join(of("a"), "a").join(of("b"), "b").filter(check("of_a", "of_b")).select("a", "b")
 
 
+def sharing_rare(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` in different parts that can reach the similarity.
+
+    Similar sets differ in few shingles.  So if each set is sorted by how many
+    sets hold a shingle, two similar ones share one among their first few.
+    Passages that many documents quote sort last and make no pairs.
+    """
+
+    @F.pandas_udf("array<bigint>")
+    def whole(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: shingles(text.encode(), words).view(np.int64))
+
+    texts = only_near(docs, members.select("doc_id")).join(members.select("doc_id", "part"), "doc_id")
+    sets = texts.select("doc_id", "part", text_key(F.col("text")).alias("key"), whole("text").alias("set"))
+    one = ["doc_id", "part", "key", "n"]
+    held = stored(sets.select(*one[:3], F.size("set").alias("n"), F.explode("set").alias("shingle")), "held")
+    shared = held.groupBy("shingle").agg(F.count("*").alias("m")).filter("m > 1")
+    common = F.array_sort(F.collect_set(F.struct("m", "shingle"))).alias("common")
+    sets = held.join(shared, "shingle").groupBy(*one).agg(common)
+    # ``place`` counts from 0 in the whole order, which starts with what no other set holds.
+    first = sets.select(*one, F.size("common").alias("m"), F.posexplode("common"))
+    first = first.select("doc_id", "part", "n", F.expr("n - m + pos").alias("place"), "col.shingle")
+    first = stored(first.filter(f"place <= n - ceil(n * {percent} / 100)"), "first")
+    # At the first shingle that two sets share, ``n - place`` is the most they can share.
+    enough = f"{100 + percent} * least(n - place, n_b - place_b) >= {percent} * (n + n_b)"
+    other = first.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "n", "place")])
+    return (
+        first.filter(f"{100 + percent} * (n - place) >= {2 * percent} * n")  # the smaller set
+        .join(other, "shingle")
+        .filter(f"part != part_b and (n < n_b or n = n_b and doc_id < doc_id_b) and {enough}")
+        .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Component of each row: (doc_id, n_shingles, component_id, kept).
 
@@ -140,15 +176,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with nothing.  A null doc_id is kept and is its own (null) component.  Rows
     that share a doc_id are one document, linked if any of its texts is.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = stored(sketches(docs, words, percent), "sketches")
     same = ["n", "set_a", "set_b"]
     sets = rows.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")).dropna()
     firsts = stored(sets, "sets")
     one = rows.join(firsts, [*same]).filter("doc_id = first").dropDuplicates(["doc_id"])
-    signatures = stored(one.select("doc_id", "n", "bands", "signature"), "signatures")
+    signatures = stored(one.select("doc_id", "bands", "signature"), "signatures")
 
-    bands = signatures.select("doc_id", "n", F.explode("bands").alias("band"))
+    bands = signatures.select("doc_id", F.explode("bands").alias("band"))
     groups = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("m")).filter("m > 1")
     members = stored(bands.join(groups.drop("m"), "band"), "bands")
 
@@ -160,19 +196,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # Members of a band's group that the first links left in different components.
     parts = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "n", F.coalesce("component", "doc_id").alias("part")
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("part")
     )
     split = parts.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).filter("x != y")
-    parts = stored(parts.join(split.select("band"), "band"), "parts")
-    other = parts.select("band", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "part")])
-    rest = (
-        parts.join(other, "band")
-        .filter("doc_id < doc_id_b and part != part_b")
-        .filter(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
-        .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
+    apart = stored(parts.join(split.select("band"), "band").select("doc_id", "part").distinct(), "apart")
+    rest = sharing_rare(apart, docs, words, percent).join(tried, ["a", "b"], "left_anti")
     more = stored(similar(likely(rest, signatures, percent), docs, words, percent), "similar")
     found = components(links.union(more)).withColumnRenamed("id", "first")
 
