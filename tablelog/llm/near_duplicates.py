@@ -20,8 +20,11 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tablelog.llm.components import components
 from tablelog.llm.hashing import BASE, mix, shingles
@@ -52,6 +55,11 @@ def least_matches(percent: int, missed: float = MISSED) -> list[int]:
     return needed
 
 
+def in_bytes(name: str = "text") -> Column:
+    """Texts as UTF-8.  Tasks take them one by one from Arrow, without a copy of a whole batch."""
+    return F.coalesce(name, F.lit("")).cast("binary")
+
+
 def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Set size, a fingerprint of the whole set, hashed bands and a signature of each row.
 
@@ -62,11 +70,14 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     rows = band_rows(percent)
 
-    @F.pandas_udf("n bigint, set_a bigint, set_b bigint, bands array<bigint>, signature binary")
-    def sketch(texts: pd.Series) -> pd.DataFrame:
+    row = StructType.fromDDL("n bigint, set_a bigint, set_b bigint, bands array<bigint>, signature binary")
+    kind = to_arrow_type(row)
+
+    @F.arrow_udf(row)
+    def sketch(texts: pa.Array) -> pa.Array:
         found_rows = []
         for text in texts:
-            found = shingles(text.encode(), words)
+            found = shingles(text.as_py(), words)
             low = np.full(HASHES, 0xFFFFFFFF, np.uint32)
             small = (found >> np.uint64(32)).astype(np.uint32)
             for at in range(0, len(small), 1024):
@@ -85,10 +96,9 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     low.astype(np.uint8).tobytes(),
                 )
             )
-        return pd.DataFrame(found_rows, columns=["n", "set_a", "set_b", "bands", "signature"])
+        return pa.array(found_rows, kind)
 
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", sketch(text).alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", sketch(in_bytes()).alias("s")).select("doc_id", "s.*")
 
 
 def likely(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
@@ -115,21 +125,21 @@ def likely(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
 def similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets reach the similarity."""
 
-    @F.pandas_udf("boolean")
-    def check(a: pd.Series, b: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def check(a: pa.Array, b: pa.Array) -> pa.Array:
         last, held, out = None, None, []
         for x, y in zip(a, b):
-            if x != last:
-                last, held = x, shingles(x.encode(), words)
-            other = shingles(y.encode(), words)
+            if (x := x.as_py()) != last:
+                last, held = x, shingles(x, words)
+            other = shingles(y.as_py(), words)
             both = len(np.intersect1d(held, other, assume_unique=True))
             out.append(both > 0 and 100 * both >= percent * (len(held) + len(other) - both))
-        return pd.Series(out, dtype=bool)
+        return pa.array(out, pa.bool_())
 
     pairs = stored(pairs, "likely")
     docs = only_near(docs, pairs.select("a").union(pairs.select("b")))
     of = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"of_{side}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").filter(check("of_a", "of_b")).select("a", "b")
+    return pairs.join(of("a"), "a").join(of("b"), "b").filter(check(in_bytes("of_a"), in_bytes("of_b"))).select("a", "b")
 
 
 def sharing_rare(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -140,12 +150,12 @@ def sharing_rare(members: DataFrame, docs: DataFrame, words: int, percent: int)
     Passages that many documents quote sort last and make no pairs.
     """
 
-    @F.pandas_udf("array<bigint>")
-    def whole(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shingles(text.encode(), words).view(np.int64))
+    @F.arrow_udf("array<bigint>")
+    def whole(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles(t.as_py(), words).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     texts = only_near(docs, members.select("doc_id")).join(members.select("doc_id", "part"), "doc_id")
-    sets = texts.select("doc_id", "part", text_key(F.col("text")).alias("key"), whole("text").alias("set"))
+    sets = texts.select("doc_id", "part", text_key(F.col("text")).alias("key"), whole(in_bytes()).alias("set"))
     one = ["doc_id", "part", "key", "n"]
     held = stored(sets.select(*one[:3], F.size("set").alias("n"), F.explode("set").alias("shingle")), "held")
     shared = held.groupBy("shingle").agg(F.count("*").alias("m")).filter("m > 1")
