@@ -8,6 +8,8 @@ The null hypothesis is that a string is random.  Strings that the battery
 rejects are ordinary text; the rest count as secrets.  The false-discovery rate
 over all strings of the corpus bounds the share of random strings among the
 rejected, and longer strings, which carry more evidence, get a larger share of it.
+No string is rejected whose own probability is above that rate, so that a random
+string is as rarely missed at any length and among any others.
 
 Null texts count as empty.  Offsets are code points, the end exclusive.
 """
@@ -133,14 +135,20 @@ def randomness(found: Column) -> Column:
 
 
 def evidence(found: Column) -> Column:
-    """Decades of evidence against randomness, on a grid; longer strings need less."""
+    """Decades of evidence against randomness, on a grid; longer strings need less.
+
+    A string that may well be random by itself has none, whatever its length.
+    """
     share = F.char_length(found) / 32.0
-    return F.floor(
-        -F.log10(F.greatest(randomness(found) / share, F.lit(1e-40))) * STEPS_PER_DECADE
-    ).cast("int")
+
+    def steps(chance: Column) -> Column:
+        weighted = F.floor(-F.log10(F.greatest(chance / share, F.lit(1e-40))) * STEPS_PER_DECADE)
+        return F.when(chance <= FALSE_DISCOVERIES, weighted).otherwise(0).cast("int")
+
+    return let(randomness(found), steps)
 
 
-def rejection_step(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> int:
+def rejection_step(docs: DataFrame) -> int:
     """Least evidence at which strings of this corpus are rejected as not random.
 
     Benjamini and Hochberg's rule over counts on the grid of evidence, which
@@ -157,7 +165,7 @@ def rejection_step(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> int:
     )
     # Shares are scaled to a mean of at most 1 by counting their total.
     total = F.greatest(F.sum("n").over(every), F.sum("shares").over(every))
-    passed = F.pow(F.lit(10.0), -F.col("step") / STEPS_PER_DECADE) * total <= rate * F.sum("n").over(down)
+    passed = F.pow(F.lit(10.0), -F.col("step") / STEPS_PER_DECADE) * total <= FALSE_DISCOVERIES * F.sum("n").over(down)
     found = steps.select("step", passed.alias("passed")).filter("passed").agg(F.min("step")).first()[0]
     return 2**31 - 1 if found is None else found
 
