@@ -119,7 +119,7 @@ def likely(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
 
     signatures = only_near(signatures, pairs.select("a").union(pairs.select("b")))
     of = lambda side: signatures.select(F.col("doc_id").alias(side), F.col("signature").alias(f"of_{side}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").filter(keep("of_a", "of_b")).select("a", "b")
+    return pairs.join(of("a"), "a").join(of("b"), "b").filter(keep("of_a", "of_b")).select("a", "b").distinct()
 
 
 def similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -187,13 +187,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     that share a doc_id are one document, linked if any of its texts is.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = stored(sketches(docs, words, percent), "sketches")
+    # Without words, each id has a set of its own.
+    own = F.when(F.col("n") > 0, F.col("set_a")).otherwise(F.col("doc_id"))
+    rows = stored(sketches(docs, words, percent).withColumn("set_a", own), "sketches")
     same = ["n", "set_a", "set_b"]
-    sets = rows.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")).dropna()
+    sets = rows.groupBy(*same).agg(F.min("doc_id").alias("first")).dropna()
     firsts = stored(sets, "sets")
-    one = rows.join(firsts, [*same]).filter("doc_id = first").dropDuplicates(["doc_id"])
+    one = rows.filter("n > 0").join(firsts, [*same]).filter("doc_id = first").dropDuplicates(same)
     signatures = stored(one.select("doc_id", "bands", "signature"), "signatures")
 
+    # An id with several sets links them.
+    a_set = F.xxhash64(*same)
+    several = rows.groupBy("doc_id").agg(F.min(a_set).alias("x"), F.max(a_set).alias("y")).filter("x != y")
+    texts = rows.join(several.select("doc_id"), "doc_id").join(firsts, same)
+    shared = stored(texts.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(), "shared")
+
     bands = signatures.select("doc_id", F.explode("bands").alias("band"))
     groups = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("m")).filter("m > 1")
     members = stored(bands.join(groups.drop("m"), "band"), "bands")
@@ -201,7 +209,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     tried = stored(
         members.filter("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct(), "pairs"
     )
-    links = stored(similar(likely(tried, signatures, percent), docs, words, percent), "similar")
+    links = stored(similar(likely(tried, signatures, percent), docs, words, percent), "similar").union(shared)
     found = components(links)
 
     # Members of a band's group that the first links left in different components.
