@@ -29,6 +29,8 @@ RANK = 8
 FIT_ROWS = 5_000
 EPOCHS = 16
 KEEP_SCORE = 0.3
+# Score of every document where no labelled one is known; it keeps them.
+UNKNOWN_SCORE = 0.5
 FOLDS = 5
 
 _SIGNS = re.compile(r"[^\w\s]")
@@ -117,6 +119,13 @@ class Model:
         return self.sums(*self.join(rows))[0]
 
 
+def constant(score: float) -> Model:
+    """A model that gives every text the same score (to 1e-12)."""
+    score, size = np.clip(score, 1e-12, 1 - 1e-12), WORDS + STATISTICS
+    bias = float(np.log(score / (1 - score)))
+    return Model(bias, np.zeros(size), np.zeros((size, RANK)), np.zeros(STATISTICS), np.ones(STATISTICS))
+
+
 def fit(rows: list, labels: np.ndarray, seed: int = 0, batch: int = 64) -> Model:
     """Fit by AdaGrad on the logistic loss."""
     rng = np.random.default_rng(seed)
@@ -184,7 +193,9 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> M
     """Fit on at most ``most`` labelled documents outside the held-out fold.
 
     The rows are those of the smallest id hashes, so equal tables give equal
-    models.  A document with contradicting labels counts as good.
+    models.  A document with contradicting labels counts as good.  If all rows
+    have the same label, every score is the share of good ones (0 or 1); without
+    any labelled row it is ``UNKNOWN_SCORE``.
     """
     known = labels.filter(~held_out(F.col("doc_id"))).dropna(subset=["doc_id", "quality"])
     known = known.groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -196,7 +207,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> M
     kind = "slots array<int>, weights array<float>, stats array<double>, quality double"
     sample = rows.dropDuplicates(["doc_id"]).mapInPandas(_extract, kind).toPandas()
     if sample["quality"].nunique() < 2:
-        raise ValueError("the labelled rows need both good and bad documents")
+        return constant(sample["quality"].mean() if len(sample) else UNKNOWN_SCORE)
     return fit(list(zip(sample["slots"], sample["weights"], sample["stats"])), sample["quality"].to_numpy())
 
 
