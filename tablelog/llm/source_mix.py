@@ -32,6 +32,8 @@ SHARD_BLOCKS = 8192
 SEED = 7
 # Rows that one task orders when words are packed into blocks.
 PACK_ROWS = 20_000
+# Where a part stands in the mix: its shard, its block there, and its first word in the block.
+ORDER = ("shard", "slot", "source_no", "at")
 
 
 def source_targets(
@@ -204,8 +206,8 @@ def numbered_rows(docs: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: a row for each part of a text it takes.
+def mixed_parts(docs: DataFrame) -> DataFrame:
+    """The mix itself: a row for each part of a text it takes, with the columns of ``docs`` and ``ORDER``.
 
     A part is the words that one block holds of the text, with the white space
     after them; a text taken whole within a block comes as it is.
@@ -213,24 +215,30 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     columns = docs.columns
     held = numbered_rows(docs.select(F.struct(*columns).alias("doc"), "doc_id", "text", "source"), "doc", "source")
     _, taken = mix(held.drop("doc"))
-    parts = taken.groupBy("row").agg(F.collect_list(F.struct("from_word", "n")).alias("parts"))
+    parts = taken.groupBy("row").agg(F.collect_list(F.struct("from_word", "n", *ORDER)).alias("parts"))
     words = F.regexp_extract_all("doc.text", F.lit(f"(?:^{SPACE})?{WORD}(?:{SPACE})?"), F.lit(0))
     cut = F.array_join(F.slice("words", F.col("part.from_word").cast("int") + 1, F.col("part.n").cast("int")), "")
     mixed = (
         held.join(parts, "row")
         .select("doc", F.transform("parts", lambda p: p).alias("parts"), words.alias("words"))
         .select("doc", F.explode("parts").alias("part"), "words")
-        .select("doc", cut.alias("text"))
+        .select("doc", cut.alias("text"), "part")
     )
     kept = {"text": F.col("text"), "n_chars": F.char_length("text")}
     return mixed.select(
         *[
             kept.get(c, F.col("doc")[c]).cast(docs.schema[c].dataType).alias(c)
             for c in columns
-        ]
+        ],
+        *[F.col("part")[c].alias(c) for c in ORDER],
     )
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The parts of the mix with the columns of ``docs``: shard after shard, each in the order of its slots."""
+    return mixed_parts(docs).orderBy(*ORDER).select(*docs.columns)
+
+
 def run_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the mix takes from each document, and its source's target."""
     rows = numbered_rows(read_table(spark, base_dir, "documents"), "doc_id", "source")
