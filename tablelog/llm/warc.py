@@ -202,6 +202,8 @@ def locate(index: DataFrame, urls: DataFrame) -> DataFrame:
     """Places of all captures of the column ``url``, each URL key counted once.
 
     The driver and tasks hold one row for each index file, not for each capture.
+    A key is looked up in each file by itself, so that one with many captures
+    spreads over the tasks.
     """
     files = sorted((r["first"], r["path"]) for r in index.collect())
     firsts = [f for f, _ in files]
@@ -210,20 +212,29 @@ def locate(index: DataFrame, urls: DataFrame) -> DataFrame:
     def keys(url: pd.Series) -> pd.Series:
         return url.map(url_key, na_action=None)
 
+    @F.pandas_udf("array<int>")
+    def holders(key: pd.Series) -> pd.Series:
+        return key.map(lambda k: range(max(0, bisect.bisect_left(firsts, k) - 1), bisect.bisect_right(firsts, k))).map(list)
+
+    columns = ["file", "offset", "length"]
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         open_index = lru_cache(maxsize=4)(IndexFile)
         for batch in batches:
             places = []
-            for key in batch["key"]:
-                for k in range(max(0, bisect.bisect_left(firsts, key) - 1), len(files)):
-                    if firsts[k] > key:
-                        break
-                    places += [e[1:] for e in open_index(files[k][1]).find(key)]
-            yield pd.DataFrame(places, columns=["file", "offset", "length"])
+            for key, k in zip(batch["key"], batch["holder"]):
+                for entry in open_index(files[k][1]).find(key):
+                    places.append(entry[1:])
+                    if len(places) == BLOCK_ENTRIES:
+                        yield pd.DataFrame(places, columns=columns)
+                        places = []
+            yield pd.DataFrame(places, columns=columns)
 
     # In key order, so that neighbouring lookups share blocks.
     wanted = urls.select(keys("url").alias("key")).distinct()
-    return wanted.repartitionByRange("key").sortWithinPartitions("key").mapInPandas(find, PLACE)
+    wanted = wanted.select("key", F.explode(holders("key")).alias("holder"))
+    ranged = wanted.repartitionByRange(max(1, len(files)), "key", "holder")
+    return ranged.sortWithinPartitions("key", "holder").mapInPandas(find, PLACE)
 
 
 def read_records(places: DataFrame) -> DataFrame:
