@@ -26,8 +26,19 @@ QUERY_STEP = 20
 
 
 def sign_code(vector: Column) -> Column:
-    """The signs of a vector's first 64 numbers as bits; missing numbers give 0."""
-    bit = lambda i: F.when(F.get(vector, i) > 0, F.expr("1L")).otherwise(F.expr("0L"))
+    """The signs of a vector's numbers as 64 bits; missing numbers give 0.
+
+    The bits of a vector of more than 64 numbers are the signs of 64 fixed random
+    sums, in which each number counts as it is or negated.
+    """
+
+    def projected(i: Column) -> Column:
+        negated = lambda k: F.xxhash64(k).bitwiseAND(F.lit(1)) == 1
+        signed = F.transform(vector, lambda x, k: F.when(negated(k * CODE_BITS + i), -x).otherwise(x))
+        return F.aggregate(signed, F.lit(0.0), lambda total, x: total + F.coalesce(x.cast("double"), F.lit(0.0)))
+
+    number = lambda i: F.when(F.size(vector) > CODE_BITS, projected(i)).otherwise(F.get(vector, i))
+    bit = lambda i: F.when(number(i) > 0, F.expr("1L")).otherwise(F.expr("0L"))
     places = F.sequence(F.lit(0), F.lit(CODE_BITS - 1))
     code = F.aggregate(places, F.expr("0L"), lambda code, i: F.shiftleft(code, 1).bitwiseOR(bit(i)))
     return F.when(vector.isNotNull(), code)
