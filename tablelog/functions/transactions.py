@@ -23,25 +23,27 @@ _MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def parse_json(value: Column) -> Column:
-    """The text as field ``v`` of an object that ends with a checksum of the text.
+    """The text as first element of an array whose second one is a checksum of the text.
 
-    The parser ignores what follows the first complete value.  Text after an
-    object therefore hides the checksum, and :func:`is_json_object` sees that.
+    The parser ignores what follows the first complete value, and text with a
+    comma could add values of its own.  Either moves or hides the checksum, and
+    :func:`is_json_object` sees that.
     """
     checksum = F.crc32(value).cast("string")
-    return F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit(',"end":'), checksum, F.lit("}")))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), checksum, F.lit("]")))
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
     """True when the text is one JSON object and nothing else."""
-    whole = F.try_variant_get(parsed, "$.end", "bigint") == F.crc32(value)
-    kind = F.schema_of_variant(F.try_variant_get(parsed, "$.v", "variant"))
-    return F.coalesce(whole & kind.startswith("OBJECT"), F.lit(False))
+    whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.crc32(value)
+    more = F.try_variant_get(parsed, "$[2]", "variant").isNotNull()
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant"))
+    return F.coalesce(whole & ~more & kind.startswith("OBJECT"), F.lit(False))
 
 
 def has_field(parsed: Column, field: str) -> Column:
     # Cast to variant keeps a JSON null as a (non-SQL-null) variant null.
-    return F.try_variant_get(parsed, f"$.v.{field}", "variant").isNotNull()
+    return F.try_variant_get(parsed, f"$[0].{field}", "variant").isNotNull()
 
 
 def amount_value(parsed: Column) -> Column:
@@ -50,7 +52,7 @@ def amount_value(parsed: Column) -> Column:
     Numbers truncate toward zero, numeric text is read and truncated, true is 1,
     false 0, anything else (JSON null, other text, objects) is 0.
     """
-    amount = F.try_variant_get(parsed, "$.v.amount", "variant")
+    amount = F.try_variant_get(parsed, "$[0].amount", "variant")
     text = F.try_variant_get(amount, "$", "string")
     # Casts also read texts such as "7d" or "0x10p0", which are no numbers here.
     number = F.when(text.rlike(NUMBER_PATTERN), F.trim(text))
@@ -68,7 +70,7 @@ def amount_value(parsed: Column) -> Column:
 def time_text(parsed: Column) -> Column:
     """The ``time`` field as text.  Only JSON text can have the instant shape,
     so numbers or booleans read as text are rejected by the shape check later."""
-    return F.try_variant_get(parsed, "$.v.time", "string")
+    return F.try_variant_get(parsed, "$[0].time", "string")
 
 
 def instant_value(text: Column) -> Column:
@@ -82,8 +84,8 @@ def instant_value(text: Column) -> Column:
 
 
 def name_value(parsed: Column) -> Column:
-    is_text = F.schema_of_variant(F.try_variant_get(parsed, "$.v.name", "variant")) == F.lit("STRING")
-    return F.when(is_text, F.try_variant_get(parsed, "$.v.name", "string"))
+    is_text = F.schema_of_variant(F.try_variant_get(parsed, "$[0].name", "variant")) == F.lit("STRING")
+    return F.when(is_text, F.try_variant_get(parsed, "$[0].name", "string"))
 
 
 def transaction_reject_reason(key: Column, value: Column, parsed: Column, time: Column) -> Column:

@@ -35,7 +35,7 @@ def ingest_json(
     for name in required:
         reason = reason.when(~has_field(j, name), F.lit(f"missing {name}"))
     typed = F.struct(
-        *[F.try_variant_get(j, f"$.v.{name}", kind).alias(name) for name, kind in fields.items()],
+        *[F.try_variant_get(j, f"$[0].{name}", kind).alias(name) for name, kind in fields.items()],
         reason.alias("reason"),
     )
     return parsed.select(*keep, F.inline(F.array(typed)))

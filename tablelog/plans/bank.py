@@ -32,7 +32,6 @@ from tablelog.functions.transactions import (
 from tablelog.functions.sql import CUTOFF_SQL, duckdb_instant_text
 from tablelog.operators.scans import (
     DEFAULT_BUCKET_SECONDS,
-    carry_ts,
     running_aggregate,
     time_bucket,
 )
@@ -178,53 +177,28 @@ def bank_balance_upsert(records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Dat
 
 
 def bank_balance_history(
-    records: DataFrame,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    initial: DataFrame | None = None,
+    records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
     """Balance after every valid transaction, in log order per key.
 
     The running count/sum/max is computed per (key, minute of ts) and the
     totals of earlier minutes are added, so the busiest account is spread over
     many tasks (see :mod:`tablelog.operators.scans`).
-
-    ``initial`` (``key, count, balance, max_time``) continues from an earlier
-    state: each account gets one carry-in row before all records.
     """
-    valid = _valid(records).select(
-        "partition", "offset", "ts", "key", "amount", "time", F.lit(1).cast("bigint").alias("_n")
-    )
-    if initial is not None:
-        valid = valid.unionByName(
-            initial.select(
-                F.lit(-1).alias("partition"),
-                F.lit(-1).cast("bigint").alias("offset"),
-                carry_ts().alias("ts"),
-                "key",
-                F.col("balance").cast("bigint").alias("amount"),
-                F.col("max_time").alias("time"),
-                F.col("count").cast("bigint").alias("_n"),
-            )
-        )
     running = running_aggregate(
-        valid,
+        _valid(records).select("partition", "offset", "ts", "key", "amount", "time"),
         key=["key"],
         order=["ts", "partition", "offset"],
-        aggs={
-            "count": ("sum", "_n"),
-            "balance": ("sum", "amount"),
-            "max_time": ("max", "time"),
-        },
+        aggs={"count": ("count", None), "balance": ("sum", "amount"), "max_time": ("max", "time")},
         bucket=time_bucket("ts", bucket_seconds),
     )
-    out = format_balance_rows(
-        running.where(F.col("partition") >= 0).select(
-            "partition", "offset", "key", "count", "balance", "max_time"
-        ),
-        F.col("count"),
-        F.col("balance"),
-        F.col("max_time"),
-    )
+    return format_history(running)
+
+
+def format_history(running: DataFrame) -> DataFrame:
+    """History rows from each transaction's raw running state."""
+    rows = running.select("partition", "offset", "key", "count", "balance", "max_time")
+    out = format_balance_rows(rows, F.col("count"), F.col("balance"), F.col("max_time"))
     return out.select("partition", "offset", *BALANCE_COLUMNS)
 
 

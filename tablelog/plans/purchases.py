@@ -49,6 +49,12 @@ def profile_changes(profiles: DataFrame) -> DataFrame:
     return profiles.where(F.col("key").isNotNull()).select(*PROFILE_COLUMNS)
 
 
+def latest_changes(profiles: DataFrame) -> DataFrame:
+    """Each user's last profile record, a delete included."""
+    latest = latest_by_key(profile_changes(profiles), "key", LOG_ORDER, keep_deletes=True)
+    return latest.select(*PROFILE_COLUMNS)
+
+
 def current_profiles(profiles: DataFrame) -> DataFrame:
     """The current profile table: ``key, value, partition, offset, ts``."""
     latest = latest_by_key(profile_changes(profiles), "key", LOG_ORDER)
@@ -287,10 +293,7 @@ def write_profile_batch(profiles: DataFrame, table_dir: str, batch_id: int) -> N
     The batch's last record per user - a delete included - goes to the batch's
     own folder, replaced if the same batch is written again.
     """
-    changes = latest_by_key(profile_changes(profiles), "key", LOG_ORDER, keep_deletes=True)
-    changes.select(*PROFILE_COLUMNS).write.mode("overwrite").parquet(
-        f"{table_dir}/batch_id={batch_id}"
-    )
+    latest_changes(profiles).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
 
 def read_profile_table(spark: SparkSession, table_dir: str) -> DataFrame:

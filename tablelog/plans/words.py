@@ -16,7 +16,6 @@ from tablelog.functions.sql import CUTOFF_SQL, duckdb_lower
 from tablelog.functions.text import line_tokens as tokenize
 from tablelog.operators.scans import (
     DEFAULT_BUCKET_SECONDS,
-    carry_ts,
     running_aggregate,
     time_bucket,
 )
@@ -89,9 +88,7 @@ def word_count_upsert(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFra
 
 
 def word_count_history(
-    lines: DataFrame,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    initial: DataFrame | None = None,
+    lines: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
     """One row per token: ``partition, offset, position, word, count`` so far.
 
@@ -100,41 +97,21 @@ def word_count_history(
     (word, minute of ts).  Earlier minutes of the word add their totals (see
     :mod:`tablelog.operators.scans`), so a very frequent word is not counted in
     one task.
-
-    ``initial`` (``word, count``) continues counts from an earlier state: each
-    word gets one carry-in row before all records, weighted by its count.
     """
     records = distinct_records(
         lines.where(F.col("value").isNotNull()).select("partition", "offset", "ts", "value")
     )
     tokens = records.select(
-        "partition",
-        "offset",
-        "ts",
-        F.posexplode(tokenize(F.col("value"))).alias("position", "word"),
-        F.lit(1).cast("bigint").alias("_n"),
+        "partition", "offset", "ts", F.posexplode(tokenize(F.col("value"))).alias("position", "word")
     )
-    if initial is not None:
-        tokens = tokens.unionByName(
-            initial.select(
-                F.lit(-1).alias("partition"),
-                F.lit(-1).cast("bigint").alias("offset"),
-                carry_ts().alias("ts"),
-                F.lit(-1).alias("position"),
-                "word",
-                F.col("count").cast("bigint").alias("_n"),
-            )
-        )
     running = running_aggregate(
         tokens,
         key=["word"],
         order=["ts", "partition", "offset", "position"],
-        aggs={"count": ("sum", "_n")},
+        aggs={"count": ("count", None)},
         bucket=time_bucket("ts", bucket_seconds),
     )
-    return running.where(F.col("partition") >= 0).select(
-        "partition", "offset", "position", "word", "count"
-    )
+    return running.select("partition", "offset", "position", "word", "count")
 
 
 def write_word_count_history(lines: DataFrame, output_dir: str) -> None:

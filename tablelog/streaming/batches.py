@@ -1,243 +1,209 @@
-"""Per-record streaming outputs computed JVM-side, one micro-batch at a time.
-
-Each job here is a ``foreachBatch`` over a deduplicated stream.  The per-key
-state (word counts, balances, users' colors and color counts, current
-profiles) is a table with one version per batch id:
-
-* batch ``N`` reads state version ``N-1`` and runs the batch operator of
-  :mod:`tablelog.plans` over its records, with the state injected as one
-  carry-in row per key ahead of them - so the skew-safe bucketed scans do the
-  work, with no Python in the data path;
-* it writes its output rows to ``<output>/batch_id=N`` and state version
-  ``N``, each replacing whatever a failed earlier attempt of the same batch
-  left.  Spark commits the batch only after both writes, so a restart re-runs
-  batch ``N`` against version ``N-1`` and gives the same rows: exactly-once.
-
-Compared with ``applyInPandasWithState`` (:mod:`tablelog.streaming.stateful`),
-this reads and rewrites the whole state table each batch but never calls
-Python per key.  It suits states of bounded size - a vocabulary, a few
-colors - and keys too hot for one task.  State keyed by users or accounts,
-which grows with the data, is better kept in Spark's state store, which only
-touches the keys a batch changes.  Records of a key must arrive in log order
-across batches.
+"""What the streaming jobs do with a micro-batch.
+
+Each function here gives a ``foreachBatch`` function.  It runs the batch operators
+of :mod:`tablelog.plans` over the batch's records, continued from the state that
+the batch before left, and writes output rows and new state to folders of the
+batch (see :mod:`tablelog.streaming.state`).  No record passes through Python, and
+the bucketed scans spread a very busy account, word or color over many tasks.
+Records of a key must arrive in log order across batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelog.operators.aggregates import table_count_changelog
-from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, time_bucket
+from tablelog.functions.enrich import enriched_value
+from tablelog.functions.text import line_tokens as tokenize
+from tablelog.operators.scans import carry_ts, running_aggregate, time_bucket
 from tablelog.operators.tables import upsert_latest
 from tablelog.plans import bank, colors, purchases, words
-from tablelog.sources.records import LOG_ORDER, distinct_records, read_records
-from tablelog.streaming.sinks import BATCH_COLUMN, batch_folder
+from tablelog.sources.records import LOG_ORDER
+from tablelog.streaming.sinks import fan_out_batches, write_batch
+from tablelog.streaming.state import StateTable, read_state
+
+Step = Callable[[DataFrame, int], None]
 
 WORD_STATE = "word string, count bigint"
 BALANCE_STATE = "key string, count bigint, balance bigint, max_time timestamp"
 USER_STATE = "user string, color string, partition int, offset bigint, ts timestamp"
 COUNT_STATE = "color string, count bigint"
 PROFILE_STATE = "key string, value string, partition int, offset bigint, ts timestamp"
-STAGE_SCHEMA = "partition int, offset bigint, ts timestamp, user string, color string"
-CHANGE_SCHEMA = "partition int, offset bigint, ts timestamp, color string, delta int"
-
-
-def _source(spark: SparkSession, source, max_files: int | None) -> DataFrame:
-    if isinstance(source, DataFrame):
-        return source
-    return read_records(spark, source, streaming=True, max_files_per_trigger=max_files)
 
 
-def read_state(spark: SparkSession, state_dir: str, batch_id: int, schema: str) -> DataFrame:
-    """State as of the end of batch ``batch_id - 1`` (empty before the first batch)."""
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(state_dir, batch_id - 1))
+def word_table(out_dir: str) -> StateTable:
+    return StateTable(f"{out_dir}/state/words", WORD_STATE, "word")
 
 
-def read_latest_state(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
-    """The newest state version (the current table after the last batch)."""
-    versions = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(state_dir)
-    last = versions.agg(F.max(BATCH_COLUMN)).first()[0]
-    return versions.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
+def balance_table(out_dir: str) -> StateTable:
+    return StateTable(f"{out_dir}/state/balances", BALANCE_STATE, "key")
 
 
-def _write(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_folder(folder, batch_id))
+def user_table(out_dir: str) -> StateTable:
+    return StateTable(f"{out_dir}/state/users", USER_STATE, "user")
 
 
-def _batch_job(step: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            step(batch, batch_id)
-        finally:
-            batch.unpersist()
+def profile_table(out_dir: str) -> StateTable:
+    return StateTable(f"{out_dir}/state/profiles", PROFILE_STATE, "key")
 
-    return run
 
-
-def word_history_job(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Per-token running word counts; state: ``word, count``."""
-    state_dir = f"{out_dir}/state/words"
+def count_words(out_dir: str) -> Step:
+    """Counts of the words in each batch to the ``word_count`` log, null lines to ``rejects``."""
 
     def step(lines: DataFrame, batch_id: int) -> None:
-        prev = read_state(lines.sparkSession, state_dir, batch_id, WORD_STATE)
-        _write(words.word_count_history(lines, initial=prev), f"{out_dir}/history", batch_id)
-        _write(words.merge_counts(prev, words.word_count(lines)), state_dir, batch_id)
-
-    return _batch_job(step)
-
-
-def balance_history_job(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Per-transaction running balances; state: ``key, count, balance, max_time``."""
-    state_dir = f"{out_dir}/state/balances"
-
-    def step(records: DataFrame, batch_id: int) -> None:
-        prev = read_state(records.sparkSession, state_dir, batch_id, BALANCE_STATE)
-        history = bank.bank_balance_history(records, initial=prev)
-        _write(history, f"{out_dir}/history", batch_id)
-        _write(bank.merge_balances(prev, bank.balance_state(records)), state_dir, batch_id)
-
-    return _batch_job(step)
-
-
-def color_history_job(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Per-vote color count changes over staged votes.
-
-    State: the user table (``user, color`` and the vote's position) and the
-    color counts (``color, count``, zero rows kept).
+        write_batch(words.text_line_rejects(lines), f"{out_dir}/rejects", batch_id)
+        log = lambda rows: write_batch(rows, f"{out_dir}/word_count", batch_id)
+        word_table(out_dir).update(words.word_count(lines), batch_id, words.merge_counts, log)
+
+    return step
+
+
+def running_totals(
+    out_dir: str,
+    key: str,
+    order: Sequence[str],
+    aggs: dict[str, tuple[str, str | None]],
+    keep: Sequence[str],
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Step:
+    """Each record with its key's aggregates so far, to ``history``.
+
+    ``aggs`` maps an output column to ``(kind, input column)`` with the kinds
+    ``count``, ``sum`` (integers), ``max`` and ``min``; the first column of
+    ``order`` is a timestamp.  What a key had before the batch leads its records as
+    one more row.  ``finish`` shapes the columns ``keep`` and ``aggs`` for output.
     """
-    users_dir, counts_dir = f"{out_dir}/state/users", f"{out_dir}/state/counts"
-
-    def step(votes: DataFrame, batch_id: int) -> None:
-        spark = votes.sparkSession
-        users = read_state(spark, users_dir, batch_id, USER_STATE)
-        counts = read_state(spark, counts_dir, batch_id, COUNT_STATE)
-        history = colors.changelog_from_votes(votes, initial_users=users, initial_counts=counts)
-        _write(history, f"{out_dir}/history", batch_id)
-        new_users, new_counts = colors.apply_votes(users, counts, votes)
-        _write(new_users, users_dir, batch_id)
-        _write(new_counts, counts_dir, batch_id)
-
-    return _batch_job(step)
+    kinds = {name: "sum" if kind == "count" else kind for name, (kind, _) in aggs.items()}
+    total = [getattr(F, kind)(name).alias(name) for name, kind in kinds.items()]
 
+    def step(records: DataFrame, batch_id: int) -> None:
+        inputs = {name: F.col(col) if col else F.lit(1).cast("bigint") for name, (_, col) in aggs.items()}
+        held = [*order, *[c for c in keep if c not in (key, *order)]]
+        rows = records.select(key, *[F.col(c).alias(f"_{c}") for c in held], *[c.alias(n) for n, c in inputs.items()])
+        schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in (key, *aggs))
+        table = StateTable(f"{out_dir}/state/totals", schema, key)
+        nothing = {f"_{c}": F.lit(None).cast(records.schema[c].dataType) for c in held} | {f"_{order[0]}": carry_ts()}
+        before = table.of_keys(rows, batch_id).withColumns(nothing)
+        places = [f"_{c}" for c in order]
+        renamed = rows.unionByName(before).withColumnsRenamed({name: f"in_{name}" for name in aggs})
+        running = running_aggregate(
+            renamed, [key], places, {n: (kind, f"in_{n}") for n, kind in kinds.items()}, time_bucket(places[0])
+        )
+        found = running.where(F.col(places[0]) > carry_ts())
+        out = [F.col(c if c == key else f"_{c}").alias(c) for c in keep]
+        write_batch(finish(found.select(*out, *aggs)), f"{out_dir}/history", batch_id)
+        merge = lambda old, new: old.unionByName(new).groupBy(key).agg(*total)
+        table.update(rows.where(F.col(key).isNotNull()).groupBy(key).agg(*total), batch_id, merge)
 
-def color_count_history_job(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Running color counts over a log of per-vote color changes
-    (``partition, offset, ts, color, delta``); state: ``color, count``.
+    return step
 
-    The few colors are the hottest keys there are; the bucketed running sum
-    spreads each color over many tasks, and the state is a handful of rows.
-    """
-    state_dir = f"{out_dir}/state/counts"
 
-    def step(changes: DataFrame, batch_id: int) -> None:
-        prev = read_state(changes.sparkSession, state_dir, batch_id, COUNT_STATE)
-        history = table_count_changelog(
-            changes, "color", LOG_ORDER, time_bucket("ts", DEFAULT_BUCKET_SECONDS), prev
-        )
-        _write(history.select("partition", "offset", "color", "count"), f"{out_dir}/history",
-               batch_id)
-        totals = prev.unionByName(changes.select("color", F.col("delta").alias("count")))
-        counts = totals.groupBy("color").agg(F.sum("count").cast("bigint").alias("count"))
-        _write(counts, state_dir, batch_id)
+def word_history(out_dir: str) -> Step:
+    """The word's count after every token, to ``history``."""
+    place = ["partition", "offset", "position"]
+    totals = running_totals(out_dir, "word", ["ts", *place], {"count": ("count", None)}, [*place, "word"])
 
-    return _batch_job(step)
+    def step(lines: DataFrame, batch_id: int) -> None:
+        tokens = F.posexplode(tokenize(F.col("value"))).alias("position", "word")
+        totals(lines.where("value is not null").select("partition", "offset", "ts", tokens), batch_id)
 
+    return step
 
-def enrichment_job(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """As-of enrichment over a merged stream of profiles (``side`` 0) and
-    purchases (``side`` 1); state: the current profile table."""
-    state_dir = f"{out_dir}/state/profiles"
-    cols = ["partition", "offset", "ts", "key", "value"]
 
-    def step(merged: DataFrame, batch_id: int) -> None:
-        prev = read_state(merged.sparkSession, state_dir, batch_id, PROFILE_STATE)
-        changes = merged.where(F.col("side") == 0).select(*cols)
-        buys = merged.where(F.col("side") == 1).select(*cols)
-        enriched = purchases.enrich_asof(
-            buys, changes, initial=prev.select("key", "value"), with_match=True
-        ).persist()
-        rows = ["partition", "offset", "key", "value"]
-        both = enriched.select(F.lit("left").alias("output"), *rows).unionByName(
-            enriched.where(F.col("matched")).select(F.lit("inner").alias("output"), *rows)
-        )
-        _write(both, f"{out_dir}/enriched", batch_id)
-        enriched.unpersist()
-        current = upsert_latest(
-            prev, purchases.profile_changes(changes), "key", ["ts", "partition", "offset"]
-        ).select(*purchases.PROFILE_COLUMNS)
-        _write(current, state_dir, batch_id)
+def _with_transactions(work: Callable[[DataFrame, DataFrame, int], None]) -> Step:
+    """Parse a batch once, for valid transactions and rejects alike."""
 
-    return _batch_job(step)
+    def step(records: DataFrame, batch_id: int) -> None:
+        parsed = bank.ingest_transactions(records).persist()
+        try:
+            work(parsed.where("reason is null"), parsed.where("reason is not null"), batch_id)
+        finally:
+            parsed.unpersist()
 
+    return step
 
-# --- starting the jobs ------------------------------------------------------------
 
-def _start(df: DataFrame, job, name: str, checkpoint: str, available_now: bool):
-    writer = (
-        df.writeStream.queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(job)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def balances(out_dir: str) -> Step:
+    """Balances that a batch changed to the ``balances`` log, invalid records to ``rejects``."""
 
+    def work(valid: DataFrame, rejects: DataFrame, batch_id: int) -> None:
+        write_batch(rejects.drop("name", "amount", "time"), f"{out_dir}/rejects", batch_id)
+        log = lambda rows: write_batch(bank.format_balances(rows), f"{out_dir}/balances", batch_id)
+        balance_table(out_dir).update(bank.state_of(valid), batch_id, bank.merge_balances, log)
 
-def start_word_history(spark, source, out_dir, checkpoint_dir, available_now=False, max_files=None):
-    """Per-token word counts into ``{out_dir}/history`` (batch folders)."""
-    lines = distinct_records(_source(spark, source, max_files))
-    return [_start(lines, word_history_job(out_dir), "word_count_history_batches",
-                   f"{checkpoint_dir}/history", available_now)]
+    return _with_transactions(work)
 
 
-def start_balance_history(spark, source, out_dir, checkpoint_dir, available_now=False,
-                          max_files=None):
-    """Per-transaction balances into ``{out_dir}/history`` (batch folders)."""
-    records = distinct_records(_source(spark, source, max_files))
-    return [_start(records, balance_history_job(out_dir), "bank_balance_history_batches",
-                   f"{checkpoint_dir}/history", available_now)]
+def balance_history(out_dir: str) -> Step:
+    """The account's balance after every transaction, to ``history``."""
+    aggs = {"count": ("count", None), "balance": ("sum", "amount"), "max_time": ("max", "time")}
+    keep = ["partition", "offset", "key"]
+    totals = running_totals(out_dir, "key", LOG_ORDER, aggs, keep, bank.format_history)
+    return _with_transactions(lambda valid, rejects, batch_id: totals(valid, batch_id))
 
 
-def start_color_history(spark, stage_dir, out_dir, checkpoint_dir, available_now=False):
-    """Color count history and counts from the staged user-to-color log.
+def color_counts(out_dir: str, history: bool = False) -> Step:
+    """Color counts that a batch of staged votes changed, to the ``color_counts`` log.
 
-    The staged log is read in whole committed batches of the stage query.
+    With ``history`` the count after every change goes to ``history`` as well.
     """
-    votes = spark.readStream.schema(STAGE_SCHEMA).parquet(stage_dir)
-    return [_start(votes, color_history_job(out_dir), "favorite_color_batches",
-                   f"{checkpoint_dir}/colors", available_now)]
+    counts_dir = f"{out_dir}/state/counts"
 
+    def step(votes: DataFrame, batch_id: int) -> None:
+        votes, table = votes.persist(), user_table(out_dir)
+        try:
+            users = table.of_keys(votes, batch_id)
+            counts = read_state(votes.sparkSession, counts_dir, batch_id, COUNT_STATE)
+            if history:
+                changes = colors.changelog_from_votes(votes, initial_users=users, initial_counts=counts)
+                write_batch(changes, f"{out_dir}/history", batch_id)
+            _, after = colors.apply_votes(users, counts, votes)
+            # There are as many rows as colors.
+            write_batch(after.coalesce(1), counts_dir, batch_id)
+            after = read_state(votes.sparkSession, counts_dir, batch_id + 1, COUNT_STATE)
+            changed = after.exceptAll(counts).select("color").union(votes.select("color")).distinct()
+            write_batch(after.join(changed, "color", "left_semi"), f"{out_dir}/color_counts", batch_id)
+            merge = lambda old, new: upsert_latest(old, new, "user", LOG_ORDER, value="color")
+            table.update(colors.current_user_colors(votes), batch_id, merge)
+        finally:
+            votes.unpersist()
 
-def start_color_count_history(spark, changes_dir, out_dir, checkpoint_dir, available_now=False):
-    """Color count history from the per-vote changes log (whole committed batches)."""
-    changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(changes_dir)
-    return [_start(changes, color_count_history_job(out_dir), "color_count_batches",
-                   f"{checkpoint_dir}/color_counts", available_now)]
+    return step
 
 
-def start_enrichment(spark, purchases_source, profiles_source, out_dir, checkpoint_dir,
-                     available_now=False):
-    """As-of enrichment of purchases from the changing profiles, both outputs.
+def enrichment(out_dir: str) -> Step:
+    """Purchases with the profile as of arrival, to ``enriched``, left and inner.
 
-    Every trigger takes all that has arrived on both streams.
+    The batch holds records of both topics, told apart by the column ``topic``.
     """
-    cols = ["partition", "offset", "ts", "key", "value"]
-    changes = distinct_records(_source(spark, profiles_source, None)).where(
-        F.col("key").isNotNull()
-    ).select(*cols, F.lit(0).alias("side"))
-    buys = distinct_records(_source(spark, purchases_source, None)).where(
-        F.col("key").isNotNull() & F.col("value").isNotNull()
-    ).select(*cols, F.lit(1).alias("side"))
-    return [_start(changes.unionByName(buys), enrichment_job(out_dir),
-                   "purchase_enrichment_batches", f"{checkpoint_dir}/enriched", available_now)]
-
-
-def read_batch_output(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Rows of all batch folders of one output, without the batch column."""
-    return spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(folder).drop(BATCH_COLUMN)
+    rows = ["partition", "offset", "key", "value"]
+
+    def step(merged: DataFrame, batch_id: int) -> None:
+        table = profile_table(out_dir)
+        changes = merged.where(F.col("topic") == purchases.PROFILES).drop("topic")
+        buys = merged.where(F.col("topic") == purchases.PURCHASES).drop("topic")
+        known = table.of_keys(buys.where("key is not null"), batch_id).select("key", "value")
+        found = purchases.enrich_asof(buys, changes, initial=known, with_match=True)
+        outputs = F.when(F.col("matched"), F.array(F.lit("left"), F.lit("inner"))).otherwise(F.array(F.lit("left")))
+        write_batch(found.select(F.explode(outputs).alias("output"), *rows), f"{out_dir}/enriched", batch_id)
+        latest = purchases.latest_changes(changes)
+        merge = lambda old, new: upsert_latest(old, new, "key", LOG_ORDER)
+        table.update(latest, batch_id, merge)
+
+    return step
+
+
+def static_enrichment(out_dir: str, profiles: DataFrame) -> Step:
+    """Purchases with the profile in a fixed table, to ``left`` and ``inner``."""
+    table = profiles.select("key", F.col("value").alias("_profile"))
+    matched = F.col("_profile").isNotNull()
+    write = fan_out_batches({"left": (None, f"{out_dir}/left"), "inner": (F.col("_matched"), f"{out_dir}/inner")})
+
+    def step(buys: DataFrame, batch_id: int) -> None:
+        value = enriched_value(F.col("value"), F.col("_profile"), matched).alias("value")
+        joined = purchases.live_purchases(buys).join(table, on="key", how="left")
+        write(joined.select("partition", "offset", "key", value, matched.alias("_matched")), batch_id)
+
+    return step

@@ -4,8 +4,9 @@ Every ``start_*`` function starts the queries of one streaming job over a
 source of topic records (a folder that receives Parquet files, or any
 ``readStream`` source with the record schema) and returns them; each query has
 its own checkpoint under ``checkpoint_dir``, so a stop and restart resumes from
-saved progress and state.  Re-delivered records - the same (partition, offset)
-in the same or a later batch - are dropped by Spark's streaming dedup.
+saved progress and state.  A job reads its source once for all its outputs and
+takes each record - each (partition, offset) - once, however late a copy comes
+(see :mod:`tablelog.streaming.state`).
 
 The ``run_*`` functions run a job to completion over one folder of topic dumps
 (``availableNow``) in a fresh folder under the session's shared root, and read
@@ -14,38 +15,34 @@ the result back as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tablelog.functions.enrich import enriched_value
-from tablelog.functions.text import line_tokens
 from tablelog.plans import bank, colors, purchases, words
-from tablelog.session import run_folder
+from tablelog.session import allow_repeated_fields, run_folder
 from tablelog.sources.records import distinct_records, read_records, read_topic
-from tablelog.streaming import batches, stateful
-from tablelog.streaming.sinks import (
-    fan_out_batches,
-    read_batches,
-    read_upserted,
-    write_changelog,
-)
+from tablelog.streaming import batches
+from tablelog.streaming.sinks import read_batches, read_upserted, write_changelog
+from tablelog.streaming.state import once
 
-NO_TIMEOUT = GroupStateTimeout.NoTimeout
-
-# Ship the state functions by value: executors then need only pandas and
-# numpy, not this package on their Python path.
-cloudpickle.register_pickle_by_value(stateful)
+WORD_COUNT_SCHEMA = "word string, count bigint"
+WORD_HISTORY_SCHEMA = "partition int, offset bigint, position int, word string, count bigint"
+BALANCE_SCHEMA = "key string, count bigint, balance bigint, time string, value string"
+BALANCE_HISTORY_SCHEMA = f"partition int, offset bigint, {BALANCE_SCHEMA}"
+STAGE_SCHEMA = "partition int, offset bigint, ts timestamp, user string, color string"
+COLOR_COUNT_SCHEMA = "color string, count bigint"
+COLOR_HISTORY_SCHEMA = "partition int, offset bigint, color string, count bigint"
+ENRICHED_SCHEMA = "output string, partition int, offset bigint, key string, value string"
 
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def _append(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str,
-            partition_by: list[str] | None = None) -> StreamingQuery:
+def _append(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
         .queryName(name)
@@ -53,13 +50,12 @@ def _append(df: DataFrame, path: str, checkpoint: str, available_now: bool, name
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     return _trigger(writer, available_now).start()
 
 
-def _upsert(df: DataFrame, table_dir: str, checkpoint: str, available_now: bool, name: str):
-    return write_changelog(df, table_dir, checkpoint, available_now, name)
+def _start(df: DataFrame, step: batches.Step, name: str, checkpoint: str, available_now: bool):
+    writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(step)
+    return [_trigger(writer, available_now).start()]
 
 
 def stream_aggregate(
@@ -78,28 +74,21 @@ def stream_aggregate(
 def stream_running_aggregate(
     records: DataFrame,
     key: str,
-    order: list[str],
+    order: Sequence[str],
     aggs: dict[str, tuple[str, str | None]],
-    keep: list[str],
-) -> DataFrame:
-    """Every intermediate aggregate value of a stream: one output row per record.
-
-    ``aggs`` maps an output column to ``(kind, input column)`` with kinds
-    ``count``, ``sum`` (integers), ``max`` and ``min``.  Per key, the rows of each
-    micro-batch are applied in ``order`` after the totals kept in the state
-    store, so the output does not depend on batch boundaries as long as a
-    key's records arrive in order.  The result is append-only.
+    keep: Sequence[str],
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = False,
+) -> list[StreamingQuery]:
+    """Every intermediate aggregate value of a stream, one row for each record.
+
+    Rows go to ``{out_dir}/history``; see :func:`tablelog.streaming.batches.running_totals`
+    for the arguments.  They do not depend on where batches end, as long as a key's
+    records arrive in order.
     """
-    types = dict(records.dtypes)
-    out_fields, state_fields = [f"{c} {types[c]}" for c in keep], []
-    for name, (kind, col) in aggs.items():
-        kind_type = "bigint" if kind in ("count", "sum") else types[col]
-        out_fields.append(f"{name} {kind_type}")
-        state_fields.append(f"{name} {kind_type}")
-    fn = stateful.running_aggregate_state(aggs, order, keep)
-    return records.where(F.col(key).isNotNull()).groupBy(key).applyInPandasWithState(
-        fn, ", ".join(out_fields), ", ".join(state_fields), "append", NO_TIMEOUT
-    )
+    step = batches.running_totals(out_dir, key, order, aggs, keep)
+    return _start(records, once(step, f"{out_dir}/state/seen"), f"running_{key}", checkpoint, available_now)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -108,48 +97,29 @@ def await_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-def _records(spark, source, max_files):
-    """The source, with re-delivered (partition, offset) rows dropped.
-
-    Every seen identity stays in the state store, so a copy is dropped however
-    late it comes.
-    """
-    return distinct_records(_source(spark, source, max_files))
-
-
 def _source(spark: SparkSession, source: str | DataFrame, max_files: int | None) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     return read_records(spark, source, streaming=True, max_files_per_trigger=max_files)
 
 
-# --- word count -----------------------------------------------------------------
+def _job(spark, source, max_files, step, name, out_dir, checkpoint_dir, available_now):
+    """One query that runs ``step`` on each batch of records not seen before."""
+    records = _source(spark, source, max_files)
+    step = once(step, f"{out_dir}/state/seen")
+    return _start(records, step, name, f"{checkpoint_dir}/{name}", available_now)
 
-WORD_COUNT_SCHEMA = "word string, count bigint"
 
+# --- word count -----------------------------------------------------------------
 
 def start_word_count(spark, source, out_dir, checkpoint_dir, available_now=False, max_files=None):
-    """Running word counts (``update`` mode, merged per trigger) and quarantine.
+    """Running word counts, merged per trigger, and quarantine, from one read.
 
     Outputs: ``{out_dir}/word_count`` (upserts per batch, read with
     :func:`read_word_count`) and ``{out_dir}/rejects`` (null lines).
     """
-    records = _records(spark, source, max_files)
-    counts = (
-        records.where(F.col("value").isNotNull())
-        .select(F.explode(line_tokens(F.col("value"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    rejects = records.where(F.col("value").isNull()).select(
-        "partition", "offset", "ts", F.lit("null value").alias("reason")
-    )
-    return [
-        _upsert(counts, f"{out_dir}/word_count", f"{checkpoint_dir}/word_count",
-                available_now, "word_count"),
-        _append(rejects, f"{out_dir}/rejects", f"{checkpoint_dir}/rejects",
-                available_now, "text_line_rejects"),
-    ]
+    step = batches.count_words(out_dir)
+    return _job(spark, source, max_files, step, "word_count", out_dir, checkpoint_dir, available_now)
 
 
 def read_word_count(spark, out_dir) -> DataFrame:
@@ -165,55 +135,23 @@ def read_word_count_updates(spark, out_dir) -> DataFrame:
 
 def start_word_count_history(spark, source, out_dir, checkpoint_dir, available_now=False,
                              max_files=None):
-    """One output row per token with the word's count so far (append)."""
-    records = _records(spark, source, max_files)
-    tokens = records.where(F.col("value").isNotNull()).select(
-        "partition", "offset", "ts",
-        F.posexplode(line_tokens(F.col("value"))).alias("position", "word"),
-    )
-    history = stream_running_aggregate(
-        tokens,
-        "word",
-        ["ts", "partition", "offset", "position"],
-        {"count": ("count", None)},
-        keep=["partition", "offset", "position", "word"],
-    )
-    return [_append(history, f"{out_dir}/history", f"{checkpoint_dir}/history",
-                    available_now, "word_count_history")]
+    """One output row per token with the word's count so far, in ``{out_dir}/history``."""
+    step = batches.word_history(out_dir)
+    return _job(spark, source, max_files, step, "word_history", out_dir, checkpoint_dir, available_now)
 
 
 # --- balances -------------------------------------------------------------------
 
-def _valid_transactions(records: DataFrame) -> DataFrame:
-    return bank.ingest_transactions(records).where(F.col("reason").isNull())
-
-
 def start_bank_balance(spark, source, out_dir, checkpoint_dir, available_now=False,
                        max_files=None):
     """Balances kept in state, upserted per trigger, each transaction once.
 
-    Progress and the aggregate state commit with the checkpoint; a batch run
-    again after its output was written replaces its own batch folder.
+    Outputs, from one read and parse: ``{out_dir}/balances`` (read with
+    :func:`read_balances`) and ``{out_dir}/rejects``.
     """
-    records = _records(spark, source, max_files)
-    state = _valid_transactions(records).groupBy("key").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.sum("amount").alias("balance"),
-        F.max("time").alias("max_time"),
-    )
-    balances = bank.format_balances(state)
-    rejects = bank.ingest_transactions(records).where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "ts", "key", "value", "reason"
-    )
-    return [
-        _upsert(balances, f"{out_dir}/balances", f"{checkpoint_dir}/balances",
-                available_now, "bank_balance"),
-        _append(rejects, f"{out_dir}/rejects", f"{checkpoint_dir}/rejects",
-                available_now, "bank_transaction_rejects"),
-    ]
-
-
-BALANCE_SCHEMA = "key string, count bigint, balance bigint, time string, value string"
+    allow_repeated_fields(spark)
+    step = batches.balances(out_dir)
+    return _job(spark, source, max_files, step, "balances", out_dir, checkpoint_dir, available_now)
 
 
 def read_balances(spark, out_dir) -> DataFrame:
@@ -226,34 +164,18 @@ def read_balance_updates(spark, out_dir) -> DataFrame:
 
 def start_bank_balance_history(spark, source, out_dir, checkpoint_dir, available_now=False,
                                max_files=None):
-    """One output row per valid transaction with the account's balance after it."""
-    records = _records(spark, source, max_files)
-    valid = _valid_transactions(records).select(
-        "partition", "offset", "ts", "key", "amount", "time"
-    )
-    running = stream_running_aggregate(
-        valid,
-        "key",
-        ["ts", "partition", "offset"],
-        {"count": ("count", None), "balance": ("sum", "amount"), "max_time": ("max", "time")},
-        keep=["partition", "offset", "key"],
-    )
-    history = bank.format_balance_rows(
-        running, F.col("count"), F.col("balance"), F.col("max_time")
-    ).select("partition", "offset", *bank.BALANCE_COLUMNS)
-    return [_append(history, f"{out_dir}/history", f"{checkpoint_dir}/history",
-                    available_now, "bank_balance_history")]
+    """One output row per valid transaction with the balance after it, in ``{out_dir}/history``."""
+    allow_repeated_fields(spark)
+    step = batches.balance_history(out_dir)
+    return _job(spark, source, max_files, step, "balance_history", out_dir, checkpoint_dir, available_now)
 
 
 # --- favorite colors ------------------------------------------------------------
 
-STAGE_SCHEMA = "partition int, offset bigint, ts timestamp, user string, color string"
-
-
 def start_user_color_stage(spark, source, out_dir, checkpoint_dir, available_now=False,
                            max_files=None):
     """First stage: cleaned votes appended to ``{out_dir}/stage``, rejects aside."""
-    parsed = colors.parse_votes(_records(spark, source, max_files))
+    parsed = colors.parse_votes(distinct_records(_source(spark, source, max_files)))
     stage = parsed.where(F.col("reason").isNull()).select(
         "partition", "offset", "ts", "user", "color"
     )
@@ -268,83 +190,41 @@ def start_user_color_stage(spark, source, out_dir, checkpoint_dir, available_now
     ]
 
 
-def _stage_stream(spark, out_dir) -> DataFrame:
-    """The staged log as a stream.  It always takes whole committed batches of
-    the stage query (no file cap), which keeps each user's votes in order."""
-    return spark.readStream.schema(STAGE_SCHEMA).parquet(f"{out_dir}/stage")
-
-
-def start_color_counts(spark, out_dir, checkpoint_dir, available_now=False):
-    """Second stage: per-user state turns votes into signed deltas (append),
-    summed per color in ``update`` mode - decrements included."""
-    deltas = _stage_stream(spark, out_dir).groupBy("user").applyInPandasWithState(
-        stateful.user_vote_deltas, stateful.VOTE_DELTA_SCHEMA, stateful.USER_STATE_SCHEMA,
-        "append", NO_TIMEOUT,
-    )
-    counts = deltas.groupBy("color").agg(F.sum("delta").cast("bigint").alias("count"))
-    return [_upsert(counts, f"{out_dir}/color_counts", f"{checkpoint_dir}/color_counts",
-                    available_now, "favorite_color_counts")]
-
+def start_color_counts(spark, out_dir, checkpoint_dir, available_now=False, history=False):
+    """Second stage: users per color from the staged log, decrements included.
 
-COLOR_COUNT_SCHEMA = "color string, count bigint"
+    The staged log is taken in whole committed batches of the first stage (no file
+    cap), which keeps each user's votes in order.  Changed counts go to
+    ``{out_dir}/color_counts``; with ``history`` the count after every single change
+    goes to ``{out_dir}/history`` too.
+    """
+    votes = spark.readStream.schema(STAGE_SCHEMA).parquet(f"{out_dir}/stage")
+    step = batches.color_counts(out_dir, history)
+    return _start(votes, step, "color_counts", f"{checkpoint_dir}/color_counts", available_now)
 
 
 def read_color_counts(spark, out_dir) -> DataFrame:
     return read_upserted(spark, f"{out_dir}/color_counts", COLOR_COUNT_SCHEMA, ["color"])
 
 
-def start_color_changes(spark, out_dir, checkpoint_dir, available_now=False):
-    """Second stage of the history: each vote's net color changes, keyed by color."""
-    changes = _stage_stream(spark, out_dir).groupBy("user").applyInPandasWithState(
-        stateful.user_vote_net_changes, stateful.VOTE_DELTA_SCHEMA, stateful.USER_STATE_SCHEMA,
-        "append", NO_TIMEOUT,
-    )
-    return [_append(changes, f"{out_dir}/changes", f"{checkpoint_dir}/changes", available_now,
-                    "color_changes")]
-
-
-def start_color_history(spark, out_dir, checkpoint_dir, available_now=False):
-    """Third stage: per-color running count after every change (append).
-
-    Reads whole committed batches of the changes log, so a color's changes
-    are applied in log order."""
-    reader = spark.readStream.schema(stateful.VOTE_DELTA_SCHEMA)
-    history = reader.parquet(f"{out_dir}/changes").groupBy("color").applyInPandasWithState(
-        stateful.color_history, stateful.COLOR_HISTORY_SCHEMA, stateful.COLOR_STATE_SCHEMA,
-        "append", NO_TIMEOUT,
-    )
-    return [_append(history, f"{out_dir}/history", f"{checkpoint_dir}/history", available_now,
-                    "favorite_color_changelog")]
-
-
 # --- purchase enrichment --------------------------------------------------------
 
 def start_enrichment(spark, purchases_source, profiles_source, out_dir, checkpoint_dir,
                      available_now=False):
     """Enrich purchases from the changing profile stream, as of arrival.
 
-    Both streams are deduplicated, merged and grouped by user; per-user state
-    holds the current profile (removed on a delete).  One read of the
-    purchases feeds the ``output=left`` and ``output=inner`` folders.  Every
-    trigger takes all that has arrived on both streams: a cap on files would let
-    purchases run ahead of the profiles before them.
+    One query reads both streams and writes left and inner rows to
+    ``{out_dir}/enriched``.  Every trigger takes all that has arrived on both: a cap
+    on files would let purchases run ahead of the profiles before them.
     """
-    buys = _records(spark, purchases_source, None).where(
-        F.col("key").isNotNull() & F.col("value").isNotNull()
-    )
-    changes = _records(spark, profiles_source, None).where(
-        F.col("key").isNotNull()
-    )
-    merged = changes.select("partition", "offset", "ts", "key", "value", F.lit(0).alias("side"))
-    merged = merged.unionByName(
-        buys.select("partition", "offset", "ts", "key", "value", F.lit(1).alias("side"))
-    )
-    enriched = merged.groupBy("key").applyInPandasWithState(
-        stateful.profile_lookup, stateful.ENRICHED_SCHEMA, stateful.PROFILE_STATE_SCHEMA,
-        "append", NO_TIMEOUT,
-    )
-    return [_append(enriched, f"{out_dir}/enriched", f"{checkpoint_dir}/enriched",
-                    available_now, "purchase_enrichment", partition_by=["output"])]
+    sources = {purchases.PROFILES: profiles_source, purchases.PURCHASES: purchases_source}
+    columns = ["partition", "offset", "ts", "key", "value"]
+    changes, buys = [
+        _source(spark, source, None).select(F.lit(topic).alias("topic"), *columns)
+        for topic, source in sources.items()
+    ]
+    step = once(batches.enrichment(out_dir), f"{out_dir}/state/seen", by=("topic", "partition"))
+    return _start(changes.unionByName(buys), step, "purchase_enrichment", f"{checkpoint_dir}/enriched", available_now)
 
 
 def start_static_enrichment(spark, purchases_source, profile_table: DataFrame, out_dir,
@@ -355,28 +235,8 @@ def start_static_enrichment(spark, purchases_source, profile_table: DataFrame, o
     checkpointed) before the start, so every batch sees the same snapshot.
     One read of the purchases feeds the left and inner folders.
     """
-    buys = _records(spark, purchases_source, max_files).where(
-        F.col("key").isNotNull() & F.col("value").isNotNull()
-    )
-    table = profile_table.select("key", F.col("value").alias("_profile"))
-    joined = buys.join(table, on="key", how="left").select(
-        "partition", "offset", "key",
-        enriched_value(F.col("value"), F.col("_profile"), F.col("_profile").isNotNull()).alias(
-            "value"
-        ),
-        F.col("_profile").isNotNull().alias("_matched"),
-    )
-    branches = {
-        "left": (None, f"{out_dir}/left"),
-        "inner": (F.col("_matched"), f"{out_dir}/inner"),
-    }
-    writer = (
-        joined.writeStream.queryName("purchase_enrichment_static")
-        .outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_dir}/enriched")
-        .foreachBatch(fan_out_batches(branches))
-    )
-    return [_trigger(writer, available_now).start()]
+    step = batches.static_enrichment(out_dir, profile_table)
+    return _job(spark, purchases_source, max_files, step, "enriched", out_dir, checkpoint_dir, available_now)
 
 
 ENRICHED_OUTPUT = "partition int, offset bigint, key string, value string"
@@ -392,6 +252,15 @@ def read_static_enrichment(spark, out_dir) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def read_enrichment(spark, out_dir) -> DataFrame:
+    return read_batches(spark, f"{out_dir}/enriched", ENRICHED_SCHEMA).drop("batch_id")
+
+
+def read_history(spark, out_dir, schema: str) -> DataFrame:
+    """All rows that a history job has written."""
+    return read_batches(spark, f"{out_dir}/history", schema).drop("batch_id")
+
+
 # --- run over a folder of dumps (availableNow) ------------------------------------
 
 def _run(spark: SparkSession, name: str):
@@ -418,8 +287,8 @@ def run_word_count_update_stream(spark: SparkSession, base_dir: str) -> DataFram
 def run_word_count_stream_history(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "word_count_stream_history")
     lines = _topic(spark, base_dir, "text_lines")
-    await_all(batches.start_word_history(spark, lines, out, cp, True))
-    return batches.read_batch_output(spark, f"{out}/history", stateful.WORD_HISTORY_SCHEMA)
+    await_all(start_word_count_history(spark, lines, out, cp, True))
+    return read_history(spark, out, WORD_HISTORY_SCHEMA)
 
 
 def run_bank_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -440,8 +309,7 @@ def run_bank_balance_history_stream(spark: SparkSession, base_dir: str) -> DataF
     out, cp = _run(spark, "bank_balance_history_stream")
     records = _topic(spark, base_dir, "bank_transactions")
     await_all(start_bank_balance_history(spark, records, out, cp, True))
-    schema = "partition int, offset bigint, " + BALANCE_SCHEMA
-    return spark.read.schema(schema).parquet(f"{out}/history")
+    return read_history(spark, out, BALANCE_HISTORY_SCHEMA)
 
 
 def run_user_color_stage_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,14 +326,10 @@ def run_favorite_color_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_favorite_color_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stage votes, turn them into per-vote changes with per-user state, then
-    keep running color counts in a small state table (see
-    :func:`tablelog.streaming.batches.color_count_history_job`)."""
     out, cp = _run(spark, "favorite_color_changelog_stream")
     await_all(start_user_color_stage(spark, _topic(spark, base_dir, "color_votes"), out, cp, True))
-    await_all(start_color_changes(spark, out, cp, True))
-    await_all(batches.start_color_count_history(spark, f"{out}/changes", out, cp, True))
-    return batches.read_batch_output(spark, f"{out}/history", stateful.COLOR_HISTORY_SCHEMA)
+    await_all(start_color_counts(spark, out, cp, True, history=True))
+    return read_history(spark, out, COLOR_HISTORY_SCHEMA)
 
 
 def run_favorite_color_update_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -482,8 +346,7 @@ def run_purchase_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFr
     buys = _topic(spark, base_dir, "user_purchases")
     profiles = _topic(spark, base_dir, "user_profiles")
     await_all(start_enrichment(spark, buys, profiles, out, cp, True))
-    rows = spark.read.schema(f"{ENRICHED_OUTPUT}, output string").parquet(f"{out}/enriched")
-    return rows.select("output", "partition", "offset", "key", "value")
+    return read_enrichment(spark, out)
 
 
 def run_purchase_enrichment_static_stream(spark: SparkSession, base_dir: str) -> DataFrame:

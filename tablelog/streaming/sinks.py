@@ -24,13 +24,16 @@ def batch_folder(table_dir: str, batch_id: int) -> str:
     return f"{table_dir}/{BATCH_COLUMN}={batch_id}"
 
 
-def upsert_batches(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function that stores each batch's updates idempotently."""
+def write_batch(
+    df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None
+) -> None:
+    """Write a batch's rows to its own folder, in place of an earlier attempt."""
+    df.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id), partitionBy=partition_by)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
 
-    return write
+def upsert_batches(table_dir: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that stores each batch's updates idempotently."""
+    return lambda batch, batch_id: write_batch(batch, table_dir, batch_id)
 
 
 def fan_out_batches(
@@ -47,7 +50,7 @@ def fan_out_batches(
         try:
             for predicate, folder in branches.values():
                 part = batch if predicate is None else batch.where(predicate)
-                part.write.mode("overwrite").parquet(batch_folder(folder, batch_id))
+                write_batch(part, folder, batch_id)
         finally:
             batch.unpersist()
 

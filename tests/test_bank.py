@@ -193,7 +193,19 @@ def test_history_matches_a_replay_of_generated_transactions(spark):
 
 @pytest.mark.parametrize(
     "text",
-    ['{"amount":1,"time":"T"} {"amount":2}', '{"amount":1,"time":"T"}}', '{"amount":1,"time":"T"},"end":0}'],
+    [
+        '{"amount":1,"time":"T"} {"amount":2}',
+        '{"amount":1,"time":"T"}}',
+        '{"amount":1,"time":"T"},"end":0}',
+        '{"amount":1,"time":"T"},"x":1',
+        '{"amount":1,"time":"T"},{"amount":2}',
+        '{"amount":1,"time":"T"},',
+        '{"amount":1,"time":"T"}]',
+        '{"amount":1,"time":"T"},7],[8',
+        '1,"v":{"amount":1,"time":"T"}',
+        '1,{"amount":1,"time":"T"}',
+        '[{"amount":1,"time":"T"}]',
+    ],
 )
 def test_text_after_an_object_is_rejected(spark, text):
     # Made-up values with something behind the first object.

@@ -10,12 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablelog.plans import bank, colors, purchases, words
-from tablelog.sources.records import TOPICS, read_topic
-from tablelog.streaming import batches, jobs, stateful
+from tablelog.sources.records import LOG_ORDER, RECORD_SCHEMA, TOPICS, read_topic
+from tablelog.streaming import batches, jobs
 from tablelog.streaming.sinks import read_upserted, upsert_batches
+from tablelog.streaming.state import StateTable, once
 from tests.compare import frames_equal
 
 ARROW_SCHEMA = pa.schema(
@@ -86,7 +88,8 @@ def test_balance_stream_counts_each_transaction_once(spark, small, tmp_path):
     feed(src, parts[1:], start=1)
     jobs.await_all(jobs.start_bank_balance(spark, src, out, cp, available_now=True, max_files=1))
     _same(jobs.read_balances(spark, out), bank.bank_balance(records))
-    rejects = spark.read.parquet(f"{out}/rejects")
+    rejects = spark.read.parquet(f"{out}/rejects").drop("batch_id")
+    _same(rejects, bank.transaction_rejects(records))
     assert rejects.count() == bank.transaction_rejects(records).count()
 
 
@@ -102,15 +105,15 @@ def test_retried_upsert_batch_changes_nothing(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [("a", 5), ("b", 2)]
 
 
-def test_word_history_stream_equals_batch(spark, small, tmp_path):
+def test_word_history_stream_equals_batch_across_restart(spark, small, tmp_path):
     lines = read_topic(spark, small, "text_lines")
+    parts = _splits(lines, [0.2, 0.5, 0.7])
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
-    feed(src, _splits(lines, [0.2, 0.5, 0.7]))
+    feed(src, parts[:2], redeliver=False)
     jobs.await_all(jobs.start_word_count_history(spark, src, out, cp, True, max_files=1))
-    got = spark.read.parquet(f"{out}/history").select(
-        "partition", "offset", "position", "word", "count"
-    )
-    _same(got, words.word_count_history(lines))
+    feed(src, parts[2:], start=2)
+    jobs.await_all(jobs.start_word_count_history(spark, src, out, cp, True, max_files=1))
+    _same(jobs.read_history(spark, out, jobs.WORD_HISTORY_SCHEMA), words.word_count_history(lines))
 
 
 def test_balance_history_stream_equals_batch(spark, small, tmp_path):
@@ -118,9 +121,7 @@ def test_balance_history_stream_equals_batch(spark, small, tmp_path):
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     feed(src, _splits(records, [0.1, 0.4, 0.9]))
     jobs.await_all(jobs.start_bank_balance_history(spark, src, out, cp, True, max_files=1))
-    got = spark.read.parquet(f"{out}/history").select(
-        "partition", "offset", "key", "count", "balance", "time", "value"
-    )
+    got = jobs.read_history(spark, out, jobs.BALANCE_HISTORY_SCHEMA)
     _same(got, bank.bank_balance_history(records))
 
 
@@ -129,13 +130,11 @@ def test_color_streams_equal_batch(spark, small, tmp_path):
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
     feed(src, _splits(votes, [0.3, 0.6]))
     jobs.await_all(jobs.start_user_color_stage(spark, src, out, cp, True, max_files=1))
-    jobs.await_all(jobs.start_color_counts(spark, out, cp, True))
-    jobs.await_all(jobs.start_color_changes(spark, out, cp, True))
-    jobs.await_all(jobs.start_color_history(spark, out, cp, True))
+    jobs.await_all(jobs.start_color_counts(spark, out, cp, True, history=True))
     stage = spark.read.schema(jobs.STAGE_SCHEMA).parquet(f"{out}/stage")
     _same(stage, colors.user_color_stage(votes))
     _same(jobs.read_color_counts(spark, out), colors.favorite_color_counts(votes))
-    history = spark.read.parquet(f"{out}/history").select("partition", "offset", "color", "count")
+    history = jobs.read_history(spark, out, jobs.COLOR_HISTORY_SCHEMA)
     _same(history, colors.favorite_color_changelog(votes))
 
 
@@ -153,9 +152,7 @@ def test_enrichment_stream_equals_asof_batch(spark, small, tmp_path):
             spark, str(tmp_path / "buys"), str(tmp_path / "profiles"), out, cp, True
         )
     )
-    got = spark.read.parquet(f"{out}/enriched").select(
-        "output", "partition", "offset", "key", "value"
-    )
+    got = jobs.read_enrichment(spark, out)
     want = (
         purchases.enrich_asof(buys, profiles)
         .select(F.lit("left").alias("output"), "*")
@@ -188,70 +185,29 @@ def test_static_enrichment_stream_equals_snapshot(spark, small, tmp_path):
     _same(jobs.read_static_enrichment(spark, out), want)
 
 
-def test_word_history_with_state_table_across_restart(spark, small, tmp_path):
-    lines = read_topic(spark, small, "text_lines")
-    parts = _splits(lines, [0.2, 0.5, 0.7])
-    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
-    feed(src, parts[:2], redeliver=False)
-    jobs.await_all(batches.start_word_history(spark, src, out, cp, True, max_files=1))
-    feed(src, parts[2:], start=2)
-    jobs.await_all(batches.start_word_history(spark, src, out, cp, True, max_files=1))
-    got = batches.read_batch_output(spark, f"{out}/history", stateful.WORD_HISTORY_SCHEMA)
-    _same(got, words.word_count_history(lines))
-    state = batches.read_latest_state(spark, f"{out}/state/words", batches.WORD_STATE)
-    _same(state, words.word_count(lines))
-
-
-def test_balance_history_with_state_table(spark, small, tmp_path):
-    records = read_topic(spark, small, "bank_transactions")
-    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
-    feed(src, _splits(records, [0.3, 0.6]))
-    jobs.await_all(batches.start_balance_history(spark, src, out, cp, True, max_files=1))
-    schema = "partition int, offset bigint, " + jobs.BALANCE_SCHEMA
-    _same(batches.read_batch_output(spark, f"{out}/history", schema),
-          bank.bank_balance_history(records))
-
-
-def test_color_history_with_state_tables(spark, small, tmp_path):
-    votes = read_topic(spark, small, "color_votes")
-    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
-    feed(src, _splits(votes, [0.3, 0.6]))
-    jobs.await_all(jobs.start_user_color_stage(spark, src, out, cp, True, max_files=1))
-    jobs.await_all(batches.start_color_history(spark, f"{out}/stage", out, cp, True))
-    history = batches.read_batch_output(spark, f"{out}/history", stateful.COLOR_HISTORY_SCHEMA)
-    _same(history, colors.favorite_color_changelog(votes))
-    counts = batches.read_latest_state(spark, f"{out}/state/counts", batches.COUNT_STATE)
-    _same(counts, colors.favorite_color_counts(votes))
-
-    other = str(tmp_path / "out2")
-    jobs.await_all(jobs.start_color_changes(spark, out, cp, True))
-    jobs.await_all(batches.start_color_count_history(spark, f"{out}/changes", other, cp, True))
-    history = batches.read_batch_output(spark, f"{other}/history", stateful.COLOR_HISTORY_SCHEMA)
-    _same(history, colors.favorite_color_changelog(votes))
-
-
-def test_enrichment_with_state_table(spark, small, tmp_path):
+def test_color_and_profile_state_over_many_batches(spark, small, tmp_path):
+    """The staged votes and the profiles arrive in several runs, each one batch."""
+    votes, profiles = read_topic(spark, small, "color_votes"), read_topic(spark, small, "user_profiles")
     buys = read_topic(spark, small, "user_purchases")
-    profiles = read_topic(spark, small, "user_profiles")
-    cut = buys.select(F.percentile_approx("ts", 0.5)).first()[0]
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
-    for name, df in (("buys", buys), ("profiles", profiles)):
-        early = df.where(F.col("ts") < F.lit(cut))
-        late = df.where(F.col("ts") >= F.lit(cut))
-        feed(str(tmp_path / name), [early.toPandas(), late.toPandas()])
-    jobs.await_all(batches.start_enrichment(
-        spark, str(tmp_path / "buys"), str(tmp_path / "profiles"), out, cp, True
-    ))
-    got = batches.read_batch_output(
-        spark, f"{out}/enriched", "output string, partition int, offset bigint, key string, value string"
-    )
-    want = (
-        purchases.enrich_asof(buys, profiles).select(F.lit("left").alias("output"), "*")
-        .unionByName(purchases.enrich_asof(buys, profiles, inner=True)
-                     .select(F.lit("inner").alias("output"), "*"))
-    )
-    _same(got, want)
-    state = batches.read_latest_state(spark, f"{out}/state/profiles", batches.PROFILE_STATE)
+    moments = [F.lit(t[0]) for t in profiles.selectExpr(
+        "explode(percentile_approx(ts, array(0.2, 0.5, 0.8))) t").orderBy("t").collect()]
+    for i, (low, high) in enumerate(zip([None, *moments], [*moments, None])):
+        for name, df in (("votes", votes), ("profiles", profiles), ("buys", buys)):
+            part = df if low is None else df.where(F.col("ts") >= low)
+            part = part if high is None else part.where(F.col("ts") < high)
+            feed(f"{tmp_path}/{name}", [part.toPandas()], start=i, redeliver=False)
+        jobs.await_all(jobs.start_user_color_stage(spark, f"{tmp_path}/votes", out, cp, True))
+        jobs.await_all(jobs.start_color_counts(spark, out, cp, True, history=True))
+        jobs.await_all(jobs.start_enrichment(
+            spark, f"{tmp_path}/buys", f"{tmp_path}/profiles", f"{out}/buys", f"{cp}/buys", True))
+    _same(jobs.read_history(spark, out, jobs.COLOR_HISTORY_SCHEMA), colors.favorite_color_changelog(votes))
+    _same(jobs.read_color_counts(spark, out), colors.favorite_color_counts(votes))
+    current = colors.current_user_colors(colors.valid_votes(votes))
+    _same(batches.user_table(out).read_latest(spark).select(*current.columns), current)
+    rows = jobs.read_enrichment(spark, f"{out}/buys").where("output = 'left'").drop("output")
+    _same(rows, purchases.enrich_asof(buys, profiles))
+    state = batches.profile_table(f"{out}/buys").read_latest(spark)
     _same(state, purchases.current_profiles(profiles))
 
 
@@ -272,13 +228,8 @@ def test_batch_failing_after_its_write_is_neither_lost_nor_doubled(spark, small,
             raise RuntimeError("simulated failure after the batch was written")
 
     def start():
-        state = jobs._valid_transactions(
-            jobs.distinct_records(jobs.read_records(spark, src, True, 1))
-        ).groupBy("key").agg(
-            F.count(F.lit(1)).alias("count"),
-            F.sum("amount").alias("balance"),
-            F.max("time").alias("max_time"),
-        )
+        records = jobs.distinct_records(jobs.read_records(spark, src, True, 1))
+        state = bank.state_of(bank.ingest_transactions(records).where("reason is null"))
         return (
             bank.format_balances(state).writeStream.outputMode("update")
             .option("checkpointLocation", cp).foreachBatch(write_then_fail_once)
@@ -292,6 +243,51 @@ def test_batch_failing_after_its_write_is_neither_lost_nor_doubled(spark, small,
     _same(jobs.read_balances(spark, out), bank.bank_balance(records))
 
 
+@pytest.mark.parametrize("step", [batches.balances, batches.balance_history])
+def test_retried_batch_counts_no_record_twice(spark, small, tmp_path, step):
+    """A batch is stopped after it wrote its output and state, and runs again."""
+    records = read_topic(spark, small, "bank_transactions")
+    out = str(tmp_path)
+    run = once(step(out), f"{out}/seen")
+    parts = [spark.createDataFrame(p, RECORD_SCHEMA) for p in _splits(records, [0.3, 0.7])]
+    for batch_id, part in enumerate([parts[0], parts[1].union(parts[0]), parts[2].union(parts[0])]):
+        run(part, batch_id)
+        run(part, batch_id)
+    if step is batches.balances:
+        _same(jobs.read_balances(spark, out), bank.bank_balance(records))
+    else:
+        _same(jobs.read_history(spark, out, jobs.BALANCE_HISTORY_SCHEMA), bank.bank_balance_history(records))
+
+
+def test_a_batch_rewrites_only_the_parts_it_changes(spark, tmp_path):
+    table = StateTable(str(tmp_path), "word string, count bigint", "word")
+    rows = lambda names: spark.createDataFrame([(n, 1) for n in names], table.schema)
+    names = [f"w{i}" for i in range(200)]
+    for batch_id, changed in enumerate([names, ["w3"], ["w3", "new"], []]):
+        table.update(rows(changed), batch_id, words.merge_counts)
+    counts = {r.word: r["count"] for r in table.read_latest(spark).collect()}
+    assert counts == dict.fromkeys(names, 1) | {"w3": 3, "new": 1}
+    written = [len(list(tmp_path.glob(f"data/batch_id={i}/part=*"))) for i in range(4)]
+    assert written[0] == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert written[1] == 1 and written[2] in (1, 2) and written[3] == 0
+
+
+def test_running_aggregates_of_any_stream(spark, small, tmp_path):
+    records = read_topic(spark, small, "user_purchases")
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    feed(src, _splits(records, [0.4, 0.8]))
+    aggs = {"rows": ("count", None), "total": ("sum", "offset"), "top": ("max", "value"), "least": ("min", "ts")}
+    jobs.await_all(jobs.stream_running_aggregate(
+        jobs.read_records(spark, src, True, 1), "key", LOG_ORDER, aggs, ["partition", "offset"], out, cp, True))
+    got = jobs.read_history(
+        spark, out, "partition int, offset bigint, rows bigint, total bigint, top string, least timestamp")
+    window = Window.partitionBy("key").orderBy(*LOG_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    want = records.distinct().where("key is not null").select(
+        "partition", "offset", F.count("*").over(window).alias("rows"), F.sum("offset").over(window).alias("total"),
+        F.max("value").over(window).alias("top"), F.min("ts").over(window).alias("least"))
+    _same(got, want)
+
+
 def test_generic_stream_aggregate_and_stage_through(spark, small, tmp_path):
     from tablelog.streaming.sinks import read_upserted, stage_through
 
