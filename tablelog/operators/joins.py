@@ -19,18 +19,31 @@ from tablelog.operators.scans import carry_last, time_bucket
 from tablelog.operators.tables import latest_by_key
 
 
+# Rows of a table that may be sent to every task.
+MOST_BROADCAST = 1_000_000
+
+
+def _broadcast(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting after counting that it is small enough."""
+    if table.limit(MOST_BROADCAST + 1).count() > MOST_BROADCAST:
+        raise ValueError(f"the table has more than {MOST_BROADCAST} rows, too many to broadcast")
+    return F.broadcast(table)
+
+
 def lookup_join(stream: DataFrame, table: DataFrame, on: str, broadcast: bool = False) -> DataFrame:
-    """Inner lookup in a final table."""
-    right = F.broadcast(table) if broadcast else table
-    return stream.join(right, on=on, how="inner")
+    """Inner lookup in a final table.
+
+    ``broadcast`` sends the table to every task and is refused for a large one;
+    without it Spark decides by the table's size.
+    """
+    return stream.join(_broadcast(table) if broadcast else table, on=on, how="inner")
 
 
 def lookup_left_join(
     stream: DataFrame, table: DataFrame, on: str, broadcast: bool = False
 ) -> DataFrame:
-    """Left lookup in a final table; a miss gives nulls."""
-    right = F.broadcast(table) if broadcast else table
-    return stream.join(right, on=on, how="left")
+    """Left lookup in a final table; a miss gives nulls.  See :func:`lookup_join`."""
+    return stream.join(_broadcast(table) if broadcast else table, on=on, how="left")
 
 
 def asof_left_join(
@@ -101,6 +114,36 @@ def asof_join(
     )
 
 
+def following_join(
+    stream: DataFrame,
+    log: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str = "value",
+    table_value: str = "table_value",
+    table_time: str = "table_time",
+    bucket_seconds: int = 60,
+) -> DataFrame:
+    """Stream records with the first live table value that their key gets later.
+
+    Later means a greater first ``order`` column, a timestamp; deletes are passed
+    over.  Records whose key gets no value any more are left out.  The result has
+    ``key, *order, value`` of the stream record, ``table_value`` and ``table_time``.
+    """
+    at, *rest = order
+    record = F.struct(F.col(value).alias("v"), F.col(at).alias("t"))
+    later = log.where(F.col(value).isNotNull()).select(key, *order, F.lit(0).alias("_side"), record.alias("_rec"))
+    rows = stream.select(key, *order, F.lit(1).alias("_side"), F.lit(None).cast(later.schema["_rec"].dataType).alias("_rec"), F.col(value).alias("_sval"))
+    merged = rows.unionByName(later.withColumn("_sval", F.lit(None).cast("string")))
+    # At equal times a record looks past the table's, which come before it.
+    found = carry_last(
+        merged, [key], [at, "_side", *rest], "_rec", time_bucket(at, bucket_seconds), "_next", backwards=True
+    )
+    return found.where("_side = 1 and _next is not null").select(
+        key, *order, F.col("_sval").alias(value), F.col("_next.v").alias(table_value), F.col("_next.t").alias(table_time)
+    )
+
+
 def lookup_table(log: DataFrame, key: str, order: Sequence[str], value: str = "value") -> DataFrame:
     """A changelog loaded as a lookup table: ``key, value`` of its current rows.
 

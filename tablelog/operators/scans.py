@@ -161,25 +161,29 @@ def carry_last(
     record: str,
     bucket: Column,
     output: str = "carried",
+    backwards: bool = False,
 ) -> DataFrame:
     """Add ``output``: the last non-null ``record`` of the key at or before each row.
 
+    With ``backwards`` it is the first one at or after the row.
+
     ``record`` is usually a struct that is null on rows that only look up and
     non-null on rows that set a value; a struct holding a null value is a
     delete that is carried like any other record.
     """
     base = bucketed(df, key, bucket)
+    sort, pick = (F.desc, F.min) if backwards else (F.asc, F.max)
     w_in = (
         Window.partitionBy(*_cols(key), F.col(BUCKET))
-        .orderBy(*_cols(order))
+        .orderBy(*map(sort, order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     w_before = (
         Window.partitionBy(*_cols(key))
-        .orderBy(F.col(BUCKET))
+        .orderBy(sort(BUCKET))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    last_in_bucket = F.max(
+    last_in_bucket = pick(
         F.when(F.col(record).isNotNull(), F.struct(*_cols(order), F.col(record).alias("_r")))
     )["_r"]
     prefix = (

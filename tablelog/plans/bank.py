@@ -15,7 +15,7 @@ the time back.  Balances are exported as keyed JSON records
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelog.functions.transactions import (
@@ -202,6 +202,49 @@ def format_history(running: DataFrame) -> DataFrame:
     return out.select("partition", "offset", *BALANCE_COLUMNS)
 
 
+def daily_statement(records: DataFrame) -> DataFrame:
+    """``key, day, count, amount, balance`` for each day on which an account was used.
+
+    A transaction belongs to the UTC day of its own time, so a late one changes that
+    day and the balance of all later ones.  Only the sums of days are put in order,
+    not the transactions.
+    """
+    # Days are counted from the epoch, whatever the session's time zone is.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("time") / 86_400_000_000).cast("int"))
+    days = _valid(records).groupBy("key", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum("amount").alias("amount")
+    )
+    so_far = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("balance", F.sum("amount").over(so_far))
+
+
+def write_daily_statement(records: DataFrame, output_dir: str) -> None:
+    """The statements as a table sorted by account and day."""
+    rows = daily_statement(records).repartitionByRange("key", "day").sortWithinPartitions("key", "day")
+    rows.write.mode("overwrite").parquet(f"{output_dir}/daily_statement")
+
+
+def account_reconciliation(records: DataFrame) -> DataFrame:
+    """Accounts whose transactions differ by record key and by the name inside.
+
+    ``account, key_count, key_balance, name_count, name_balance``, for every text
+    that is the key of a transaction with another name, or the reverse.
+    """
+    side = lambda account, by_key: F.struct(F.col(account).alias("account"), F.lit(by_key).alias("by_key"))
+    each = _valid(records).select(
+        "amount", (~F.col("key").eqNullSafe(F.col("name"))).alias("apart"), F.inline(F.array(side("key", True), side("name", False)))
+    )
+    count = lambda rows: F.count_if(rows)
+    total = lambda rows: F.sum(F.when(rows, F.col("amount")).otherwise(F.lit(0).cast("bigint")))
+    by_key, by_name = F.col("by_key"), ~F.col("by_key")
+    sums = each.where("account is not null").groupBy("account").agg(
+        count(by_key).alias("key_count"), total(by_key).alias("key_balance"),
+        count(by_name).alias("name_count"), total(by_name).alias("name_balance"),
+        F.bool_or("apart").alias("apart"),
+    )
+    return sums.where("apart").drop("apart")
+
+
 def write_bank_balance(records: DataFrame, output_dir: str) -> None:
     """The batch job: typed rows, quarantine, balance table and JSON export.
 
@@ -255,6 +298,14 @@ def run_bank_balance_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return bank_balance_upsert(_records(spark, base_dir))
 
 
+def run_bank_daily_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_statement(_records(spark, base_dir))
+
+
+def run_bank_account_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return account_reconciliation(_records(spark, base_dir))
+
+
 # Reference SQL (DuckDB) stating what each balance query returns.
 def _ingest_sql(where: str = "TRUE") -> str:
     shaped = r"regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z')"
@@ -327,6 +378,21 @@ def _state_sql(where: str = "TRUE") -> str:
     """
 
 
+BANK_DAILY_STATEMENT_SQL = f"""
+SELECT key, day, count, amount, (sum(amount) OVER (PARTITION BY key ORDER BY day))::BIGINT AS balance
+FROM (SELECT key, make_timestamp(time_ms * 1000)::DATE AS day, count(*) AS count, sum(amount)::BIGINT AS amount
+      FROM ({_valid_sql()}) GROUP BY ALL)
+"""
+
+BANK_ACCOUNT_RECONCILIATION_SQL = f"""
+WITH t AS (SELECT key, name, amount, key IS DISTINCT FROM name AS apart FROM ({_valid_sql()})),
+s AS (SELECT key AS account, apart, 1 AS k, amount AS ka, 0 AS n, 0 AS na FROM t
+      UNION ALL SELECT name, apart, 0, 0, 1, amount FROM t WHERE name IS NOT NULL)
+SELECT account, sum(k)::BIGINT AS key_count, sum(ka)::BIGINT AS key_balance,
+       sum(n)::BIGINT AS name_count, sum(na)::BIGINT AS name_balance
+FROM s GROUP BY account HAVING bool_or(apart)
+"""
+
 BANK_BALANCE_SQL = _balance_sql("c", "b", "m", f"({_state_sql()})")
 
 BANK_BALANCE_AS_OF_SQL = _balance_sql("c", "b", "m", f"({_state_sql(f'ts < {CUTOFF_SQL}')})")

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tablelog.functions.enrich import enriched_value
 from tablelog.functions.sql import CUTOFF_SQL
 from tablelog.operators.aggregates import count_by_key
-from tablelog.operators.joins import asof_left_join
-from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, carry_ts
+from tablelog.operators.joins import asof_left_join, following_join
+from tablelog.operators.scans import DEFAULT_BUCKET_SECONDS, carry_ts, previous_value, time_bucket
 from tablelog.operators.tables import latest_by_key, upsert_latest
 from tablelog.sources.records import (
     DEFAULT_CUTOFF,
@@ -156,6 +156,44 @@ def enrich_asof(
     )
 
 
+def enrichment_backfill(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Corrected records of purchases whose profile arrived only after them.
+
+    ``partition, offset, key, value, profile_ts``: the purchase with the first
+    profile its user got later, and when that came.  Later changes alter nothing.
+    """
+    changes = distinct_records(profile_changes(profiles))
+    early = asof_left_join(live_purchases(purchases), changes, key="key", order=LOG_ORDER).where("not matched")
+    late = following_join(early, changes, "key", LOG_ORDER, table_value="_profile", table_time="profile_ts")
+    value = enriched_value(F.col("value"), F.col("_profile"), F.lit(True)).alias("value")
+    return late.select("partition", "offset", "key", value, "profile_ts")
+
+
+def write_enrichment_backfill(purchases: DataFrame, profiles: DataFrame, output_dir: str) -> None:
+    """Write the corrected purchases as a keyed log beside the enriched ones."""
+    enrichment_backfill(purchases, profiles).write.mode("overwrite").parquet(f"{output_dir}/enriched_backfill")
+
+
+def profile_history(profiles: DataFrame) -> DataFrame:
+    """Every version of a profile with the time in which it was valid.
+
+    Each record ends the version before it; the current profiles have no end.  So a
+    very active user's records are only compared with their neighbours, in buckets.
+    """
+    changes = distinct_records(profile_changes(profiles))
+    version = changes.withColumn("_version", F.struct("partition", "offset", "key", "value", F.col("ts").alias("valid_from")))
+    ended = previous_value(version, ["key"], LOG_ORDER, "_version", time_bucket("ts"), "_before")
+    ended = ended.where("_before.value is not null").select("_before.*", F.col("ts").alias("valid_to"))
+    current = current_profiles(profiles).withColumnRenamed("ts", "valid_from")
+    return ended.unionByName(current.withColumn("valid_to", F.lit(None).cast("timestamp")))
+
+
+def write_profile_history(profiles: DataFrame, output_dir: str) -> None:
+    """The history as a table sorted by user and time."""
+    rows = profile_history(profiles).repartitionByRange("key", "valid_from").sortWithinPartitions("key", "valid_from")
+    rows.write.mode("overwrite").parquet(f"{output_dir}/profile_history")
+
+
 def purchase_count_by_user(purchases: DataFrame) -> DataFrame:
     """``key, purchases``: distinct purchase records per user key."""
     ids = purchases.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
@@ -211,6 +249,14 @@ def run_purchase_count_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchase_count_by_user(read_topic(spark, base_dir, PURCHASES))
 
 
+def run_purchase_enrichment_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrichment_backfill(*_inputs(spark, base_dir))
+
+
+def run_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile_history(read_topic(spark, base_dir, PROFILES))
+
+
 # Reference SQL (DuckDB) stating what each profile and enrichment query returns.
 def _current_profiles_sql(where: str = "TRUE") -> str:
     return f"""
@@ -287,6 +333,26 @@ PURCHASE_ENRICHMENT_ASOF_LEFT_SQL = _asof_sql(inner=False)
 PURCHASE_ENRICHMENT_ASOF_INNER_SQL = _asof_sql(inner=True)
 
 
+PURCHASE_ENRICHMENT_BACKFILL_SQL = f"""
+WITH later AS (
+  SELECT p."partition", p."offset", p.key, p.value, c.value AS profile, c.ts AS profile_ts
+  FROM ({_LIVE_PURCHASES_SQL}) p
+  JOIN user_profiles c ON c.key = p.key AND c.ts > p.ts AND c.value IS NOT NULL
+  ANTI JOIN ({_asof_sql(inner=True)}) m ON m."partition" = p."partition" AND m."offset" = p."offset"
+  QUALIFY row_number() OVER (PARTITION BY p."partition", p."offset"
+                             ORDER BY c.ts, c."partition", c."offset") = 1)
+SELECT "partition", "offset", key, 'Purchase=' || value || ',UserInfo=[' || profile || ']' AS value, profile_ts
+FROM later
+"""
+
+PROFILE_HISTORY_SQL = """
+SELECT "partition", "offset", key, value, ts AS valid_from, next AS valid_to
+FROM (SELECT *, lead(ts) OVER (PARTITION BY key ORDER BY ts, "partition", "offset") AS next
+      FROM (SELECT DISTINCT * FROM user_profiles WHERE key IS NOT NULL))
+WHERE value IS NOT NULL
+"""
+
+
 def write_profile_batch(profiles: DataFrame, table_dir: str, batch_id: int) -> None:
     """Merge one batch of profile changes into the profile table at ``table_dir``.
 

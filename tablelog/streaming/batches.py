@@ -10,6 +10,7 @@ Records of a key must arrive in log order across batches.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -21,9 +22,12 @@ from tablelog.operators.scans import carry_ts, running_aggregate, time_bucket
 from tablelog.operators.tables import upsert_latest
 from tablelog.plans import bank, colors, purchases, words
 from tablelog.sources.records import LOG_ORDER
+from tablelog.streaming.logs import publish, read_versions
 from tablelog.streaming.sinks import fan_out_batches, write_batch
 from tablelog.streaming.state import StateTable, read_state
 
+EPOCH = dt.date(1970, 1, 1)
+
 Step = Callable[[DataFrame, int], None]
 
 WORD_STATE = "word string, count bigint"
@@ -195,6 +199,35 @@ def enrichment(out_dir: str) -> Step:
     return step
 
 
+def publish_daily_profiles(profiles: DataFrame, table_dir: str, day: dt.date) -> None:
+    """Publish the profile table as it stood when ``day`` began (UTC)."""
+    table = purchases.current_profiles_as_of(profiles, f"{day}T00:00:00Z").select("key", "value")
+    publish(table, table_dir, (day - EPOCH).days)
+
+
+def live_enrichment(out_dir: str, table_dir: str) -> Step:
+    """Purchases with the profile published for their own day, to ``left`` and ``inner``.
+
+    A batch reads the versions that its purchases need, so a new one counts without a
+    restart, and a batch that runs again sees what it saw before.  Where a version is
+    not published yet the batch fails, and a restart takes it up again.
+    """
+    matched = F.col("_profile").isNotNull()
+    write = fan_out_batches({"left": (None, f"{out_dir}/left"), "inner": (F.col("_matched"), f"{out_dir}/inner")})
+
+    def step(buys: DataFrame, batch_id: int) -> None:
+        day = F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int")
+        buys = purchases.live_purchases(buys).withColumn("version", day)
+        days = sorted(r.version for r in buys.select("version").distinct().collect())
+        table = read_versions(buys.sparkSession, table_dir, days, "key string, value string")
+        joined = buys.join(table.withColumnRenamed("value", "_profile"), ["key", "version"], "left")
+        value = enriched_value(F.col("value"), F.col("_profile"), matched).alias("value")
+        version = F.date_from_unix_date("version").alias("version")
+        write(joined.select("partition", "offset", "key", version, value, matched.alias("_matched")), batch_id)
+
+    return step
+
+
 def static_enrichment(out_dir: str, profiles: DataFrame) -> Step:
     """Purchases with the profile in a fixed table, to ``left`` and ``inner``."""
     table = profiles.select("key", F.col("value").alias("_profile"))

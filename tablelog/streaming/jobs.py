@@ -21,13 +21,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablelog.plans import bank, colors, purchases, words
+from tablelog.plans import bank, colors, purchases, topics, words
 from tablelog.session import allow_repeated_fields, run_folder
-from tablelog.sources.records import distinct_records, read_records, read_topic
+from tablelog.sources.records import (
+    DEFAULT_CUTOFF,
+    arrived_before,
+    arrived_from,
+    distinct_records,
+    read_records,
+    read_topic,
+)
 from tablelog.streaming import batches
-from tablelog.streaming.sinks import read_batches, read_upserted, write_changelog
-from tablelog.streaming.state import once
+from tablelog.streaming.logs import batches_of, compact
+from tablelog.streaming.sinks import read_batches, read_upserted, write_batch, write_changelog
+from tablelog.streaming.state import next_batch, once, read_state
 
+RANGE_SCHEMA = "topic string, partition int, first_offset bigint, last_offset bigint"
 WORD_COUNT_SCHEMA = "word string, count bigint"
 WORD_HISTORY_SCHEMA = "partition int, offset bigint, position int, word string, count bigint"
 BALANCE_SCHEMA = "key string, count bigint, balance bigint, time string, value string"
@@ -239,6 +248,52 @@ def start_static_enrichment(spark, purchases_source, profile_table: DataFrame, o
     return _job(spark, purchases_source, max_files, step, "enriched", out_dir, checkpoint_dir, available_now)
 
 
+def start_live_enrichment(spark, purchases_source, profile_versions, out_dir, checkpoint_dir,
+                          available_now=False, max_files=None):
+    """Enrich purchases from a profile table that is published anew every day.
+
+    ``profile_versions`` is the folder that :func:`tablelog.streaming.batches.publish_daily_profiles`
+    publishes to; new versions take effect while the query runs.
+    """
+    step = batches.live_enrichment(out_dir, profile_versions)
+    return _job(spark, purchases_source, max_files, step, "live", out_dir, checkpoint_dir, available_now)
+
+
+def start_intake(spark, records: DataFrame, out_dir, checkpoint_dir, available_now=False):
+    """Pass on each record of several topics once, to ``{out_dir}/records``.
+
+    The offsets taken in are kept as ranges, read with :func:`read_offset_ranges`.
+    """
+    write = lambda fresh, batch_id: write_batch(fresh, f"{out_dir}/records", batch_id)
+    step = once(write, f"{out_dir}/state/seen", by=("topic", "partition"))
+    return _start(records, step, "intake", f"{checkpoint_dir}/intake", available_now)
+
+
+def read_offset_ranges(spark, out_dir) -> DataFrame:
+    """``topic, partition, first_offset, last_offset`` of all records taken in."""
+    seen = f"{out_dir}/state/seen"
+    return read_state(spark, seen, next_batch(spark, seen), RANGE_SCHEMA)
+
+
+# The keyed output logs: columns, key, and the value that a reader of the log gets.
+OUTPUT_LOGS = {
+    "word_count": (WORD_COUNT_SCHEMA, "word", "count"),
+    "color_counts": (COLOR_COUNT_SCHEMA, "color", "count"),
+    "balances": (BALANCE_SCHEMA, "key", "value"),
+}
+
+
+def compact_output_logs(spark, out_dir, stopped: bool = False) -> None:
+    """Reduce the output logs in a folder to each key's last update.
+
+    Streams may go on meanwhile; if they are ``stopped``, the newest batch is taken too.
+    """
+    for name, (schema, key, _) in OUTPUT_LOGS.items():
+        log = f"{out_dir}/{name}"
+        known = batches_of(spark, log)
+        compact(spark, log, schema, [key], known[-1] if stopped and known else None)
+
+
 ENRICHED_OUTPUT = "partition int, offset bigint, key string, value string"
 
 
@@ -349,6 +404,54 @@ def run_purchase_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFr
     return read_enrichment(spark, out)
 
 
+def run_purchase_enrichment_live_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile table is published for each day that has purchases."""
+    out, cp = _run(spark, "purchase_enrichment_live_lookup")
+    profiles = read_topic(spark, base_dir, "user_profiles")
+    buys = purchases.live_purchases(read_topic(spark, base_dir, "user_purchases"))
+    day = F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int")
+    for row in buys.select(F.date_from_unix_date(day).alias("day")).distinct().orderBy("day").collect():
+        batches.publish_daily_profiles(profiles, f"{out}/profiles", row.day)
+    await_all(start_live_enrichment(
+        spark, _topic(spark, base_dir, "user_purchases"), f"{out}/profiles", out, cp, True))
+    schema = "partition int, offset bigint, key string, version date, value string"
+    return read_batches(spark, f"{out}/left", schema).drop("batch_id")
+
+
+def run_topic_offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, cp = _run(spark, "topic_offset_ranges")
+    await_all(start_intake(spark, topics.all_records(spark, base_dir, streaming=True), out, cp, True))
+    return read_offset_ranges(spark, out)
+
+
+def run_output_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records arrive in two parts, and the streams' logs are compacted after each."""
+    out, cp = _run(spark, "output_log_compaction")
+    for arrived in (arrived_before, arrived_from):
+        for topic in ("text_lines", "color_votes", "bank_transactions"):
+            records = arrived(read_topic(spark, base_dir, topic), DEFAULT_CUTOFF)
+            records.write.mode("append").parquet(f"{out}/arrived/{topic}")
+        running = [
+            *start_word_count(spark, f"{out}/arrived/text_lines", f"{out}/words", f"{cp}/words", True),
+            *start_bank_balance(spark, f"{out}/arrived/bank_transactions", f"{out}/bank", f"{cp}/bank", True),
+        ]
+        await_all(start_user_color_stage(spark, f"{out}/arrived/color_votes", f"{out}/colors", f"{cp}/colors", True))
+        await_all(start_color_counts(spark, f"{out}/colors", f"{cp}/colors", True))
+        await_all(running)
+        for folder in ("words", "colors", "bank"):
+            compact_output_logs(spark, f"{out}/{folder}", stopped=True)
+    rows = None
+    for folder, log, name in (
+        ("words", "word_count", "word_count"), ("colors", "color_counts", "favorite_color"), ("bank", "balances", "bank_balance")
+    ):
+        schema, key, value = OUTPUT_LOGS[log]
+        one = read_batches(spark, f"{out}/{folder}/{log}", schema).select(
+            F.lit(name).alias("log"), F.col(key).alias("key"), F.col(value).cast("string").alias("value")
+        )
+        rows = one if rows is None else rows.unionByName(one)
+    return rows
+
+
 def run_purchase_enrichment_static_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The profile snapshot is written to the run folder before the query
     starts, so every micro-batch joins the same table."""
@@ -370,6 +473,30 @@ def _both_outputs_sql(left: str, inner: str) -> str:
     )
 
 
+TOPIC_OFFSET_RANGES_SQL = f"""
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset
+FROM (SELECT topic, "partition", "offset",
+             "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM ({topics.TOPIC_RECORDS_SQL})))
+GROUP BY topic, "partition", run
+"""
+OUTPUT_LOG_COMPACTION_SQL = f"""
+SELECT 'word_count' AS log, word AS key, count::VARCHAR AS value FROM ({words.WORD_COUNT_SQL})
+UNION ALL SELECT 'favorite_color', color, count::VARCHAR FROM ({colors.FAVORITE_COLOR_COUNTS_SQL})
+UNION ALL SELECT 'bank_balance', key, value FROM ({bank.BANK_BALANCE_SQL})
+"""
+PURCHASE_ENRICHMENT_LIVE_LOOKUP_SQL = """
+WITH p AS (SELECT DISTINCT *, (ts AT TIME ZONE 'UTC')::DATE AS version FROM user_purchases
+           WHERE key IS NOT NULL AND value IS NOT NULL),
+v AS (SELECT d.version, c.key, c.value
+      FROM (SELECT DISTINCT version FROM p) d JOIN user_profiles c ON (c.ts AT TIME ZONE 'UTC') < d.version
+      WHERE c.key IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY d.version, c.key
+                                 ORDER BY c.ts DESC, c."partition" DESC, c."offset" DESC) = 1)
+SELECT p."partition", p."offset", p.key, p.version,
+       'Purchase=' || p.value || ',UserInfo=' || coalesce('[' || v.value || ']', 'null') AS value
+FROM p LEFT JOIN v USING (version, key)
+"""
 WORD_COUNT_STREAM_SQL = words.WORD_COUNT_SQL
 WORD_COUNT_STREAM_HISTORY_SQL = words.WORD_COUNT_HISTORY_SQL
 BANK_BALANCE_STREAM_SQL = bank.BANK_BALANCE_SQL

@@ -15,9 +15,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-BATCH_COLUMN = "batch_id"
+from tablelog.streaming.logs import BATCH_COLUMN, last_updates, read_log
 
 
 def batch_folder(table_dir: str, batch_id: int) -> str:
@@ -58,24 +57,16 @@ def fan_out_batches(
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """All rows written by :func:`upsert_batches` with their ``batch_id``."""
-    full = f"{schema}, {BATCH_COLUMN} bigint"
-    try:
-        return spark.read.schema(full).parquet(table_dir)
-    except Exception as err:  # no batch written yet: an empty table
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], full)
+    """All rows written by :func:`upsert_batches` with their ``batch_id``.
+
+    A compacted log gives the last update of each key and the batches since then.
+    """
+    return read_log(spark, table_dir, schema)
 
 
 def read_upserted(spark: SparkSession, table_dir: str, schema: str, key: list[str]) -> DataFrame:
     """The current table: per key, the row of the latest batch that wrote it."""
-    rows = read_batches(spark, table_dir, schema)
-    payload = [c for c in rows.columns if c not in key and c != BATCH_COLUMN]
-    latest = rows.groupBy(*key).agg(
-        F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in payload])).alias("_last")
-    )
-    return latest.select(*key, *[F.col(f"_last.{c}").alias(c) for c in payload])
+    return last_updates(read_log(spark, table_dir, schema), key).drop(BATCH_COLUMN)
 
 
 def write_changelog(

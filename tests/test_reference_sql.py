@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tablelog.plans import bank, colors, purchases, topics, words
+from tablelog.plans import bank, colors, purchases, topics, users, words
 from tablelog.streaming import jobs
 from tests.compare import duckdb_frame, frames_equal
 
@@ -49,6 +49,12 @@ CASES = [
     (topics.run_topic_records, topics.TOPIC_RECORDS_SQL),
     (topics.run_topic_offset_audit, topics.TOPIC_OFFSET_AUDIT_SQL),
     (topics.run_records_per_key, topics.RECORDS_PER_KEY_SQL),
+    (bank.run_bank_daily_statement, bank.BANK_DAILY_STATEMENT_SQL),
+    (bank.run_bank_account_reconciliation, bank.BANK_ACCOUNT_RECONCILIATION_SQL),
+    (purchases.run_purchase_enrichment_backfill, purchases.PURCHASE_ENRICHMENT_BACKFILL_SQL),
+    (purchases.run_profile_history, purchases.PROFILE_HISTORY_SQL),
+    (users.run_user_overview, users.USER_OVERVIEW_SQL),
+    (users.run_deleted_user_erasure, users.DELETED_USER_ERASURE_SQL),
 ]
 
 STREAM_CASES = [
@@ -62,6 +68,9 @@ STREAM_CASES = [
     (jobs.run_purchase_enrichment_stream, jobs.PURCHASE_ENRICHMENT_STREAM_SQL),
     (jobs.run_purchase_enrichment_static_stream, jobs.PURCHASE_ENRICHMENT_STATIC_STREAM_SQL),
     (topics.run_topic_records_stream, topics.TOPIC_RECORDS_STREAM_SQL),
+    (jobs.run_topic_offset_ranges, jobs.TOPIC_OFFSET_RANGES_SQL),
+    (jobs.run_output_log_compaction, jobs.OUTPUT_LOG_COMPACTION_SQL),
+    (jobs.run_purchase_enrichment_live_lookup, jobs.PURCHASE_ENRICHMENT_LIVE_LOOKUP_SQL),
 ]
 
 
