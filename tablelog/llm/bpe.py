@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ from tablelog.llm.pieces import PATTERN, PieceEncoder, pack_ids
 from tablelog.llm.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-MOST_STEPS = 200_000
+MOST_STEPS = 600_000
 DECODED_AT_ONCE = 65_536
 
 
@@ -52,6 +52,7 @@ class Transducer:
         self.ranks = ranks
         self.starts = {t[:n] for t in ranks for n in range(1, len(t))}
         self.follows: dict[tuple[bytes, bytes], bool] = {}
+        self.halves: dict[bytes, tuple[bytes, bytes]] = {}
         self.reset()
 
     def reset(self) -> None:
@@ -60,13 +61,45 @@ class Transducer:
         self.states, self.numbers = [start], {start: 0}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
 
+    def made_of(self, token: bytes) -> tuple[bytes, bytes]:
+        """The two parts whose merge makes a token."""
+        if token not in self.halves:
+            earlier = {p: r for i in range(len(token)) for j in range(i + 2, len(token) + 1)
+                       if (r := self.ranks.get(p := token[i:j], self.ranks[token])) < self.ranks[token]}
+            first, *_, last = merged(token, earlier)
+            self.halves[token] = first, last
+        return self.halves[token]
+
     def may_follow(self, last: bytes, token: bytes) -> bool:
+        """Whether merging the joint bytes of two tokens gives back the same two."""
         key = (last, token)
-        if key not in self.follows:
+        found = self.follows.get(key)
+        if found is None:
             if len(self.follows) >= MOST_STEPS:
                 self.follows.clear()
-            self.follows[key] = merged(last + token, self.ranks) == ([last, token] if last else [token])
-        return self.follows[key]
+            found = self.follows[key] = not last or self.stay_apart(last, token)
+        return found
+
+    def stay_apart(self, a: bytes, b: bytes) -> bool:
+        """Undo merges on both sides of the border, the latest first.
+
+        The two stay apart if nothing could merge across the border before the parts
+        there went into their tokens.
+        """
+        never = 1 << 32
+        made = lambda part: self.ranks[part] if len(part) > 1 else -1
+        until, of_a, of_b = never, made(a), made(b)
+        while self.ranks.get(a + b, never) >= until:
+            if of_a < 0 and of_b < 0:
+                return True
+            if of_a > of_b:
+                until, a = of_a, self.made_of(a)[1]
+                of_a = made(a)
+            else:
+                # Of equal merges the left one comes first.
+                until, b = of_b + 1, self.made_of(b)[0]
+                of_b = made(b)
+        return False
 
     def step(self, at: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Determinise the transition from a state over one byte."""
@@ -75,14 +108,20 @@ class Transducer:
             since += b
             if since in self.starts:
                 ends.append((since, last, held))
-            if since in self.ranks and self.may_follow(last, since):
-                ends.append((b"", since, (*held, self.ranks[since])))
-        shared = os.path.commonprefix([held for _, _, held in ends])
-        state = tuple((since, last, held[len(shared) :]) for since, last, held in ends)
-        if state not in self.numbers:
-            self.numbers[state] = len(self.states)
+            rank = self.ranks.get(since)
+            if rank is not None and self.may_follow(last, since):
+                ends.append((b"", since, (*held, rank)))
+        shared = ends[0][2]
+        for _, _, held in ends[1:]:
+            n = 0
+            while n < len(shared) and n < len(held) and shared[n] == held[n]:
+                n += 1
+            shared = shared[:n]
+        state = tuple([(since, last, held[len(shared) :]) for since, last, held in ends])
+        number = self.numbers.setdefault(state, len(self.states))
+        if number == len(self.states):
             self.states.append(state)
-        found = self.steps[at << 8 | byte] = self.numbers[state], tuple(shared)
+        found = self.steps[at << 8 | byte] = number, shared
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -146,9 +185,10 @@ def ranks_path(folder: str | None = None) -> str:
 def encoded(text: Column, path: str, pattern: str = PATTERN) -> Column:
     """Packed ids of a text column by the rank file at ``path``."""
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(encoder(path, pattern))
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        of = encoder(path, pattern)
+        return pa.array((of(text.as_py()) for text in texts), pa.binary())
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -156,27 +196,49 @@ def encoded(text: Column, path: str, pattern: str = PATTERN) -> Column:
 def decoded(ids: Column, path: str) -> Column:
     """Text of a column of packed ids."""
 
-    @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(packed: pa.Array) -> pa.Array:
         tokens = token_bytes(path)
-        return packed.map(lambda ids: decode_packed(ids, tokens))
+        return pa.array((decode_packed(ids.as_py(), tokens) for ids in packed), pa.string())
 
     return decode(F.coalesce(ids, F.lit(b"")))
 
 
+def round_trip(docs: DataFrame, path: str) -> DataFrame:
+    """Ids of each text and the text they give back: (doc_id, token_ids, decoded).
+
+    One task does both, and hands on few texts at a time.
+    """
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, tokens = encoder(path), token_bytes(path)
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                ids = [encode(text.as_py()) for text in part["text"]]
+                columns = [part["doc_id"], pa.array(ids, pa.binary()), pa.array([decode_packed(i, tokens) for i in ids], pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(both, f"doc_id {kind}, token_ids binary, decoded string")
+
+
 def tokenize(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Documents with their packed ids (token_ids) and how many there are (n_tokens)."""
+    """Documents with their packed ids (token_ids) and how many there are (n_tokens).
+
+    Columns of ``docs`` with these names stay, as token_ids_before and n_tokens_before.
+    """
+    docs = docs.withColumnsRenamed({c: f"{c}_before" for c in ("token_ids", "n_tokens")})
     ids = docs.withColumn("token_ids", encoded(F.col("text"), path or ranks_path()))
     return ids.withColumn("n_tokens", F.floor(F.octet_length("token_ids") / 4))
 
 
 def run_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode all documents and decode them again: digests of ids and texts."""
-    path = ranks_path()
-    docs = tokenize(read_table(spark, base_dir, "documents").select("doc_id", "text"), path)
-    return docs.select(
+    return round_trip(read_table(spark, base_dir, "documents"), ranks_path()).select(
         "doc_id",
-        "n_tokens",
+        F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("token_ids"), path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -19,7 +19,7 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
-CACHED = 200_000
+CACHED = 500_000
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -28,16 +28,25 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 class PieceCache(dict):
-    """Packed ids by piece; filled by ``encode`` and emptied when full."""
+    """Packed ids by piece, filled by ``encode``.
+
+    When half of the room is full, its pieces become the old ones.  Those that are
+    used again come back without encoding, the others go at the next change.
+    """
 
     def __init__(self, encode: Callable[[str], bytes], most: int = CACHED):
         super().__init__()
         self.encode, self.most = encode, most
+        self.old: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.most:
+        ids = self.old.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+        if len(self) >= self.most // 2:
+            self.old = dict(self)
             self.clear()
-        ids = self[piece] = self.encode(piece)
+        self[piece] = ids
         return ids
 
 
@@ -54,8 +63,8 @@ class PieceEncoder:
         self.quick = pattern == PATTERN
 
     def encode_part(self, part: str) -> bytes:
-        if part.isalpha():  # one piece by the pattern
-            return self.pieces[" " + part]
+        if part.isalpha():  # one piece by the pattern, held as a part already
+            return self.pieces.encode(" " + part)
         return self.by_pattern(part if part[:1] == "\n" else " " + part)
 
     def by_pattern(self, text: str) -> bytes:
