@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tablelog.llm.hashing import BLOCK, between, mix, sums
 from tablelog.llm.suffix_sort import sort_suffixes
-from tablelog.llm.tables import id_key, id_of, read_table, stored, text_key
+from tablelog.llm.tables import id_key, id_of, map_slices, read_table, stored, text_key
 
 LENGTH = 400
 GRAM = 64
@@ -200,8 +200,10 @@ def repeated_spans(docs: DataFrame, group_most: int = GROUP_MOST) -> DataFrame:
     Spans of one text may overlap, and may pass its ends.
     """
     place = "key bigint, version bigint, place bigint"
-    found = docs.filter(F.octet_length("text") >= LENGTH).mapInPandas(
-        _find_anchors, f"{place}, gram bigint, around_a bigint, around_b bigint"
+    found = map_slices(
+        docs.filter(F.octet_length("text") >= LENGTH),
+        _find_anchors,
+        f"{place}, gram bigint, around_a bigint, around_b bigint",
     )
     found = stored(found, "anchors")
     around = ["around_a", "around_b"]
@@ -227,13 +229,13 @@ def repeated_spans(docs: DataFrame, group_most: int = GROUP_MOST) -> DataFrame:
     texts = docs.join(wanted, ["key", "version"])
     sides = f"gram bigint, n bigint, {place}, after binary, before binary"
     few = texts.withColumn("wanted", F.filter("wanted", lambda w: w["kinds"] <= group_most))
-    sorted_ = few.mapInPandas(_cut_surroundings, sides).repartition("gram").sortWithinPartitions("gram")
+    sorted_ = map_slices(few, _cut_surroundings, sides).repartition("gram").sortWithinPartitions("gram")
     spans = "key bigint, version bigint, start bigint, stop bigint"
     near = sorted_.mapInPandas(_compare, spans)
 
     many = wanted.withColumn("wanted", F.filter("wanted", lambda w: w["kinds"] > group_most))
     many = docs.join(many.filter(F.size("wanted") > 0), ["key", "version"])
-    windows = many.mapInPandas(_cut_surroundings, sides)
+    windows = map_slices(many, _cut_surroundings, sides)
     hashed = "key bigint, version bigint, start bigint, window_a bigint, window_b bigint"
     windows = windows.mapInPandas(_hash_windows, hashed).distinct()
     again = windows.groupBy("window_a", "window_b").count().filter("count > 1").drop("count")
@@ -292,7 +294,7 @@ def without_repeats(docs: DataFrame, group_most: int = GROUP_MOST) -> DataFrame:
         F.coalesce("stops", none).alias("stops"),
     )
     kind = "key bigint, n_bytes bigint, spans array<struct<start:bigint,stop:bigint>>, kept binary"
-    return found.mapInPandas(_remove, kind).select(id_of(F.col("key")).alias("doc_id"), "n_bytes", "spans", "kept")
+    return map_slices(found, _remove, kind).select(id_of(F.col("key")).alias("doc_id"), "n_bytes", "spans", "kept")
 
 
 def run_repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablelog.session import run_folder
 
@@ -46,6 +52,20 @@ def id_of(key: Column) -> Column:
     return F.nullif(key, F.lit(NO_ID))
 
 
+def map_slices(
+    df: DataFrame, work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], kind: str, rows: int = 256
+) -> DataFrame:
+    """``mapInPandas`` for long texts: only ``rows`` rows at a time become Python objects."""
+    schema = to_arrow_schema(StructType.fromDDL(kind))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (b.slice(at, rows).to_pandas() for b in batches for at in range(0, len(b), rows))
+        for out in work(slices):
+            yield pa.RecordBatch.from_pandas(out, schema, preserve_index=False)
+
+    return df.mapInArrow(run, kind)
+
+
 # Slots of the filter below; they bound what it sends to every task.
 SLOTS = 1 << 18
 
