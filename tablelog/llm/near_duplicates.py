@@ -16,6 +16,7 @@ components is left out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import comb
 
 import numpy as np
@@ -150,14 +151,22 @@ def sharing_rare(members: DataFrame, docs: DataFrame, words: int, percent: int)
     Passages that many documents quote sort last and make no pairs.
     """
 
-    @F.arrow_udf("array<bigint>")
-    def whole(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(t.as_py(), words).view(np.int64) for t in texts], pa.list_(pa.int64()))
+    one = ["doc_id", "part", "key", "n"]
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *ids, text in zip(*[batch[c] for c in (*one[:3], "text")]):
+                found = shingles(text.as_py(), words).view(np.int64)
+                for at in range(0, len(found), 100_000):
+                    part = found[at : at + 100_000]
+                    same = [np.full(len(part), i, np.int64) for i in (*[i.as_py() for i in ids], len(found))]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, (*same, part))), [*one, "shingle"])
 
     texts = only_near(docs, members.select("doc_id")).join(members.select("doc_id", "part"), "doc_id")
-    sets = texts.select("doc_id", "part", text_key(F.col("text")).alias("key"), whole(in_bytes()).alias("set"))
-    one = ["doc_id", "part", "key", "n"]
-    held = stored(sets.select(*one[:3], F.size("set").alias("n"), F.explode("set").alias("shingle")), "held")
+    texts = texts.select(
+        F.col("doc_id").cast("bigint"), F.col("part").cast("bigint"), text_key(F.col("text")).alias("key"), in_bytes().alias("text")
+    )
+    held = stored(texts.mapInArrow(each, ", ".join(f"{c} bigint" for c in (*one, "shingle"))), "held")
     shared = held.groupBy("shingle").agg(F.count("*").alias("m")).filter("m > 1")
     common = F.array_sort(F.collect_set(F.struct("m", "shingle"))).alias("common")
     sets = held.join(shared, "shingle").groupBy(*one).agg(common)
@@ -233,9 +242,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that stay when each component keeps one, with their own columns."""
+    """The documents that stay when each component keeps one, with their own columns.
+
+    Of the rows that share the id of a document that stays, the one with the
+    smallest hash of its text stays.  Rows without an id all do.
+    """
     gone = near_duplicates(docs, words, percent).filter("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    # Only rows of repeated ids are moved.
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("times")).filter("times > 1 and doc_id is not null")
+    repeated = repeated.select("doc_id")
+    first = F.min_by(F.struct(*docs.columns), text_key(F.col("text"))).alias("row")
+    rest = left.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("row.*")
+    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(rest)
 
 
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
