@@ -101,7 +101,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
             .select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
         )
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
-        found = probes.join(index, ["segment", "value"]).select(
+        found = probes.join(index.hint("merge"), ["segment", "value"]).select(
             "query", "code", "least", distance.alias("distance")
         )
         found = found if best is None else found.unionByName(best)
@@ -110,14 +110,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
         best = stored(found, "nearest")
         full = best.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("far"))
         worst = F.when(F.col("n") > k, F.col("far")).otherwise(CODE_BITS).cast("int")
-        state = stored(searched.join(full, "query", "left").select("query", worst.alias("worst")), "search")
+        state = stored(searched.join(full.hint("merge"), "query", "left").select("query", worst.alias("worst")), "search")
         radius += 1
 
-    rows = best.join(codes.select("code", "ids"), "code").select(
+    rows = best.join(codes.select("code", "ids").hint("merge"), "code").select(
         "query", "distance", F.explode("ids").alias("neighbour")
     )
     rows = first_by(rows, "query", ["distance", "neighbour"], k + 1)
-    pairs = queries.join(rows, queries.code == rows.query).filter("id != neighbour")
+    pairs = queries.join(rows.hint("merge"), queries.code == rows.query).filter("id != neighbour")
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
     return pairs.select("id", "neighbour", "distance", rank.alias("rank")).filter(F.col("rank") <= k)
 
