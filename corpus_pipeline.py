@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before left, and its result is
 written before the next begins.
+
+Documents need ``doc_id, text, source``; other columns, whatever their names, are
+passed on.  Null texts count as empty.  Repeated rows are one document to the
+removal of near duplicates and documents of their own to the other stages.
 """
 
 from __future__ import annotations

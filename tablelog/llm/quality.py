@@ -205,14 +205,16 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> M
         F.broadcast(chosen), "doc_id"
     )
     kind = "slots array<int>, weights array<float>, stats array<double>, quality double"
-    sample = rows.dropDuplicates(["doc_id"]).mapInPandas(_extract, kind).toPandas()
+    # Of several texts of one id the first in order is taken, so reruns agree.
+    one = rows.groupBy("doc_id").agg(F.min(F.struct("text", "declared", "quality")).alias("r")).select("r.*")
+    sample = one.mapInPandas(_extract, kind).toPandas()
     if sample["quality"].nunique() < 2:
         return constant(sample["quality"].mean() if len(sample) else UNKNOWN_SCORE)
     return fit(list(zip(sample["slots"], sample["weights"], sample["stats"])), sample["quality"].to_numpy())
 
 
-def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """Documents with the column ``score``, from 0 to 1."""
+def scored(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
+    """Documents with the score from 0 to 1 in the column ``name``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -223,12 +225,14 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
             out.append(shared.value.score(part))
         return pd.Series(np.concatenate(out) if out else [], dtype="float64")
 
-    return docs.withColumn("score", score(*_inputs(docs).values()))
+    return docs.withColumn(name, score(*_inputs(docs).values()))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = KEEP_SCORE) -> DataFrame:
     """The documents that reach the score ``least``, with their own columns."""
-    return scored(docs, fit_on_labels(docs, labels)).filter(F.col("score") >= least).select(*docs.columns)
+    name = "score" + "_" * max(map(len, docs.columns))  # no column of the documents
+    found = scored(docs, fit_on_labels(docs, labels), name)
+    return found.filter(F.col(name) >= least).select(*docs.columns)
 
 
 def run_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

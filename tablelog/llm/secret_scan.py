@@ -199,7 +199,10 @@ def listed(spans: Column) -> Column:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """Documents with each secret replaced by its kind in brackets; n_chars follows."""
+    """Documents with each secret replaced by its kind in brackets.
+
+    The column n_chars follows where there is one.  Null texts stay null.
+    """
     kinds = F.array(*[F.lit(f"[{k}]") for k in KINDS])
     spans = secret_spans(F.col("text"), rejection_step(docs))
 
@@ -216,10 +219,10 @@ def redact(docs: DataFrame) -> DataFrame:
         rest = lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text")))
         return F.when(F.size(found) == 0, F.col("text")).otherwise(F.aggregate(found, none, step, rest))
 
-    text = let(spans, clean)
-    return docs.withColumn("text", text).withColumn(
-        "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    )
+    redacted = docs.withColumn("text", let(spans, clean))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ BLOCK_WORDS = 512
 SHARD_BLOCKS = 8192
 SEED = 7
 # Rows that one task orders when words are packed into blocks.
-PACK_ROWS = 20_000
+PACK_ROWS = 4_000
 # Where a part stands in the mix: its shard, its block there, and its first word in the block.
 ORDER = ("shard", "slot", "source_no", "at")
 
@@ -236,7 +236,10 @@ def mixed_parts(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The parts of the mix with the columns of ``docs``: shard after shard, each in the order of its slots."""
-    return mixed_parts(docs).orderBy(*ORDER).select(*docs.columns)
+    # Own columns of the documents make way for the places meanwhile.
+    aside = {c: f"{c}{'_' * max(map(len, docs.columns))}" for c in docs.columns if c in ORDER}
+    parts = mixed_parts(docs.withColumnsRenamed(aside)).orderBy(*ORDER)
+    return parts.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def run_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
