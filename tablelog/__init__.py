@@ -4,8 +4,8 @@ The package turns raw dumps of keyed topics (partition, offset, ts, key, value)
 into the tables and histories that a stream-processing application keeps:
 running word counts, users per current favorite color, account balances and
 purchases enriched from a changing profile table.  Every job is declared with
-the DataFrame API so Catalyst and Tungsten plan it; Python only runs inside
-Arrow-batched stateful streaming functions.
+the DataFrame API so Catalyst and Tungsten plan it; no record of a topic passes
+through Python.
 
 Layout:
 
