@@ -23,12 +23,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tablelog.llm.pieces import PATTERN, PieceEncoder, pack_ids
 from tablelog.llm.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-MOST_STEPS = 600_000
+MOST_STEPS = 400_000
 DECODED_AT_ONCE = 65_536
 
 
@@ -182,17 +183,6 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
-def encoded(text: Column, path: str, pattern: str = PATTERN) -> Column:
-    """Packed ids of a text column by the rank file at ``path``."""
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        of = encoder(path, pattern)
-        return pa.array((of(text.as_py()) for text in texts), pa.binary())
-
-    return encode(F.coalesce(text, F.lit("")))
-
-
 def decoded(ids: Column, path: str) -> Column:
     """Text of a column of packed ids."""
 
@@ -230,8 +220,20 @@ def tokenize(docs: DataFrame, path: str | None = None) -> DataFrame:
     Columns of ``docs`` with these names stay, as token_ids_before and n_tokens_before.
     """
     docs = docs.withColumnsRenamed({c: f"{c}_before" for c in ("token_ids", "n_tokens")})
-    ids = docs.withColumn("token_ids", encoded(F.col("text"), path or ranks_path()))
-    return ids.withColumn("n_tokens", F.floor(F.octet_length("token_ids") / 4))
+    path = path or ranks_path()
+    names = [*docs.columns, "token_ids", "n_tokens"]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = encoder(path)
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                ids = [of(text.as_py() or "") for text in part["text"]]
+                added = [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], names)
+
+    kinds = StructType([*docs.schema, StructField("token_ids", BinaryType()), StructField("n_tokens", LongType())])
+    return docs.mapInArrow(encode, kinds)
 
 
 def run_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
-CACHED = 500_000
+CACHED = 200_000
 
 
 def pack_ids(ids: list[int]) -> bytes:

@@ -71,7 +71,7 @@ class WordSlots(dict):
     """Slot of each word by its hash; emptied when full."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 150_000:
             self.clear()
         slot = self[word] = zlib.crc32(word.encode()) >> (32 - WORD_BITS)
         return slot
