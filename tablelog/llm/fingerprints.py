@@ -98,40 +98,42 @@ def compare_edits(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
     """Fingerprint each text, and the text after an edit that replaces its end.
 
     The edit swaps the last quarter of the characters for the first as many of
-    the next document.  Rows with equal doc_id and text count once; rows that
-    share only the doc_id are documents of their own.  A null doc_id sorts first.
+    the next document.  Every row gives one row.  Those with equal doc_id and text
+    have the same next document, the one after them all; rows that share only the
+    doc_id are documents of their own.  A null doc_id sorts first.
     """
     base = docs.select(
         id_key(F.col("doc_id")).alias("key"),
         text_key(F.col("text")).alias("version"),
         F.coalesce("text", F.lit("")).alias("text"),
+        bottom_k(F.col("text"), k).alias("sketch"),
     )
     sizes = base.select(
         "key", "version", F.floor(F.char_length("text") / 4).cast("int").alias("cut")
     ).distinct()
     links = following(sizes)
-    texts = base.dropDuplicates(["key", "version"])
     heads = (
         links.withColumnsRenamed({"key": "of_key", "version": "of_version"})
         .withColumnsRenamed({"next_key": "key", "next_version": "version"})
-        .join(texts, ["key", "version"])
+        .join(base, ["key", "version"])
         .select(
             F.col("of_key").alias("key"),
             F.col("of_version").alias("version"),
             "cut",
             F.substring("text", F.lit(1), F.col("cut")).alias("head"),
-            bottom_k(F.col("text"), k).alias("next_sketch"),
+            F.col("sketch").alias("next_sketch"),
         )
+        .dropDuplicates(["key", "version"])
     )
     n = F.char_length("text")
     return (
-        texts.join(heads, ["key", "version"])
+        base.join(heads, ["key", "version"])
         .withColumn("edited", F.concat(F.substring("text", F.lit(1), n - F.col("cut")), "head"))
         .select(
             id_of(F.col("key")).alias("doc_id"),
             n.alias("n_chars"),
             F.sha2("edited", 256).alias("edited_sha256"),
-            bottom_k(F.col("text"), k).alias("sketch"),
+            "sketch",
             bottom_k(F.col("edited"), k).alias("edited_sketch"),
             "next_sketch",
         )
