@@ -41,7 +41,10 @@ WORD_COUNT_SCHEMA = "word string, count bigint"
 WORD_HISTORY_SCHEMA = "partition int, offset bigint, position int, word string, count bigint"
 BALANCE_SCHEMA = "key string, count bigint, balance bigint, time string, value string"
 BALANCE_HISTORY_SCHEMA = f"partition int, offset bigint, {BALANCE_SCHEMA}"
-STAGE_SCHEMA = "partition int, offset bigint, ts timestamp, user string, color string"
+VOTE_SCHEMA = (
+    "partition int, offset bigint, ts timestamp, value string, user string, color string, "
+    "reason string, valid boolean"
+)
 COLOR_COUNT_SCHEMA = "color string, count bigint"
 COLOR_HISTORY_SCHEMA = "partition int, offset bigint, color string, count bigint"
 ENRICHED_SCHEMA = "output string, partition int, offset bigint, key string, value string"
@@ -51,11 +54,14 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def _append(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def _append(
+    df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
         .queryName(name)
         .outputMode("append")
+        .partitionBy(*partition_by)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
@@ -183,22 +189,32 @@ def start_bank_balance_history(spark, source, out_dir, checkpoint_dir, available
 
 def start_user_color_stage(spark, source, out_dir, checkpoint_dir, available_now=False,
                            max_files=None):
-    """First stage: cleaned votes appended to ``{out_dir}/stage``, rejects aside."""
+    """First stage: parsed votes appended to ``{out_dir}/votes``, valid ones apart from rejects.
+
+    One query writes both, so the source is read once.  :func:`read_user_colors` and
+    :func:`read_vote_rejects` give the two parts.
+    """
     parsed = colors.parse_votes(distinct_records(_source(spark, source, max_files)))
-    stage = parsed.where(F.col("reason").isNull()).select(
-        "partition", "offset", "ts", "user", "color"
-    )
-    rejects = parsed.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "ts", "value", "reason"
-    )
+    parsed = parsed.withColumn("valid", F.col("reason").isNull())
     return [
-        _append(stage, f"{out_dir}/stage", f"{checkpoint_dir}/stage", available_now,
-                "user_color_stage"),
-        _append(rejects, f"{out_dir}/rejects", f"{checkpoint_dir}/rejects", available_now,
-                "color_vote_rejects"),
+        _append(parsed, f"{out_dir}/votes", f"{checkpoint_dir}/votes", available_now,
+                "user_color_stage", ["valid"])
     ]
 
 
+def _staged(votes: DataFrame) -> DataFrame:
+    return votes.where("valid").select("partition", "offset", "ts", "user", "color")
+
+
+def read_user_colors(spark, out_dir) -> DataFrame:
+    return _staged(spark.read.schema(VOTE_SCHEMA).parquet(f"{out_dir}/votes"))
+
+
+def read_vote_rejects(spark, out_dir) -> DataFrame:
+    votes = spark.read.schema(VOTE_SCHEMA).parquet(f"{out_dir}/votes")
+    return votes.where("not valid").select("partition", "offset", "ts", "value", "reason")
+
+
 def start_color_counts(spark, out_dir, checkpoint_dir, available_now=False, history=False):
     """Second stage: users per color from the staged log, decrements included.
 
@@ -207,7 +223,7 @@ def start_color_counts(spark, out_dir, checkpoint_dir, available_now=False, hist
     ``{out_dir}/color_counts``; with ``history`` the count after every single change
     goes to ``{out_dir}/history`` too.
     """
-    votes = spark.readStream.schema(STAGE_SCHEMA).parquet(f"{out_dir}/stage")
+    votes = _staged(spark.readStream.schema(VOTE_SCHEMA).parquet(f"{out_dir}/votes"))
     step = batches.color_counts(out_dir, history)
     return _start(votes, step, "color_counts", f"{checkpoint_dir}/color_counts", available_now)
 
@@ -370,7 +386,7 @@ def run_bank_balance_history_stream(spark: SparkSession, base_dir: str) -> DataF
 def run_user_color_stage_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, cp = _run(spark, "user_color_stage_stream")
     await_all(start_user_color_stage(spark, _topic(spark, base_dir, "color_votes"), out, cp, True))
-    return spark.read.schema(STAGE_SCHEMA).parquet(f"{out}/stage")
+    return read_user_colors(spark, out)
 
 
 def run_favorite_color_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -131,8 +131,8 @@ def test_color_streams_equal_batch(spark, small, tmp_path):
     feed(src, _splits(votes, [0.3, 0.6]))
     jobs.await_all(jobs.start_user_color_stage(spark, src, out, cp, True, max_files=1))
     jobs.await_all(jobs.start_color_counts(spark, out, cp, True, history=True))
-    stage = spark.read.schema(jobs.STAGE_SCHEMA).parquet(f"{out}/stage")
-    _same(stage, colors.user_color_stage(votes))
+    _same(jobs.read_user_colors(spark, out), colors.user_color_stage(votes))
+    _same(jobs.read_vote_rejects(spark, out), colors.color_vote_rejects(votes))
     _same(jobs.read_color_counts(spark, out), colors.favorite_color_counts(votes))
     history = jobs.read_history(spark, out, jobs.COLOR_HISTORY_SCHEMA)
     _same(history, colors.favorite_color_changelog(votes))
