@@ -148,6 +148,16 @@ def balance_history(out_dir: str) -> Step:
     return _with_transactions(lambda valid, rejects, batch_id: totals(valid, batch_id))
 
 
+def user_colors(out_dir: str) -> Step:
+    """The current color of each user, kept from staged votes in :func:`user_table`."""
+
+    def step(votes: DataFrame, batch_id: int) -> None:
+        merge = lambda old, new: upsert_latest(old, new, "user", LOG_ORDER, value="color")
+        user_table(out_dir).update(colors.current_user_colors(votes), batch_id, merge)
+
+    return step
+
+
 def color_counts(out_dir: str, history: bool = False) -> Step:
     """Color counts that a batch of staged votes changed, to the ``color_counts`` log.
 

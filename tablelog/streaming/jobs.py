@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablelog.functions.sql import CUTOFF_SQL
 from tablelog.plans import bank, colors, purchases, topics, words
 from tablelog.session import allow_repeated_fields, run_folder
 from tablelog.sources.records import (
@@ -34,6 +35,7 @@ from tablelog.sources.records import (
 from tablelog.streaming import batches
 from tablelog.streaming.logs import batches_of, compact
 from tablelog.streaming.sinks import read_batches, read_upserted, write_batch, write_changelog
+from tablelog.streaming.staged import StagedLog
 from tablelog.streaming.state import next_batch, once, read_state
 
 RANGE_SCHEMA = "topic string, partition int, first_offset bigint, last_offset bigint"
@@ -45,6 +47,7 @@ VOTE_SCHEMA = (
     "partition int, offset bigint, ts timestamp, value string, user string, color string, "
     "reason string, valid boolean"
 )
+STAGED_VOTE_SCHEMA = "partition int, offset bigint, ts timestamp, user string, color string"
 COLOR_COUNT_SCHEMA = "color string, count bigint"
 COLOR_HISTORY_SCHEMA = "partition int, offset bigint, color string, count bigint"
 ENRICHED_SCHEMA = "output string, partition int, offset bigint, key string, value string"
@@ -215,6 +218,13 @@ def read_vote_rejects(spark, out_dir) -> DataFrame:
     return votes.where("not valid").select("partition", "offset", "ts", "value", "reason")
 
 
+def start_vote_log(spark, source, log: StagedLog, out_dir, checkpoint_dir, available_now=False,
+                   max_files=None):
+    """First stage for a log that is cut behind its readers: valid votes, each once."""
+    step = lambda records, batch_id: log.append(colors.user_color_stage(records), batch_id)
+    return _job(spark, source, max_files, step, "vote_log", out_dir, checkpoint_dir, available_now)
+
+
 def start_color_counts(spark, out_dir, checkpoint_dir, available_now=False, history=False):
     """Second stage: users per color from the staged log, decrements included.
 
@@ -468,6 +478,26 @@ def run_output_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
+def run_staged_log_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Votes arrive in two parts.  One reader of the staged log takes both; the other one
+    stops after the first part, and catches up once the log has been shortened."""
+    out, cp = _run(spark, "staged_log_retention")
+    log = StagedLog(spark, f"{out}/votes", STAGED_VOTE_SCHEMA)
+    counts, users = f"{out}/counts", f"{out}/users"
+    for arrived, readers in (
+        (arrived_before, {counts: batches.color_counts, users: batches.user_colors}),
+        (arrived_from, {counts: batches.color_counts}),
+    ):
+        records = arrived(read_topic(spark, base_dir, "color_votes"), DEFAULT_CUTOFF)
+        records.write.mode("append").parquet(f"{out}/arrived")
+        await_all(start_vote_log(spark, f"{out}/arrived", log, out, cp, True))
+        for reader, step in readers.items():
+            log.follow(reader, step(reader))
+    log.retain([counts, users])
+    log.follow(users, batches.user_colors(users))
+    return log.read()
+
+
 def run_purchase_enrichment_static_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The profile snapshot is written to the run folder before the query
     starts, so every micro-batch joins the same table."""
@@ -496,6 +526,9 @@ FROM (SELECT topic, "partition", "offset",
       FROM (SELECT DISTINCT topic, "partition", "offset" FROM ({topics.TOPIC_RECORDS_SQL})))
 GROUP BY topic, "partition", run
 """
+STAGED_LOG_RETENTION_SQL = f"""
+SELECT * FROM ({colors.USER_COLOR_STAGE_SQL}) WHERE ts >= {CUTOFF_SQL}
+"""
 OUTPUT_LOG_COMPACTION_SQL = f"""
 SELECT 'word_count' AS log, word AS key, count::VARCHAR AS value FROM ({words.WORD_COUNT_SQL})
 UNION ALL SELECT 'favorite_color', color, count::VARCHAR FROM ({colors.FAVORITE_COLOR_COUNTS_SQL})

@@ -47,13 +47,35 @@ def _switches(spark: SparkSession, log_dir: str) -> list[tuple[int, str]]:
     return sorted((int(through), folder) for through, folder, _ in found)
 
 
-def _switch(spark: SparkSession, log_dir: str, through: int, folder: str) -> None:
+def _touch(spark: SparkSession, file: str) -> None:
+    """Create an empty file, which is there at once."""
     sc = spark.sparkContext
     fs = sc._jvm.org.apache.hadoop.fs
-    store, path = _files(spark, f"{log_dir}/_switches/{through}.{folder}.done")
+    store, path = _files(spark, file)
     store.mkdir(path.getParent(), None, True)
     options = sc._gateway.new_array(getattr(fs, "Options$CreateOpts"), 0)
-    store.create(path, sc._jvm.java.util.EnumSet.of(fs.CreateFlag.CREATE), options).close()
+    flags = sc._jvm.java.util.EnumSet.of(fs.CreateFlag.CREATE, fs.CreateFlag.OVERWRITE)
+    store.create(path, flags, options).close()
+
+
+def _switch(spark: SparkSession, log_dir: str, through: int, folder: str) -> None:
+    _touch(spark, f"{log_dir}/_switches/{through}.{folder}.done")
+
+
+def mark(spark: SparkSession, folder: str, number: int) -> None:
+    """Save that a number has been reached, as an empty file with its name."""
+    _touch(spark, f"{folder}/{number}.done")
+
+
+def marks(spark: SparkSession, folder: str) -> set[int]:
+    """The numbers saved in a folder."""
+    return {int(n.removesuffix(".done")) for n in _names(spark, folder) if n.endswith(".done")}
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    store, path = _files(spark, folder)
+    store.delete(path, True)
 
 
 def publish(rows: DataFrame, table_dir: str, version: int) -> None:

@@ -70,6 +70,7 @@ STREAM_CASES = [
     (topics.run_topic_records_stream, topics.TOPIC_RECORDS_STREAM_SQL),
     (jobs.run_topic_offset_ranges, jobs.TOPIC_OFFSET_RANGES_SQL),
     (jobs.run_output_log_compaction, jobs.OUTPUT_LOG_COMPACTION_SQL),
+    (jobs.run_staged_log_retention, jobs.STAGED_LOG_RETENTION_SQL),
     (jobs.run_purchase_enrichment_live_lookup, jobs.PURCHASE_ENRICHMENT_LIVE_LOOKUP_SQL),
 ]
 
