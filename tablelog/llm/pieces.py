@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Callable
+from string import punctuation
 
 # Splits text into contractions, words, numbers, other signs and white space;
 # the pattern of the public byte-level tokenizers.
@@ -63,8 +64,12 @@ class PieceEncoder:
         self.quick = pattern == PATTERN
 
     def encode_part(self, part: str) -> bytes:
-        if part.isalpha():  # one piece by the pattern, held as a part already
-            return self.pieces.encode(" " + part)
+        # By the pattern, a word and the signs after it are a piece each.
+        word = part.rstrip(punctuation)
+        if word.isalpha():
+            if word == part:  # held as a part already
+                return self.pieces.encode(" " + part)
+            return self.parts[word] + self.pieces[part[len(word) :]]
         return self.by_pattern(part if part[:1] == "\n" else " " + part)
 
     def by_pattern(self, text: str) -> bytes:
