@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -231,6 +232,10 @@ def tokenize(docs: DataFrame, path: str | None = None) -> DataFrame:
                 ids = [of(text.as_py() or "") for text in part["text"]]
                 added = [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], names)
+        # Python workers outlive a task, and other stages need their memory next.
+        del of
+        encoder.cache_clear()
+        gc.collect()
 
     kinds = StructType([*docs.schema, StructField("token_ids", BinaryType()), StructField("n_tokens", LongType())])
     return docs.mapInArrow(encode, kinds)

@@ -17,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelog.llm.tables import read_table
+from tablelog.llm.tables import map_slices, read_table
 
 WORD_BITS = 15
 WORDS = 1 << WORD_BITS
@@ -207,7 +208,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> M
     kind = "slots array<int>, weights array<float>, stats array<double>, quality double"
     # Of several texts of one id the first in order is taken, so reruns agree.
     one = rows.groupBy("doc_id").agg(F.min(F.struct("text", "declared", "quality")).alias("r")).select("r.*")
-    sample = one.mapInPandas(_extract, kind).toPandas()
+    sample = map_slices(one, _extract, kind).toPandas()
     if sample["quality"].nunique() < 2:
         return constant(sample["quality"].mean() if len(sample) else UNKNOWN_SCORE)
     return fit(list(zip(sample["slots"], sample["weights"], sample["stats"])), sample["quality"].to_numpy())
@@ -217,13 +218,13 @@ def scored(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
     """Documents with the score from 0 to 1 in the column ``name``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series, declared: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(text: pa.Array, declared: pa.Array) -> pa.Array:
         out = []
-        for at in range(0, len(text), 256):
-            part = [features(t, d) for t, d in zip(text[at : at + 256], declared[at : at + 256])]
-            out.append(shared.value.score(part))
-        return pd.Series(np.concatenate(out) if out else [], dtype="float64")
+        for at in range(0, len(text), 256):  # only these become Python objects at a time
+            rows = zip(text.slice(at, 256).to_pylist(), declared.slice(at, 256).to_pylist())
+            out.append(shared.value.score([features(t, d) for t, d in rows]))
+        return pa.array(np.concatenate(out) if out else [], pa.float64())
 
     return docs.withColumn(name, score(*_inputs(docs).values()))
 
