@@ -23,6 +23,9 @@ from tablelog.llm.tables import read_table, stored
 CODE_BITS = 64
 NEIGHBOURS = 10
 QUERY_STEP = 20
+# A segment value has about this many codes.  Near-random codes need a wide search:
+# comparing a code costs far less than looking up one more value.
+CODES_PER_VALUE = 32
 
 
 def sign_code(vector: Column) -> Column:
@@ -58,6 +61,11 @@ def segments(code: Column, count: int) -> Column:
     )
 
 
+def segment_count(codes: int) -> int:
+    """How many segments to cut each of ``codes`` different codes into."""
+    return max(1, round(CODE_BITS / max(4, math.log2(codes / CODES_PER_VALUE))))
+
+
 def first_by(df: DataFrame, group: str, order: list[str], n: int) -> DataFrame:
     """The first ``n`` rows of each group; Spark drops most others before the shuffle."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
@@ -77,8 +85,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     known = codes.count()
     if not known:
         return queries.selectExpr("id", "id neighbour", "0 distance", "0 rank").limit(0)
-    # Segments of about log2(codes) bits hold about one code for each value.
-    count = max(1, round(CODE_BITS / max(4, math.log2(known))))
+    count = segment_count(known)
     widest = -(-CODE_BITS // count)
     index = codes.select(
         "code", F.col("ids")[0].alias("least"), F.inline(segments(F.col("code"), count))
@@ -95,15 +102,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
             break
         flips = [sum(1 << b for b in bits) for bits in combinations(range(widest), radius)]
         probes = (
-            open_queries.select("query", needed.alias("needed"), F.inline(segments(F.col("query"), count)))
+            open_queries.select("query", "worst", needed.alias("needed"), F.inline(segments(F.col("query"), count)))
             .filter("segment < needed")
             .withColumn("flip", F.explode(F.expr(f"array({','.join(f'{f}L' for f in flips)})")))
-            .select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+            .select("query", "worst", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
         )
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
-        found = probes.join(index.hint("merge"), ["segment", "value"]).select(
-            "query", "code", "least", distance.alias("distance")
-        )
+        # What is farther than the k-th row found so far need not be moved.
+        found = probes.join(index.hint("merge"), ["segment", "value"]).filter(distance <= F.col("worst"))
+        found = found.select("query", "code", "least", distance.alias("distance"))
         found = found if best is None else found.unionByName(best)
         # A code can turn up through several segments.
         found = first_by(found.distinct(), "query", ["distance", "least"], k + 1)
