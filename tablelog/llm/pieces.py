@@ -23,9 +23,14 @@ LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 CACHED = 200_000
 
 
+# Most pieces have few ids; ready-made formats pack them quicker.
+PACKERS = [struct.Struct(f"<{n}I").pack for n in range(32)]
+
+
 def pack_ids(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    n = len(ids)
+    return PACKERS[n](*ids) if n < len(PACKERS) else struct.pack(f"<{n}I", *ids)
 
 
 class PieceCache(dict):
@@ -52,15 +57,18 @@ class PieceCache(dict):
 
 
 class PieceEncoder:
-    """Encodes texts to packed ids, given a function that encodes one piece."""
+    """Encodes texts to packed ids, given a function that encodes one piece.
+
+    ``cached`` is how many pieces, and how many parts of texts, it keeps at most.
+    """
 
-    def __init__(self, encode_piece: Callable[[str], bytes], pattern: str = PATTERN):
+    def __init__(self, encode_piece: Callable[[str], bytes], pattern: str = PATTERN, cached: int = CACHED):
         import regex
 
         self.split = regex.compile(pattern).findall
-        self.pieces = PieceCache(encode_piece)
+        self.pieces = PieceCache(encode_piece, cached)
         # Parts as str.split(" ") leaves them: a space came before, unless a line feed leads.
-        self.parts = PieceCache(self.encode_part)
+        self.parts = PieceCache(self.encode_part, cached)
         self.quick = pattern == PATTERN
 
     def encode_part(self, part: str) -> bytes:

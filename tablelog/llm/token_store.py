@@ -34,6 +34,8 @@ from tablelog.session import run_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 MATRIX_TOKENS = 1 << 19
+# Room for the rare words of a text collection; encoding them again costs most.
+CACHED = 1_000_000
 RANK_STEP = 512
 
 
@@ -225,11 +227,16 @@ def library_encoder(path: str) -> tuple[PieceEncoder, int]:
     tokenizer = Tokenizer.from_file(path)
     model = tokenizer.model
 
+    tokens, space = model.tokenize, chr(BYTE_CHARS[32])
+
     def encode(piece: str) -> bytes:
-        text = piece.encode().decode("latin-1").translate(BYTE_CHARS)
-        return pack_ids([t.id for t in model.tokenize(text)])
+        if piece.isascii() and piece.isprintable():  # only spaces are written otherwise
+            text = piece.replace(" ", space)
+        else:
+            text = piece.encode().decode("latin-1").translate(BYTE_CHARS)
+        return pack_ids([t.id for t in tokens(text)])
 
-    return PieceEncoder(encode), int(tokenizer.get_vocab_size() - 1).bit_length()
+    return PieceEncoder(encode, cached=CACHED), int(tokenizer.get_vocab_size() - 1).bit_length()
 
 
 def write_tokens(docs: DataFrame, folder: str, path: str, end_id: int = END_ID) -> DataFrame:
